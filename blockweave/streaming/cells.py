@@ -21,19 +21,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockweave.functions.vectors import INF
-from blockweave.sources.tables import new_run_dir
+from blockweave.sources.tables import is_directory, new_run_dir
 
 WIDTH = 40
 
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A parquet table of ``data_dir`` read as a stream (new files become new micro-batches)."""
-    schema = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A parquet table of ``data_dir`` read as a stream (new files become new micro-batches).
+
+    The table is either a folder of parquet files (new deliveries are new
+    files in it) or a single file, which is then one micro-batch.
+    """
+    path = os.path.join(data_dir, f"{name}.parquet")
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _channel_arrays(width: int):
