@@ -48,30 +48,31 @@ def grid_distance(k: int, width: int) -> np.ndarray:
             + np.abs(cols[:, None] - cols[None, :])).astype(float)
 
 
-def log_weights(distance: np.ndarray, temperature: float, kernel: str) -> np.ndarray:
-    """Logarithm of the kernel weight for a matrix of distances.
-
-    ``decay``: ``exp(-d / T)``, the documented neighbourhood.
-    ``inverse``: ``exp(+d / T)``, what the original program computes (its factor
-    is divided by instead of multiplied).
-    """
-    if not (temperature > 0 and math.isfinite(temperature)):
-        raise ValueError(f"temperature must be positive and finite, got {temperature}")
+def _sign(kernel: str) -> float:
     if kernel == "decay":
-        return -distance / temperature
+        return -1.0
     if kernel == "inverse":
-        return distance / temperature
+        return 1.0
     raise ValueError(f"unknown kernel {kernel!r}; use 'decay' or 'inverse'")
 
 
-def shifted_weights(log_w: np.ndarray, occupied: np.ndarray) -> np.ndarray:
-    """``exp(log_w[target, source] - max over occupied sources)``, per target.
+def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: float,
+                   kernel: str) -> np.ndarray:
+    """Weights ``exp(s * d / T)`` per (target, source), scaled per target.
 
-    ``occupied`` is a boolean mask over sources.  Rows of targets keep a
-    largest weight of exactly 1 on an occupied source, so no sum overflows and
-    the nearest occupied block never underflows.
+    ``decay`` (s = -1) is the documented neighbourhood; ``inverse`` (s = +1) is
+    what the original program computes (its factor is divided by instead of
+    multiplied).  Each target's exponents are shifted by the largest one among
+    occupied sources, so its largest weight on an occupied source is exactly 1
+    and no sum overflows or vanishes.  The shift is taken on the integer map
+    distances before dividing by T, which keeps targets whose weights are equal
+    in exact arithmetic bit-identical (so their prototypes tie exactly).
     """
+    if not (temperature > 0 and math.isfinite(temperature)):
+        raise ValueError(f"temperature must be positive and finite, got {temperature}")
+    s = _sign(kernel)
     if not occupied.any():
-        return np.zeros_like(log_w)
-    shift = np.max(np.where(occupied[None, :], log_w, -np.inf), axis=1)
-    return np.exp(log_w - shift[:, None])
+        return np.zeros_like(distance)
+    signed = s * distance
+    shift = np.max(np.where(occupied[None, :], signed, -np.inf), axis=1)
+    return np.exp((signed - shift[:, None]) / temperature)

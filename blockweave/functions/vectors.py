@@ -38,15 +38,14 @@ def element(features: Column | str, j: int) -> Column:
 def all_finite(features: Column | str, width: int) -> Column:
     """True when the list holds exactly ``width`` elements, all non-null and finite.
 
-    Written element by element so that it stays inside generated code; NaN
-    compares greater than infinity in Spark, so ``abs(x) < inf`` rejects NaN too.
+    NaN compares greater than infinity in Spark, so ``abs(x) < inf`` rejects
+    NaN too.  One ``forall`` over the list is several times faster than the
+    same test written out element by element, whose generated method grows
+    too large for the JVM to compile.
     """
     f = _col(features)
-    checks = [f.isNotNull(), F.size(f) == F.lit(width)]
-    for j in range(width):
-        x = element(f, j)
-        checks.append(x.isNotNull() & (F.abs(x) < F.lit(INF)))
-    return F.coalesce(reduce(operator.and_, checks), F.lit(False))
+    each = F.forall(f, lambda x: x.isNotNull() & (F.abs(x) < F.lit(INF)))
+    return F.coalesce(f.isNotNull() & (F.size(f) == F.lit(width)) & each, F.lit(False))
 
 
 def squared_distance(features: Column | str, center: Sequence[float]) -> Column:

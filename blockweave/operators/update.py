@@ -18,12 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from blockweave.functions.kernels import (
-    chain_distance,
-    grid_distance,
-    log_weights,
-    shifted_weights,
-)
+from blockweave.functions.kernels import chain_distance, grid_distance, kernel_weights
 
 
 def hard_update(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -37,20 +32,22 @@ def hard_update(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     return means
 
 
-def kernel_update(counts: np.ndarray, totals: np.ndarray, row_log_w: np.ndarray,
-                  col_log_w: np.ndarray, empty_value: float = 0.0) -> np.ndarray:
-    """Neighbourhood-weighted means with separable log-weights.
+def kernel_update(counts: np.ndarray, totals: np.ndarray, row_distance: np.ndarray,
+                  col_distance: np.ndarray, temperature: float, kernel: str = "decay",
+                  empty_value: float = 0.0) -> np.ndarray:
+    """Neighbourhood-weighted means with a weight that factors into a row and a column part.
 
-    ``row_log_w[a, r]`` and ``col_log_w[b, l]`` are the logarithms of the row
-    and column factors of the weight of block (r, l) for target (a, b).
-    A target whose weights sum to zero gets ``empty_value``.
+    ``row_distance[a, r]`` and ``col_distance[b, l]`` are map distances between
+    target and source clusters on each axis.  A target whose weights sum to
+    zero (no cell anywhere) gets ``empty_value``.
     """
     occupied_rows = counts.sum(axis=1) > 0
     occupied_cols = counts.sum(axis=0) > 0
-    hr = shifted_weights(row_log_w, occupied_rows)
-    hc = shifted_weights(col_log_w, occupied_cols)
-    num = hr @ totals @ hc.T
-    den = hr @ counts @ hc.T
+    hr = kernel_weights(row_distance, occupied_rows, temperature, kernel)
+    hc = kernel_weights(col_distance, occupied_cols, temperature, kernel)
+    # einsum's own loops (no BLAS blocking) give identical rows identical sums.
+    num = np.einsum("al,bl->ab", np.einsum("ar,rl->al", hr, totals), hc)
+    den = np.einsum("al,bl->ab", np.einsum("ar,rl->al", hr, counts), hc)
     with np.errstate(invalid="ignore", divide="ignore"):
         out = np.where(den > 0, num / np.where(den > 0, den, 1.0), empty_value)
     return out
@@ -60,9 +57,7 @@ def topological_update(counts: np.ndarray, totals: np.ndarray, temperature: floa
                        kernel: str = "decay") -> np.ndarray:
     """Chain map on both axes: distance ``|r - a| + |l - b|``."""
     kr, kc = counts.shape
-    return kernel_update(counts, totals,
-                         log_weights(chain_distance(kr), temperature, kernel),
-                         log_weights(chain_distance(kc), temperature, kernel))
+    return kernel_update(counts, totals, chain_distance(kr), chain_distance(kc), temperature, kernel)
 
 
 def grid_update(counts: np.ndarray, totals: np.ndarray, temperature: float,
@@ -73,9 +68,8 @@ def grid_update(counts: np.ndarray, totals: np.ndarray, temperature: float,
     distance is ``|r - a| + |row(l) - row(b)| + |col(l) - col(b)|``.
     """
     kr, kc = counts.shape
-    return kernel_update(counts, totals,
-                         log_weights(chain_distance(kr), temperature, kernel),
-                         log_weights(grid_distance(kc, grid_width), temperature, kernel))
+    return kernel_update(counts, totals, chain_distance(kr), grid_distance(kc, grid_width),
+                         temperature, kernel)
 
 
 def prototype_shift(old: np.ndarray, new: np.ndarray) -> np.ndarray:

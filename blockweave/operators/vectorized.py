@@ -212,3 +212,41 @@ def reduce_moments(partials: DataFrame) -> DataFrame:
             .groupBy("model", "row_cluster", "channel_id")
             .agg(F.sum("n").alias("n"), F.sum("moved").alias("moved"),
                  F.sum("sq.s").alias("s"), F.sum("sq.q").alias("q")))
+
+
+PARTIAL_GRAM_SCHEMA = T.StructType([
+    T.StructField("n", T.LongType(), False),
+    T.StructField("gram", T.ArrayType(T.DoubleType(), False), False),
+])
+
+
+def partial_gram(df: DataFrame, means: np.ndarray, features: str = "features") -> DataFrame:
+    """Per batch: row count and the centred cross-product matrix ``(X - m)^T (X - m)``, flattened."""
+    means = np.asarray(means, dtype=np.float64)
+    width = means.shape[0]
+
+    def run(batches):
+        for b in batches:
+            x = batch_matrix(b, features, width)
+            if x.shape[0] == 0:
+                continue
+            c = x - means
+            g = c.T @ c
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x.shape[0]], pa.int64()), _list_array(g.reshape(1, -1))],
+                names=["n", "gram"])
+
+    return df.select(features).mapInArrow(run, PARTIAL_GRAM_SCHEMA)
+
+
+def reduce_gram(partials: DataFrame, width: int) -> tuple[int, np.ndarray]:
+    """Sum the partial matrices in Spark; only the ``D x D`` total reaches the driver."""
+    from pyspark.sql import functions as F
+    rows = (partials.select("n", F.posexplode("gram").alias("k", "v"))
+            .groupBy("k").agg(F.sum("v").alias("v"), F.sum("n").alias("n")).collect())
+    gram = np.zeros(width * width)
+    n = 0
+    for r in rows:
+        gram[r["k"]] = r["v"]
+        n = r["n"]
+    return int(n), gram.reshape(width, width)

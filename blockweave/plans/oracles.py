@@ -45,6 +45,8 @@ def oracle_queries() -> dict[str, str]:
         "events_count_matrix": plans_sql.EVENTS_COUNT_MATRIX_SQL,
         "zscore_columns": plans_sql.ZSCORE_COLUMNS_SQL,
         "channel_stats": plans_sql.CHANNEL_STATS_SQL,
+        "channel_correlation": plans_sql.CHANNEL_CORRELATION_SQL,
+        "lineitem_scaled_matrix": plans_sql.LINEITEM_SCALED_SQL,
         "instrument_quality_report": plans_sql.INSTRUMENT_QUALITY_SQL,
         "observations_clean_load": sources_sql.CLEAN_OBSERVATIONS_SQL,
         "observations_upsert": sources_sql.CURRENT_OBSERVATIONS_SQL,

@@ -322,3 +322,23 @@ SELECT r.instrument_id, r.n_rows, r.n_rows - d.d AS repeated_rows, i.corrected_i
        r.instrument_id IN (SELECT instrument_id FROM instruments) AS known
 FROM rows r JOIN dist d USING (instrument_id) JOIN ids i USING (instrument_id)
 """
+
+CHANNEL_CORRELATION_SQL = f"""
+WITH {CLEAN_MATRIX_CTE}
+SELECT CAST(p.j AS INTEGER) AS a, CAST(q.j AS INTEGER) AS b,
+       CASE WHEN stddev_pop(p.x) = 0 OR stddev_pop(q.x) = 0 THEN NULL ELSE corr(p.x, q.x) END AS corr
+FROM cells p JOIN cells q ON p.row_id = q.row_id AND p.j < q.j
+GROUP BY p.j, q.j
+"""
+
+LINEITEM_SCALED_SQL = """
+WITH ok AS (
+  SELECT l_orderkey, l_linenumber, l_quantity AS a, l_extendedprice AS b, l_discount AS c, l_tax AS d FROM lineitem
+  WHERE isfinite(l_quantity) AND isfinite(l_extendedprice) AND isfinite(l_discount) AND isfinite(l_tax)),
+s AS (SELECT avg(a) ma, stddev_pop(a) sa, avg(b) mb, stddev_pop(b) sb, avg(c) mc, stddev_pop(c) sc,
+             avg(d) md, stddev_pop(d) sd FROM ok)
+SELECT l_orderkey, l_linenumber,
+       [CASE WHEN sa = 0 THEN 0 ELSE (a - ma) / sa END, CASE WHEN sb = 0 THEN 0 ELSE (b - mb) / sb END,
+        CASE WHEN sc = 0 THEN 0 ELSE (c - mc) / sc END, CASE WHEN sd = 0 THEN 0 ELSE (d - md) / sd END] AS features
+FROM ok, s
+"""

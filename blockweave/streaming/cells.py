@@ -62,22 +62,26 @@ def sample_state(cells: DataFrame, width: int = WIDTH, keys=("sample_id", "instr
 
 
 def describe_samples(state: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Completeness, features and channel diagnostics from the per-sample state."""
+    """Completeness, features and channel diagnostics from the per-sample state.
+
+    The per-channel columns are packed into two arrays first; the tests run
+    as array functions over them, which keeps the generated code small.
+    """
     values, times = _channel_arrays(width)
+    packed = state.select("sample_id", "instrument_id", "read_at", "n_unknown_channel_cells",
+                          values.alias("features"), times.alias("_times"))
     idx = F.sequence(F.lit(0), F.lit(width - 1))
-    present = [F.col(f"_t{c}").isNotNull() for c in range(width)]
-    usable = [F.col(f"_v{c}").isNotNull() & (F.abs(F.col(f"_v{c}")) < F.lit(INF)) for c in range(width)]
-    complete = present[0] & usable[0]
-    for p, u in zip(present[1:], usable[1:]):
-        complete = complete & p & u
-    missing = F.filter(idx, lambda i: F.element_at(times, i + 1).isNull())
-    unusable = F.filter(idx, lambda i: F.element_at(times, i + 1).isNotNull() & (
-        F.element_at(values, i + 1).isNull() | ~(F.abs(F.element_at(values, i + 1)) < F.lit(INF))))
-    return state.select(
+    t_at = lambda i: F.element_at(F.col("_times"), i + 1)
+    v_at = lambda i: F.element_at(F.col("features"), i + 1)
+    usable = lambda i: v_at(i).isNotNull() & (F.abs(v_at(i)) < F.lit(INF))
+    complete = F.forall(idx, lambda i: t_at(i).isNotNull() & usable(i))
+    missing = F.filter(idx, lambda i: t_at(i).isNull())
+    unusable = F.filter(idx, lambda i: t_at(i).isNotNull() & ~usable(i))
+    return packed.select(
         "sample_id", "instrument_id", "read_at",
         F.coalesce(complete, F.lit(False)).alias("complete"),
-        values.alias("features"),
-        F.greatest(*[F.col(f"_t{c}") for c in range(width)]).alias("last_arrived_at"),
+        "features",
+        F.array_max("_times").alias("last_arrived_at"),
         missing.cast("array<int>").alias("missing"),
         unusable.cast("array<int>").alias("unusable"),
         "n_unknown_channel_cells")
