@@ -54,6 +54,14 @@ def oracle_queries() -> dict[str, str]:
         "labelled_lines_parse": sources_sql.LABELLED_GOOD_LINES_SQL,
         "labelled_class_balance": sources_sql.LABELLED_CLASS_BALANCE_SQL,
         "csv_file_audit": sources_sql.CSV_FILE_AUDIT_SQL,
+        "reorganize_truncated": plans_sql.REORGANIZE_TRUNCATED_SQL,
+        "apply_saved_model_reorganize": plans_sql.SAVED_MODEL_REORGANIZE_SQL,
+        "embeddings_one_round_blocks": plans_sql.EMBEDDINGS_ONE_ROUND_SQL,
+        "cluster_purity_by_model": plans_sql.PURITY_BY_MODEL_SQL,
+        "labelled_cluster_accuracy": sources_sql.LABELLED_CLUSTER_ACCURACY_SQL,
+        "cell_stream_assign_model": stream_sql.SCORED_SAMPLES_SQL,
+        "cell_stream_block_stats": stream_sql.SAMPLE_BLOCK_TOTALS_SQL,
+        "observation_stream_assign": stream_sql.CURRENT_OBSERVATION_SCORES_SQL,
         "cell_stream_assemble_rows": stream_sql.ASSEMBLED_ROWS_SQL,
         "cell_stream_with_lateness": stream_sql.ASSEMBLED_ROWS_WITHIN_A_DAY_SQL,
         "cell_stream_incomplete_samples": stream_sql.INCOMPLETE_SAMPLES_SQL,

@@ -342,3 +342,61 @@ SELECT l_orderkey, l_linenumber,
         CASE WHEN sc = 0 THEN 0 ELSE (c - mc) / sc END, CASE WHEN sd = 0 THEN 0 ELSE (d - md) / sd END] AS features
 FROM ok, s
 """
+
+REORGANIZE_TRUNCATED_SQL = f"""
+WITH r AS ({REORGANIZE_SQL})
+SELECT row_id, row_cluster, position, list_transform(features, lambda v: CAST(trunc(v) AS INTEGER)) AS features
+FROM r
+"""
+
+SAVED_MODEL_REORGANIZE_SQL = f"""
+WITH {model_cte('cc_mid')},
+ordered AS (SELECT row_id, row_cluster, dist, row_number() OVER (ORDER BY row_cluster, row_id) - 1 AS position
+            FROM assigned),
+perm AS (SELECT j, row_number() OVER (ORDER BY l, j) AS k FROM w)
+SELECT o.row_id, o.row_cluster, o.dist, o.position, list(c.x ORDER BY p.k) AS features
+FROM ordered o JOIN cells c USING (row_id) JOIN perm p ON p.j = c.j
+GROUP BY o.row_id, o.row_cluster, o.dist, o.position
+"""
+
+# One double k-means round on the embeddings scaled by 1000, from w[j] = j mod 4, G[r, l] = 20 r - 10 l.
+EMBEDDINGS_ONE_ROUND_SQL = """
+WITH rows AS (
+  SELECT vec_id AS row_id, list_transform(embedding, lambda v: round(CAST(v AS DOUBLE) * 1000)) AS f
+  FROM embeddings
+  WHERE embedding IS NOT NULL AND len(embedding) = 64
+    AND len(list_filter(embedding, lambda v: v IS NOT NULL AND isfinite(v))) = 64),
+cells AS (SELECT row_id, unnest(range(64)) AS j, unnest(f) AS x FROM rows),
+g AS (SELECT r, l, 20.0 * r - 10.0 * l AS p FROM range(3) t1(r), range(4) t2(l)),
+w AS (SELECT j, j % 4 AS l FROM range(64) t(j)),
+dist AS (SELECT c.row_id, g.r, sum((g.p - c.x) * (g.p - c.x)) AS d
+         FROM cells c JOIN w USING (j) JOIN g ON g.l = w.l GROUP BY ALL),
+assigned AS (SELECT row_id, r AS row_cluster FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY d, r) AS k FROM dist) WHERE k = 1),
+costs AS (SELECT c.j, g.l, sum((g.p - c.x) * (g.p - c.x)) AS cost
+          FROM assigned a JOIN cells c USING (row_id) JOIN g ON g.r = a.row_cluster GROUP BY ALL),
+w2 AS (SELECT j, l FROM (SELECT *, row_number() OVER (PARTITION BY j ORDER BY cost, l) AS k FROM costs) WHERE k = 1),
+stats AS (SELECT a.row_cluster AS r, w2.l, count(*) AS n, sum(c.x) AS total
+          FROM assigned a JOIN cells c USING (row_id) JOIN w2 ON w2.j = c.j GROUP BY ALL),
+overall AS (SELECT sum(x) / count(*) AS m FROM cells)
+SELECT CAST(g.r AS INTEGER) AS row_cluster, CAST(g.l AS INTEGER) AS col_cluster, coalesce(s.n, 0) AS n,
+       coalesce(s.total / s.n, (SELECT m FROM overall)) AS prototype
+FROM g LEFT JOIN stats s ON s.r = g.r AND s.l = g.l
+"""
+
+PURITY_BY_MODEL_SQL = f"""
+WITH {CLEAN_MATRIX_CTE},
+g AS (SELECT model_id, row_cluster AS r, col_cluster AS l, prototype AS p FROM coclust_models),
+w AS (SELECT model_id, channel_id AS j, col_cluster AS l FROM column_clusters),
+labelled AS (SELECT row_id FROM clean WHERE label IS NOT NULL),
+dist AS (
+  SELECT w.model_id, c.row_id, g.r, sum((g.p - c.x) * (g.p - c.x)) AS d
+  FROM cells c JOIN labelled USING (row_id) JOIN w ON w.j = c.j
+  JOIN g ON g.model_id = w.model_id AND g.l = w.l GROUP BY ALL),
+assigned AS (SELECT model_id, row_id, r FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, row_id ORDER BY d, r) AS k FROM dist) WHERE k = 1),
+votes AS (SELECT a.model_id, a.r, c.label, count(*) AS n FROM assigned a JOIN clean c USING (row_id) GROUP BY ALL),
+per AS (SELECT model_id, r, max(n) AS top, sum(n) AS n FROM votes GROUP BY ALL)
+SELECT model_id, sum(n) AS n_rows, sum(top) / sum(n) AS purity, CAST(count(*) AS INTEGER) AS n_used_clusters
+FROM per GROUP BY model_id
+"""

@@ -105,3 +105,20 @@ SELECT c.file_name, count(*) AS n_lines,
 FROM classified c LEFT JOIN distinct_good d USING (file_name)
 GROUP BY c.file_name
 """
+
+LABELLED_CLUSTER_ACCURACY_SQL = f"""
+WITH good AS ({LABELLED_GOOD_LINES_SQL}),
+cells AS (SELECT file_name, line_no, label, unnest(range(16)) AS j, unnest(features) AS x FROM good),
+k AS (SELECT cluster, center FROM codebook WHERE model_id = 'lab_k5'),
+dist AS (SELECT c.file_name, c.line_no, c.label, k.cluster,
+                sum((k.center[c.j + 1] - c.x) * (k.center[c.j + 1] - c.x)) AS d
+         FROM cells c, k GROUP BY ALL),
+assigned AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, line_no ORDER BY d, cluster) AS r
+             FROM dist) WHERE r = 1),
+votes AS (SELECT cluster, label, count(*) AS n FROM assigned GROUP BY ALL),
+best AS (SELECT cluster, label AS majority_label, n AS top FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY n DESC, label) AS r FROM votes) WHERE r = 1),
+tot AS (SELECT cluster, sum(n) AS n FROM votes GROUP BY ALL)
+SELECT k.cluster, coalesce(t.n, 0) AS n, b.majority_label, b.top / t.n AS accuracy
+FROM k LEFT JOIN tot t USING (cluster) LEFT JOIN best b USING (cluster)
+"""

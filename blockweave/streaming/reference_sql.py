@@ -47,3 +47,43 @@ FROM all_samples a JOIN status s USING (sample_id)
 GROUP BY a.sample_id, a.instrument_id
 HAVING count(*) FILTER (WHERE s.missing OR s.unusable) > 0
 """
+
+
+def _scored(model_id: str) -> str:
+    return f"""
+WITH {_current_cells()},
+complete AS (SELECT sample_id, instrument_id, features FROM samples WHERE usable = 40),
+cells AS (SELECT sample_id, unnest(range(40)) AS j, unnest(features) AS x FROM complete),
+g AS (SELECT row_cluster AS r, col_cluster AS l, prototype AS p FROM coclust_models WHERE model_id = '{model_id}'),
+w AS (SELECT channel_id AS j, col_cluster AS l FROM column_clusters WHERE model_id = '{model_id}'),
+dist AS (SELECT c.sample_id, g.r, sum((g.p - c.x) * (g.p - c.x)) AS d
+         FROM cells c JOIN w USING (j) JOIN g ON g.l = w.l GROUP BY ALL),
+assigned AS (SELECT sample_id, r AS row_cluster, d AS dist FROM (
+  SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY d, r) AS k FROM dist) WHERE k = 1)"""
+
+
+SCORED_SAMPLES_SQL = _scored("cc_mid") + """
+SELECT a.sample_id, c.instrument_id, a.row_cluster, a.dist FROM assigned a JOIN complete c USING (sample_id)
+"""
+
+SAMPLE_BLOCK_TOTALS_SQL = _scored("cc_small") + """
+SELECT a.row_cluster, w.l AS col_cluster, count(*) AS n, sum(c.x) AS total
+FROM assigned a JOIN cells c USING (sample_id) JOIN w USING (j) GROUP BY ALL
+"""
+
+CURRENT_OBSERVATION_SCORES_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) AS rn
+                 FROM observations) WHERE rn = 1),
+flagged AS (
+  SELECT obs_id, features, coalesce(features IS NOT NULL AND len(features) = 40 AND
+         len(list_filter(features, lambda x: x IS NOT NULL AND isfinite(x))) = 40, false) AS valid FROM latest),
+cells AS (SELECT obs_id, unnest(range(40)) AS j, unnest(features) AS x FROM flagged WHERE valid),
+g AS (SELECT row_cluster AS r, col_cluster AS l, prototype AS p FROM coclust_models WHERE model_id = 'cc_mid'),
+w AS (SELECT channel_id AS j, col_cluster AS l FROM column_clusters WHERE model_id = 'cc_mid'),
+dist AS (SELECT c.obs_id, g.r, sum((g.p - c.x) * (g.p - c.x)) AS d
+         FROM cells c JOIN w USING (j) JOIN g ON g.l = w.l GROUP BY ALL),
+assigned AS (SELECT obs_id, r, d FROM (
+  SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY d, r) AS k FROM dist) WHERE k = 1)
+SELECT f.obs_id, f.valid, a.r AS row_cluster, a.d AS dist FROM flagged f LEFT JOIN assigned a USING (obs_id)
+"""
