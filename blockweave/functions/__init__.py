@@ -1,12 +1,6 @@
 """Column expressions shared by the operators: vector arithmetic, kernels, seeded draws."""
 
-from blockweave.functions.vectors import (
-    all_finite,
-    nearest,
-    permute,
-    squared_distance,
-    truncate_to_int,
-)
+from blockweave.functions.vectors import all_finite, permute, truncate_to_int
 from blockweave.functions.kernels import (
     coded_temperature,
     documented_temperature,
@@ -15,9 +9,7 @@ from blockweave.functions.seeds import seeded_uniform_int
 
 __all__ = [
     "all_finite",
-    "nearest",
     "permute",
-    "squared_distance",
     "truncate_to_int",
     "coded_temperature",
     "documented_temperature",

@@ -27,7 +27,7 @@ def documented_temperature(t: int, rounds: int, t_max: float = DEFAULT_T_MAX,
 
 def coded_temperature(t: int, rounds: int, t_max: float = DEFAULT_T_MAX,
                       t_min: float = DEFAULT_T_MIN) -> float:
-    """The bracketing of the original program: ``(t_max * t_min / t_max) ** (t / rounds)``.
+    """The ``as_coded`` cooling: ``(t_max * t_min / t_max) ** (t / rounds)``.
 
     With the defaults this is ``0.9 ** (t / rounds)``, from 1 towards 0.9.
     """
@@ -61,8 +61,7 @@ def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: floa
     """Weights ``exp(s * d / T)`` per (target, source), scaled per target.
 
     ``decay`` (s = -1) is the documented neighbourhood; ``inverse`` (s = +1) is
-    what the original program computes (its factor is divided by instead of
-    multiplied).  Each target's exponents are shifted by the largest one among
+    the ``as_coded`` variant, where the weight grows with distance.  Each target's exponents are shifted by the largest one among
     occupied sources, so its largest weight on an occupied source is exactly 1
     and no sum overflows or vanishes.  The shift is taken on the integer map
     distances before dividing by T, which keeps targets whose weights are equal

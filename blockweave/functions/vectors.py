@@ -1,16 +1,13 @@
 """Expressions over fixed-width vectors stored as ``array<double>`` columns.
 
-The model of a co-clustering is tiny (at most a few thousand numbers) while the
-data is not, so distances to prototypes are written out as plain arithmetic on
-array elements with the prototype values as literals.  Spark compiles such
-expressions with whole-stage code generation; no Python runs per row and no
-shuffle is needed to assign rows.
+Validity checks, element access that never fails, permutation of elements
+and truncation to int.  Distances to prototypes run on Arrow batches instead
+(``blockweave.operators.vectorized``): written as expressions they would make
+generated methods too large for the JVM to compile.
 """
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column
@@ -20,12 +17,6 @@ INF = float("inf")
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
 
-# Largest number of literal prototype values we inline into one expression.
-# Bigger models would make generated code too large; they are refused with a
-# clear error instead of silently degrading.
-MAX_INLINE_VALUES = 200_000
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,45 +39,6 @@ def all_finite(features: Column | str, width: int) -> Column:
     return F.coalesce(f.isNotNull() & (F.size(f) == F.lit(width)) & each, F.lit(False))
 
 
-def squared_distance(features: Column | str, center: Sequence[float]) -> Column:
-    """Sum over j, in channel order, of ``(features[j] - center[j])^2``."""
-    f = _col(features)
-    terms = []
-    for j, c in enumerate(center):
-        d = element(f, j) - F.lit(float(c))
-        terms.append(d * d)
-    return reduce(operator.add, terms)
-
-
-def nearest(features: Column | str, centers: Sequence[Sequence[float]],
-            ids: Sequence[int] | None = None) -> Column:
-    """``struct(dist, cluster)`` of the nearest center.
-
-    Structs order by distance first, then by id, so the lowest id wins equal
-    distances.  ``least`` keeps it a single expression inside generated code.
-    """
-    if ids is None:
-        ids = range(len(centers))
-    n_values = sum(len(c) for c in centers)
-    if n_values > MAX_INLINE_VALUES:
-        raise ValueError(
-            f"model has {n_values} prototype values; at most {MAX_INLINE_VALUES} "
-            "can be inlined into a row expression")
-    candidates = [
-        F.struct(squared_distance(features, c).alias("dist"),
-                 F.lit(int(i)).alias("cluster"))
-        for i, c in zip(ids, centers)
-    ]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
-
-
-def distances(features: Column | str, centers: Sequence[Sequence[float]]) -> Column:
-    """Array of squared distances to every center, in center order."""
-    return F.array(*[squared_distance(features, c) for c in centers])
-
-
 def permute(features: Column | str, order: Sequence[int]) -> Column:
     """The elements of ``features`` taken in ``order`` (a list of 0-based positions)."""
     f = _col(features)

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockweave.functions.vectors import element
 from blockweave.operators.model import CoclusterModel
 from blockweave.operators.vectorized import (
     partial_moments,
@@ -58,20 +57,6 @@ class RowMoments:
         return float(self.n.sum()) * self.s.shape[1]
 
 
-def moment_aggregates(features: str, width: int) -> list:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(element(features, j)).alias(f"s{j}") for j in range(width)]
-    aggs += [F.sum(element(features, j) * element(features, j)).alias(f"q{j}")
-             for j in range(width)]
-    return aggs
-
-
-def moments_wide(assigned: DataFrame, width: int, keys=("row_cluster",),
-                 features: str = "features") -> DataFrame:
-    """One row per key with ``n``, ``s0..s{D-1}`` and ``q0..q{D-1}``."""
-    return assigned.groupBy(*keys).agg(*moment_aggregates(features, width))
-
-
 def row_cluster_moments(data: DataFrame, model: CoclusterModel,
                         features: str = "features") -> DataFrame:
     """Long form: one row per (row_cluster, channel_id) with n, s, q, under the model's rows."""
@@ -79,18 +64,6 @@ def row_cluster_moments(data: DataFrame, model: CoclusterModel,
             .select("row_cluster", F.col("channel_id").cast("int"), "n", "s", "q"))
 
 
-def moments_from_rows(rows, kr: int, width: int) -> RowMoments:
-    n = np.zeros(kr)
-    s = np.zeros((kr, width))
-    q = np.zeros((kr, width))
-    for row in rows:
-        r = row["row_cluster"]
-        n[r] = row["n"]
-        s[r] = [row[f"s{j}"] for j in range(width)]
-        q[r] = [row[f"q{j}"] for j in range(width)]
-    return RowMoments(n, s, q)
-
-
 def moments_from_long(rows, kr: int, width: int) -> tuple[RowMoments, int]:
     """Moments from collected (row_cluster, channel_id, n, moved, s, q) rows."""
     n = np.zeros(kr)

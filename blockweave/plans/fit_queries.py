@@ -50,7 +50,7 @@ def fit_topological_from_start(spark: SparkSession, data_dir: str, model_id: str
 
 def fit_topological_as_coded_from_start(spark: SparkSession, data_dir: str,
                                         model_id: str = "map_10x10", rounds: int = 10) -> DataFrame:
-    """Topological co-clustering as the original program computes it (two-step, growing kernel).
+    """Topological co-clustering in the ``as_coded`` variant (two-step rounds, growing kernel).
 
     Block counts are those of the final model's own row assignment.
     """
@@ -186,7 +186,7 @@ def fit_topological_seeded(spark: SparkSession, data_dir: str, n_row_clusters: i
                            rounds: int = 10, method: str = "as_coded") -> DataFrame:
     """The 10 x 10 map from a seeded random start (10 row, 100 column clusters).
 
-    ``method='as_coded'`` reproduces the original program's arithmetic;
+    ``method='as_coded'`` uses the growing kernel and two-step rounds;
     ``'topological'`` uses the documented kernel and cooling.
     """
     matrix = read_matrix(spark, data_dir)

@@ -14,7 +14,7 @@ Schedules
 columns; update prototypes again with the new columns.  Rows do not move
 between the two updates, so one data pass serves the whole round.
 
-``two_step`` (what the original program codes): assign rows and columns from
+``two_step`` (the ``as_coded`` variant): assign rows and columns from
 the old model, assign rows again under the old prototypes and the new
 columns, then update once.  Two data passes per round.
 
