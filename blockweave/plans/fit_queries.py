@@ -242,3 +242,37 @@ def cluster_count_grid_search(spark: SparkSession, data_dir: str, row_counts=(2,
     cells = float(results[0].counts.sum()) or 1.0
     rows = [(kr, kc, float(e), float(e) / cells) for (kr, kc), e in zip(pairs, errors)]
     return spark.createDataFrame(rows, GRID_SCHEMA)
+
+
+def fit_topological_on_grid_from_start(spark: SparkSession, data_dir: str, model_id: str = "map_10x10",
+                                       rounds: int = 10, grid_width: int = 10) -> DataFrame:
+    """Documented four-step topological fit with column clusters laid on a map ``grid_width`` wide."""
+    from blockweave.plans.training import on_grid
+    start = read_coclust_model(spark, data_dir, model_id)
+    result = fit_many(read_matrix(spark, data_dir), [start], rounds, on_grid(rounds, grid_width))[0]
+    return write_fit(spark, result, new_run_dir(spark, "fit_topological_on_grid_from_start"))
+
+
+def _keyed(rows: DataFrame, *keys: str) -> DataFrame:
+    """A row key for seeded draws, fixed by the given columns (repeated rows share it)."""
+    return rows.withColumn("row_id", F.xxhash64(*[F.col(k) for k in keys]))
+
+
+def lineitem_double_kmeans(spark: SparkSession, data_dir: str, n_row_clusters: int = 4,
+                           n_col_clusters: int = 2, seed: int = DEFAULT_SEED, rounds: int = 10) -> DataFrame:
+    """Double k-means on the standardised line-item matrix from a seeded start."""
+    from blockweave.plans.profile_queries import LINEITEM_COLUMNS, lineitem_scaled_matrix
+    rows = _keyed(lineitem_scaled_matrix(spark, data_dir), "l_orderkey", "l_linenumber")
+    start = seeded_start(rows, n_row_clusters, n_col_clusters, seed, len(LINEITEM_COLUMNS))
+    result = fit(rows.select("features"), start, rounds, "hard")
+    return write_fit(spark, result, new_run_dir(spark, "lineitem_double_kmeans"))
+
+
+def events_double_kmeans(spark: SparkSession, data_dir: str, n_row_clusters: int = 4,
+                         n_col_clusters: int = 2, seed: int = DEFAULT_SEED, rounds: int = 10) -> DataFrame:
+    """Double k-means on the users by event types count matrix from a seeded start."""
+    from blockweave.plans.profile_queries import EVENT_TYPES, events_count_matrix
+    rows = events_count_matrix(spark, data_dir).withColumnRenamed("user_id", "row_id")
+    start = seeded_start(rows, n_row_clusters, n_col_clusters, seed, len(EVENT_TYPES))
+    result = fit(rows.select("features"), start, rounds, "hard")
+    return write_fit(spark, result, new_run_dir(spark, "events_double_kmeans"))

@@ -345,3 +345,21 @@ def model_agreement(spark: SparkSession, data_dir: str, model_a: str = "cc_small
     rows = with_nearest_many(read_matrix(spark, data_dir).select("features"),
                              [(a.centers(), "cluster_a", "_da"), (b.centers(), "cluster_b", "_db")])
     return rows.groupBy("cluster_a", "cluster_b").agg(F.count(F.lit(1)).alias("n"))
+
+
+def row_cluster_sizes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per row cluster under every stored model, empty clusters included, from one pass."""
+    models_df = read_table(spark, data_dir, "coclust_models")
+    columns_df = read_table(spark, data_dir, "column_clusters")
+    ids = list_model_ids(models_df)
+    models = [load_coclust_model(models_df, columns_df, m) for m in ids]
+    specs = [(m.centers(), f"_z{i}", f"_d{i}") for i, m in enumerate(models)]
+    scored = with_nearest_many(read_matrix(spark, data_dir).select("features"), specs)
+    picks = [F.struct(F.lit(m).alias("model_id"), F.col(f"_z{i}").alias("row_cluster"))
+             for i, m in enumerate(ids)]
+    counts = (scored.select(F.explode(F.array(*picks)).alias("_p"))
+              .groupBy("_p.model_id", "_p.row_cluster").agg(F.count(F.lit(1)).alias("n")))
+    grid = spark.createDataFrame([(m, r) for m, model in zip(ids, models) for r in range(model.n_row_clusters)],
+                                 "model_id string, row_cluster int")
+    return (grid.join(counts, ["model_id", "row_cluster"], "left")
+            .select("model_id", "row_cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))

@@ -102,3 +102,9 @@ def labelled_cluster_accuracy(spark: SparkSession, data_dir: str, model_id: str
             .select("cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     (-F.col("best.neg")).cast("int").alias("majority_label"),
                     (F.col("best.c") / F.col("n")).alias("accuracy")))
+
+
+def labelled_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad labelled lines with file_name, line_no, the raw line and the reason."""
+    return (classify_labelled_lines(read_table(spark, data_dir, "labelled_lines"))
+            .filter(F.col("status") == "bad").select("file_name", "line_no", "line", "reason"))

@@ -155,3 +155,8 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("n_good") - F.coalesce("_distinct", F.lit(0))).alias("n_repeated"),
                     "crlf", F.coalesce(F.col("_header") == F.lit(HEADER.lower()), F.lit(False))
                     .alias("header_ok")))
+
+
+def wave_csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad wave lines with file_name, line_no, the raw line and the reason."""
+    return quarantine_wave_lines(read_table(spark, data_dir, "wave_csv_lines"))
