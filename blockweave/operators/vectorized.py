@@ -156,49 +156,56 @@ def _list_array(m: np.ndarray) -> pa.ListArray:
 
 def partial_moments(df: DataFrame, centers: Sequence[np.ndarray], features: str = "features",
                     previous: Sequence[np.ndarray | None] | None = None) -> DataFrame:
-    """Per batch and model: rows, moved rows, sums and sums of squares per nearest cluster.
+    """Per task and model: rows, moved rows, sums and sums of squares per nearest cluster.
 
     ``centers[s]`` is the ``Kr x D`` matrix of model s.  With ``previous``,
     ``moved`` counts rows whose nearest cluster differs from the one under
-    the previous centers (all rows when there is none).
+    the previous centers (all rows when there is none).  The sums of all
+    batches of a task are accumulated in the task, so each task emits at most
+    ``Kr`` rows per model, whatever its size.
     """
     centers = [np.asarray(c, dtype=np.float64) for c in centers]
     prev = list(previous) if previous is not None else [None] * len(centers)
     width = centers[0].shape[1]
+    schema = pa.schema([("model", pa.int32()), ("row_cluster", pa.int32()), ("n", pa.int64()),
+                        ("moved", pa.int64()), ("s", pa.list_(pa.float64())), ("q", pa.list_(pa.float64()))])
 
     def run(batches):
+        acc = [(np.zeros(c.shape[0]), np.zeros(c.shape[0]), np.zeros((c.shape[0], width)),
+                np.zeros((c.shape[0], width))) for c in centers]
         for b in batches:
             x = batch_matrix(b, features, width)
             if x.shape[0] == 0:
                 continue
             xx = x * x
             for s, c in enumerate(centers):
+                n_acc, moved_acc, sums, sq = acc[s]
                 z, _ = nearest_ids(x, c)
-                kr = c.shape[0]
-                n = np.bincount(z, minlength=kr)
+                n = np.bincount(z, minlength=c.shape[0])
                 if prev[s] is not None:
                     z_prev, _ = nearest_ids(x, prev[s])
-                    moved = np.bincount(z[z != z_prev], minlength=kr)
+                    moved = np.bincount(z[z != z_prev], minlength=c.shape[0])
                 else:
                     moved = n
                 keep = n > 0
                 order = np.argsort(z, kind="stable")
                 starts = np.searchsorted(z[order], np.nonzero(keep)[0])
-                sums = np.zeros((kr, width))
-                sq = np.zeros((kr, width))
-                sums[keep] = np.add.reduceat(x[order], starts, axis=0)
-                sq[keep] = np.add.reduceat(xx[order], starts, axis=0)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(int(keep.sum()), s, dtype=np.int32)),
-                    pa.array(np.nonzero(keep)[0].astype(np.int32)),
-                    pa.array(n[keep].astype(np.int64)),
-                    pa.array(moved[keep].astype(np.int64)),
-                    _list_array(sums[keep]),
-                    _list_array(sq[keep]),
-                ], schema=pa.schema([
-                    ("model", pa.int32()), ("row_cluster", pa.int32()), ("n", pa.int64()),
-                    ("moved", pa.int64()), ("s", pa.list_(pa.float64())),
-                    ("q", pa.list_(pa.float64()))]))
+                sums[keep] += np.add.reduceat(x[order], starts, axis=0)
+                sq[keep] += np.add.reduceat(xx[order], starts, axis=0)
+                n_acc += n
+                moved_acc += moved
+        for s, (n_acc, moved_acc, sums, sq) in enumerate(acc):
+            keep = n_acc > 0
+            if not keep.any():
+                continue
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.full(int(keep.sum()), s, dtype=np.int32)),
+                pa.array(np.nonzero(keep)[0].astype(np.int32)),
+                pa.array(n_acc[keep].astype(np.int64)),
+                pa.array(moved_acc[keep].astype(np.int64)),
+                _list_array(sums[keep]),
+                _list_array(sq[keep]),
+            ], schema=schema)
 
     return df.select(features).mapInArrow(run, PARTIAL_MOMENTS_SCHEMA)
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from blockweave.operators.init import init_column_clusters as draw_columns
 from blockweave.operators.init import init_prototypes as draw_prototypes
-from blockweave.operators.init import seeded_start
+from blockweave.operators.init import seeded_start, seeded_starts
 from blockweave.operators.model import CoclusterModel, model_from_frames, read_coclust_model
 from blockweave.plans.training import (
     FitResult,
@@ -210,10 +210,13 @@ def multi_start_best_fit(spark: SparkSession, data_dir: str, seeds=(1, 2, 3, 4,
     model in the same task), so S starts cost one pass per round, not S.
     Returns the kept model's blocks with its seed and error.
     """
-    matrix = read_matrix(spark, data_dir)
-    starts = [seeded_start(matrix, n_row_clusters, n_col_clusters, s, WIDTH) for s in seeds]
-    results = fit_many(matrix, starts, rounds, UPDATES["hard"](rounds))
-    errors = _errors(spark, matrix, results)
+    matrix = read_matrix(spark, data_dir).persist()
+    try:
+        starts = seeded_starts(matrix, [(n_row_clusters, n_col_clusters, s) for s in seeds], WIDTH)
+        results = fit_many(matrix, starts, rounds, UPDATES["hard"](rounds))
+        errors = _errors(spark, matrix, results)
+    finally:
+        matrix.unpersist()
     best = int(np.argmin(errors))
     out_dir = new_run_dir(spark, "multi_start_best_fit")
     write_fit(spark, results[best], out_dir)
@@ -234,11 +237,14 @@ def cluster_count_grid_search(spark: SparkSession, data_dir: str, row_counts=(2,
                               col_counts=(2, 4, 8, 12), seed: int = DEFAULT_SEED,
                               rounds: int = 10) -> DataFrame:
     """Final squared error of double k-means for every (Kr, Kc) pair, fitted in lockstep."""
-    matrix = read_matrix(spark, data_dir)
     pairs = [(kr, kc) for kr in row_counts for kc in col_counts]
-    starts = [seeded_start(matrix, kr, kc, seed, WIDTH) for kr, kc in pairs]
-    results = fit_many(matrix, starts, rounds, UPDATES["hard"](rounds))
-    errors = _errors(spark, matrix, results)
+    matrix = read_matrix(spark, data_dir).persist()
+    try:
+        starts = seeded_starts(matrix, [(kr, kc, seed) for kr, kc in pairs], WIDTH)
+        results = fit_many(matrix, starts, rounds, UPDATES["hard"](rounds))
+        errors = _errors(spark, matrix, results)
+    finally:
+        matrix.unpersist()
     cells = float(results[0].counts.sum()) or 1.0
     rows = [(kr, kc, float(e), float(e) / cells) for (kr, kc), e in zip(pairs, errors)]
     return spark.createDataFrame(rows, GRID_SCHEMA)

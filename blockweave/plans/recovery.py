@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockweave.operators.assign import collect_moments, squared_error, with_row_cluster
-from blockweave.operators.init import seeded_start
+from blockweave.operators.assign import collect_moments_many, squared_error, with_row_cluster
+from blockweave.operators.init import seeded_starts
 from blockweave.plans.training import UPDATES, fit_many
 
 
@@ -55,9 +55,14 @@ def block_recovery(spark: SparkSession, matrix: DataFrame, true_col_clusters, n_
     ``true_col_clusters[j]`` is the known cluster of channel j.
     """
     width = len(true_col_clusters)
-    starts = [seeded_start(matrix, n_row_clusters, n_col_clusters, s, width) for s in seeds]
-    results = fit_many(matrix.select("features"), starts, rounds, UPDATES["hard"](rounds))
-    errors = [squared_error(collect_moments(matrix, r.model), r.model) for r in results]
+    matrix = matrix.persist()
+    try:
+        starts = seeded_starts(matrix, [(n_row_clusters, n_col_clusters, s) for s in seeds], width)
+        results = fit_many(matrix.select("features"), starts, rounds, UPDATES["hard"](rounds))
+        passes = collect_moments_many(matrix, [r.model for r in results])
+        errors = [squared_error(m, r.model) for (m, _), r in zip(passes, results)]
+    finally:
+        matrix.unpersist()
     best = results[int(np.argmin(errors))].model
     rows = adjusted_rand_index(with_row_cluster(matrix.select("features", truth), best),
                                truth, "row_cluster").select(F.lit("rows").alias("axis"), "*")

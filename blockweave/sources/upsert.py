@@ -60,13 +60,27 @@ def current_table(merged: DataFrame) -> DataFrame:
     return merged.select(*COLUMNS, F.size("ingest_times").cast("int").alias("versions"))
 
 
-def observations_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+def stage_deliveries(spark: SparkSession, observations: DataFrame, staging_dir: str) -> DataFrame:
+    """Split the observations into daily deliveries once, partitioned by delivery date.
+
+    Each merge then reads only its own partition instead of scanning the
+    whole table again.
+    """
+    (observations.withColumn("delivery_date", utc_date("ingested_at"))
+     .write.mode("overwrite").partitionBy("delivery_date").parquet(staging_dir))
+    return spark.read.parquet(staging_dir)
+
+
+def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Apply the observations as daily deliveries, in date order, to an initially empty target."""
     obs = read_table(spark, data_dir, "observations")
-    target_dir = target_dir or os.path.join(new_run_dir(spark, "observations_upsert"), "target")
+    run_dir = run_dir or new_run_dir(spark, "observations_upsert")
+    target_dir = os.path.join(run_dir, "target")
+    staged = stage_deliveries(spark, obs, os.path.join(run_dir, "deliveries"))
+    days = [r["delivery_date"] for r in staged.select("delivery_date").distinct().orderBy("delivery_date").collect()]
     last = None
-    for k, day in enumerate(daily_deliveries(obs)):
-        delivery = obs.filter(utc_date("ingested_at") == F.lit(day))
+    for k, day in enumerate(days):
+        delivery = staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date")
         last = apply_delivery(spark, target_dir, k, delivery)
     if last is None:
         return current_table(merge_into(None, obs.limit(0)))
