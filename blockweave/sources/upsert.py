@@ -50,12 +50,6 @@ def apply_delivery(spark: SparkSession, target_dir: str, version: int, delivery:
     return out
 
 
-def daily_deliveries(observations: DataFrame) -> list:
-    """The UTC ingest dates present, ascending (one per day of the window, a small list)."""
-    rows = observations.select(utc_date("ingested_at").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
-
-
 def current_table(merged: DataFrame) -> DataFrame:
     return merged.select(*COLUMNS, F.size("ingest_times").cast("int").alias("versions"))
 

@@ -68,3 +68,28 @@ def test_json_lines_export_round_trip(spark, scratch):
     first = [r for r in records if r["cls"] == "3"][0]
     assert list(first) == [f"attr{j}" for j in range(16)] + ["cls", "clusterId"]
     assert first["attr0"] == 1.5 and first["clusterId"] == 4
+
+
+def test_path_readers_writers_and_estimator(spark, scratch):
+    from blockweave.plans.estimators import Coclustering
+    from blockweave.sources.files import export_clustered_json, read_labeled_matrix, read_matrix_csv, write_matrix_csv
+    header = ",".join([f"x{i}" for i in range(1, 41)] + ["class"])
+    os.makedirs(os.path.join(scratch, "csv"))
+    for k in range(2):
+        with open(os.path.join(scratch, "csv", f"w{k}.csv"), "w") as fh:
+            fh.write(header + "\n" + "\n".join(",".join([str(i + j + k) for j in range(40)] + ["1"])
+                                               for i in range(6)) + "\n")
+    rows = read_matrix_csv(spark, os.path.join(scratch, "csv"))
+    assert rows.count() == 12
+    model = Coclustering(rowClusters=2, colClusters=2, maxIter=3, method="hard",
+                         keyCol="line_no").fit(rows)
+    scored = model.transform(rows).withColumn("position", F.col("line_no"))
+    write_matrix_csv(scored, os.path.join(scratch, "out"))
+    assert len(spark.read.text(os.path.join(scratch, "out")).collect()) == 12
+    os.makedirs(os.path.join(scratch, "lab"))
+    with open(os.path.join(scratch, "lab", "a.txt"), "w") as fh:
+        fh.write("# a comment line\n" + ";".join(["1.5"] * 16 + ["2"]) + "\n\t\n" + ";".join(["1"] * 16) + ";\n")
+    lab = read_labeled_matrix(spark, os.path.join(scratch, "lab"))
+    assert [r.line_no for r in lab.collect()] == [2]
+    export_clustered_json(lab.withColumn("cluster_id", F.lit(0)), os.path.join(scratch, "json"))
+    assert json.loads(spark.read.text(os.path.join(scratch, "json")).first().value)["cls"] == "2"
