@@ -1,11 +1,13 @@
 """Merging observation deliveries into a current table keyed by obs_id.
 
-The target keeps, per obs_id, every column of its latest version (greatest
-``ingested_at``) and the set of distinct ``ingested_at`` values seen.  A merge
-is a union of the target with one delivery followed by one aggregation per
-key: ``max_by`` picks the latest version and the sets are united.  Both are
-commutative and idempotent, so applying a delivery twice, or deliveries in
-another order, gives the same table.
+The target has two parts: ``current``, every column of the latest version of
+each obs_id (greatest ``ingested_at``), and ``versions``, the distinct
+(obs_id, ingested_at) pairs seen so far.  A merge takes the union of the
+target with one delivery; ``max_by`` per obs_id picks the latest version (a
+partial aggregate, so even a key with very many rows is combined inside the
+tasks) and the pairs are de-duplicated.  Both steps are commutative and
+idempotent, so applying a delivery twice, or deliveries in another order,
+gives the same table.  Nothing is collected per key.
 
 Each merge writes a new version folder of the target (copy-on-write); the
 previous version stays readable until the new one is complete, so a failed
@@ -25,33 +27,50 @@ from blockweave.sources.tables import new_run_dir, path_exists, read_table
 COLUMNS = ("obs_id", "instrument_id", "recorded_at", "ingested_at", "features", "label", "note")
 
 
-def _as_target(rows: DataFrame) -> DataFrame:
-    return rows.select(*COLUMNS, F.array("ingested_at").alias("ingest_times"))
+def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """Latest version per obs_id of the target's current rows and the delivery."""
+    incoming = delivery.select(*COLUMNS)
+    combined = incoming if current is None else current.select(*COLUMNS).unionByName(incoming)
+    latest = F.max_by(F.struct(*[F.col(c) for c in COLUMNS if c != "obs_id"]), "ingested_at")
+    return (combined.groupBy("obs_id").agg(latest.alias("v"))
+            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in COLUMNS if c != "obs_id"]))
 
 
-def merge_into(target: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """The merged target: latest version per obs_id and the union of its ingest times."""
-    incoming = _as_target(delivery)
-    combined = incoming if target is None else target.unionByName(incoming)
-    latest = F.max_by(F.struct(*[F.col(c) for c in COLUMNS if c != "obs_id"]), "ingested_at")
-    return (combined.groupBy("obs_id")
-            .agg(latest.alias("v"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("ingest_times"))))
-                 .alias("ingest_times"))
-            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in COLUMNS if c != "obs_id"],
-                    "ingest_times"))
+def merge_versions(versions: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """Distinct (obs_id, ingested_at) pairs of the target and the delivery."""
+    incoming = delivery.select("obs_id", "ingested_at")
+    combined = incoming if versions is None else versions.unionByName(incoming)
+    return combined.distinct()
 
 
 def apply_delivery(spark: SparkSession, target_dir: str, version: int, delivery: DataFrame) -> str:
-    """Merge ``delivery`` into version ``version - 1`` of the target; write and return version ``version``."""
+    """Merge ``delivery`` into version ``version - 1`` of the target; write and return version ``version``.
+
+    Both parts go into one table partitioned by ``part``, written by one job.
+    """
     previous = os.path.join(target_dir, f"version={version - 1}")
-    target = spark.read.parquet(previous) if version > 0 and path_exists(spark, previous) else None
+    current = versions = None
+    if version > 0 and path_exists(spark, previous):
+        old = spark.read.parquet(previous)
+        current = old.filter(F.col("part") == "current").select(*COLUMNS)
+        versions = old.filter(F.col("part") == "versions").select("obs_id", "ingested_at")
+    new_current = merge_current(current, delivery).withColumn("part", F.lit("current"))
+    new_versions = merge_versions(versions, delivery)
+    padded = new_versions.select(*[F.col(c) if c in ("obs_id", "ingested_at") else
+                                   F.lit(None).cast(new_current.schema[c].dataType).alias(c) for c in COLUMNS],
+                                 F.lit("versions").alias("part"))
     out = os.path.join(target_dir, f"version={version}")
-    merge_into(target, delivery).write.mode("overwrite").parquet(out)
+    new_current.unionByName(padded).write.mode("overwrite").partitionBy("part").parquet(out)
     return out
 
 
-def current_table(merged: DataFrame) -> DataFrame:
-    return merged.select(*COLUMNS, F.size("ingest_times").cast("int").alias("versions"))
+def current_table(spark: SparkSession, version_dir: str) -> DataFrame:
+    """The current rows with ``versions``, the number of distinct ingest times of the obs_id."""
+    table = spark.read.parquet(version_dir)
+    current = table.filter(F.col("part") == "current").select(*COLUMNS)
+    counts = (table.filter(F.col("part") == "versions")
+              .groupBy("obs_id").agg(F.count(F.lit(1)).cast("int").alias("versions")))
+    return current.join(counts, "obs_id").select(*COLUMNS, "versions")
 
 
 def stage_deliveries(spark: SparkSession, observations: DataFrame, staging_dir: str) -> DataFrame:
@@ -77,5 +96,5 @@ def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
         delivery = staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date")
         last = apply_delivery(spark, target_dir, k, delivery)
     if last is None:
-        return current_table(merge_into(None, obs.limit(0)))
-    return current_table(spark.read.parquet(last))
+        last = apply_delivery(spark, target_dir, 0, obs.limit(0))
+    return current_table(spark, last)
