@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockweave.functions.vectors import all_finite
-from blockweave.sources.tables import new_run_dir, read_table
+from blockweave.sources.tables import new_run_dir, read_table, work_root
 
 WIDTH = 40
 # A plain decimal number: optional sign, digits with an optional fraction (or
@@ -101,17 +101,26 @@ def quarantine_wave_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_name, line_no, line) from text files; line numbers start at 1 in every file.
 
-    Each file is read whole so that its lines can be numbered; this suits
-    exports of bounded size such as the wave and labelled files.  A final
-    empty piece after the last line break is not a line.
+    Files are read with Spark's ordinary splits, so a large file is spread
+    over many tasks.  Inside a task the lines of a split arrive in order, so a
+    line's index in its split is its row id minus the smallest row id of the
+    split; the per-split line counts, ordered by the split's byte offset, give
+    every split its first line number.  Only one row per split is aggregated.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), F.col("value"))
-    pieces = raw.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("_i", "line"))
-    n = F.max("_i").over(Window.partitionBy("file_name"))
-    return (pieces.withColumn("_n", n)
-            .filter(~((F.col("_i") == F.col("_n")) & (F.col("line") == "")))
-            .select("file_name", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line"))
+    work_root(spark)
+    raw = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"), F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("line"))
+    fixed = raw.checkpoint(eager=True)
+    splits = (fixed.groupBy("file_name", "_block")
+              .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")))
+    before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block")
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.withColumn("_offset", F.coalesce(before, F.lit(0)))
+    return (fixed.join(offsets, ["file_name", "_block"])
+            .select("file_name",
+                    (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
+                    "line"))
 
 
 def write_parsed(spark: SparkSession, classified: DataFrame, out_dir: str, good_cols, bad_cols) -> DataFrame:

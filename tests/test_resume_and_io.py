@@ -93,3 +93,20 @@ def test_path_readers_writers_and_estimator(spark, scratch):
     assert [r.line_no for r in lab.collect()] == [2]
     export_clustered_json(lab.withColumn("cluster_id", F.lit(0)), os.path.join(scratch, "json"))
     assert json.loads(spark.read.text(os.path.join(scratch, "json")).first().value)["cls"] == "2"
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    with open(os.path.join(scratch, "big.txt"), "w") as fh:
+        fh.write("".join(f"line {i}\n" for i in range(1, 3001)))
+    with open(os.path.join(scratch, "small.txt"), "w") as fh:
+        fh.write("a\nb\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_text_lines(spark, scratch).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = {r.line_no: r.line for r in rows if r.file_name.endswith("big.txt")}
+    assert big == {i: f"line {i}" for i in range(1, 3001)}
+    small = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("small.txt"))
+    assert small == [(1, "a"), (2, "b")]
