@@ -24,13 +24,31 @@ from blockweave.operators.model import CoclusterModel
 from blockweave.sources.tables import work_root
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 200_000
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partitions for a range-partitioned sort: Spark's size estimate over ``target_bytes``.
+
+    Never fewer than ``spark.sql.shuffle.partitions``; the estimate comes from
+    the optimised plan (file sizes for scans), so nothing is computed.
+    """
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:  # an estimate is optional; keep the configured count without it
+        return base
+    if size >= 2 ** 60:  # Spark's marker for an unknown size
+        return base
+    return int(min(MAX_RANGE_PARTITIONS, max(base, -(-size // target_bytes))))
 
 
 def with_positions(df: DataFrame, order_cols: list[str], position: str = "position") -> DataFrame:
     """Add the 0-based rank of each row under ``order_cols`` (which must be a unique key)."""
     spark = df.sparkSession
     work_root(spark)
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = range_partitions(df)
     ranged = (df.repartitionByRange(n_parts, *order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_part", F.spark_partition_id())
