@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockweave.sources.labelled import classify_labelled_lines, json_record
-from blockweave.sources.wave_csv import classify_delimited, read_text_lines, strip_line, WIDTH
+from blockweave.sources.wave_csv import classify_delimited, read_text_lines, WIDTH
 
 
 def read_matrix_csv(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
@@ -36,8 +36,8 @@ def read_labeled_matrix(spark: SparkSession, path: str, sep: str = ";", width: i
     if sep == ";" and width == 16:
         classified = classify_labelled_lines(lines, width)
     else:
-        text = strip_line(F.col("line"))
-        classified = classify_delimited(lines, sep, width, (text == F.lit("")) | text.startswith("#"))
+        classified = classify_delimited(lines, sep, width,
+                                        lambda text: (text == F.lit("")) | text.startswith("#"))
     return (classified.filter(F.col("status") == "good")
             .select("file_name", "line_no", "features", "label"))
 

@@ -18,16 +18,14 @@ from pyspark.sql import functions as F
 from blockweave.functions.vectors import element
 from blockweave.plans.codebook_queries import assign_to_codebook, read_codebook
 from blockweave.sources.tables import new_run_dir, read_table
-from blockweave.sources.wave_csv import classify_delimited, strip_line, write_parsed
+from blockweave.sources.wave_csv import classify_delimited, write_parsed
 
 WIDTH = 16
 CODEBOOK = "lab_k5"
 
 
 def classify_labelled_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
-    text = strip_line(F.col("line"))
-    skip = (text == F.lit("")) | text.startswith("#")
-    return classify_delimited(lines, ";", width, skip)
+    return classify_delimited(lines, ";", width, lambda text: (text == F.lit("")) | text.startswith("#"))
 
 
 def parse_labelled_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -36,18 +36,18 @@ def strip_line(line: Column) -> Column:
     return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
-def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip: Column,
+def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip,
                        line_col: str = "line") -> DataFrame:
     """Parse ``n_values`` numbers and a whole-valued class per line, or give a reason.
 
-    ``skip`` is evaluated on the stripped line (column ``_text``); skipped
-    lines get ``status = 'skipped'``.  Adds ``status`` (good, skipped, bad),
-    ``reason``, ``features`` and ``label`` columns.
+    ``skip(text)`` is a condition on the stripped line (kept as column
+    ``_text``, computed once); skipped lines get ``status = 'skipped'``.  Adds
+    ``status`` (good, skipped, bad), ``reason``, ``features`` and ``label``.
     """
     sep_re = r"\s*" + "\\" + sep + r"\s*"
     good_re = "^" + NUMBER + "(?:" + sep_re + NUMBER + "){" + str(n_values) + "}$"
-    text = strip_line(F.col(line_col))
-    df = lines.withColumn("_text", text)
+    df = lines.withColumn("_text", strip_line(F.col(line_col)))
+    skip = skip(F.col("_text"))
     fields = F.split(F.col("_text"), sep_re, -1)
     df = df.withColumn("_fields", fields)
     shaped = F.col("_text").rlike(good_re)
@@ -81,8 +81,9 @@ def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip: Column,
 
 def classify_wave_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
     """Classify wave CSV lines; adds _text, status, reason, features, label."""
-    first = F.lower(F.trim(F.regexp_extract(strip_line(F.col("line")), r"^([^,]*)", 1)))
-    skip = (strip_line(F.col("line")) == F.lit("")) | (first == F.lit("x1"))
+    def skip(text):
+        first = F.lower(F.trim(F.substring_index(text, ",", 1)))
+        return (text == F.lit("")) | (first == F.lit("x1"))
     return classify_delimited(lines, ",", width, skip)
 
 
