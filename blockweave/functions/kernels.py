@@ -57,9 +57,12 @@ def _sign(kernel: str) -> float:
 
 
 def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: float,
-                   kernel: str) -> np.ndarray:
+                   kernel) -> np.ndarray:
     """Weights ``exp(s * d / T)`` per (target, source), scaled per target.
 
+    ``kernel`` is ``"decay"``, ``"inverse"`` or a callable ``(distance, T) ->
+    log-weights`` on NumPy arrays for a neighbourhood of one's own.
+
     ``decay`` (s = -1) is the documented neighbourhood; ``inverse`` (s = +1) is
     the ``as_coded`` variant, where the weight grows with distance.  Each target's exponents are shifted by the largest one among
     occupied sources, so its largest weight on an occupied source is exactly 1
@@ -69,9 +72,14 @@ def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: floa
     """
     if not (temperature > 0 and math.isfinite(temperature)):
         raise ValueError(f"temperature must be positive and finite, got {temperature}")
-    s = _sign(kernel)
     if not occupied.any():
         return np.zeros_like(distance)
+    if callable(kernel):
+        # A custom kernel gives log-weights for a matrix of distances at T.
+        log_w = np.asarray(kernel(distance, temperature), dtype=float)
+        shift = np.max(np.where(occupied[None, :], log_w, -np.inf), axis=1)
+        return np.exp(log_w - shift[:, None])
+    s = _sign(kernel)
     signed = s * distance
     shift = np.max(np.where(occupied[None, :], signed, -np.inf), axis=1)
     return np.exp((signed - shift[:, None]) / temperature)

@@ -193,13 +193,28 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features") -> np.ndarray:
+    """One nearest-prototype round: every center becomes the mean of its rows (kept when it has none)."""
+    rows = reduce_moments(partial_moments(data, [centers], features)).collect()
+    sums = np.zeros_like(centers)
+    counts = np.zeros(centers.shape[0])
+    for r in rows:
+        sums[r["row_cluster"], r["channel_id"]] = r["s"]
+        counts[r["row_cluster"]] = r["n"]
+    new = centers.copy()
+    has = counts > 0
+    new[has] = sums[has] / counts[has, None]
+    return new
+
+
 def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: float = 0.001,
-                    features: str = "features"):
+                    features: str = "features", step=mean_step):
     """Nearest-prototype rounds until the mean squared prototype shift falls to ``tol``.
 
     Each round is one pass: rows are assigned and per-cluster sums are
     reduced inside the tasks; the new centers are the means (a center
-    without rows keeps its value).  ``convergence`` is the summed squared
+    without rows keeps its value); ``step(data, centers, features)`` can
+    replace that round.  ``convergence`` is the summed squared
     shift divided by the number of rows.  Rounds run while the previous
     convergence (1.0 before the first) exceeds ``tol`` and fewer than
     ``max_iter`` have run.
@@ -216,15 +231,7 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
         it = 0
         while convergence > tol and it < max_iter:
             started = time.time()
-            rows = reduce_moments(partial_moments(data, [centers], features)).collect()
-            sums = np.zeros_like(centers)
-            counts = np.zeros(centers.shape[0])
-            for r in rows:
-                sums[r["row_cluster"], r["channel_id"]] = r["s"]
-                counts[r["row_cluster"]] = r["n"]
-            new = centers.copy()
-            has = counts > 0
-            new[has] = sums[has] / counts[has, None]
+            new = step(data, centers, features)
             convergence = float(((new - centers) ** 2).sum()) / n_rows
             centers = new
             it += 1

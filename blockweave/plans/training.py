@@ -209,3 +209,32 @@ def write_fit(spark: SparkSession, result: FitResult, out_dir: str) -> DataFrame
     result.model.columns_frame(spark).coalesce(1).write.mode("overwrite").parquet(
         os.path.join(out_dir, "col_clusters"))
     return spark.read.parquet(blocks_path)
+
+
+def fit_topological(matrix: DataFrame, n_row_clusters: int, n_col_clusters: int, rounds: int = 10,
+                    seed: int = 42, init: CoclusterModel | None = None, kernel="decay",
+                    schedule: str = "four_step", t_max: float = 8.0, t_min: float = 0.9,
+                    key: str = "row_id", features: str = "features", **kwargs) -> FitResult:
+    """Topological co-clustering from ``init`` or a seeded random start.
+
+    ``kernel`` is ``"decay"`` (documented), ``"inverse"`` (as coded) or a
+    callable ``(distance, T) -> log-weights``; cooling follows
+    ``t_max * (t_min / t_max) ** (t / rounds)`` (the documented form).
+    """
+    from blockweave.operators.init import seeded_start
+    width = init.width if init is not None else len(matrix.select(features).first()[0])
+    start = init or seeded_start(matrix, n_row_clusters, n_col_clusters, seed, width, key, features)
+    update = lambda counts, totals, t: topological_update(
+        counts, totals, documented_temperature(t, rounds, t_max, t_min), kernel)
+    return fit_many(matrix.select(features), [start], rounds, update, schedule, features, **kwargs)[0]
+
+
+def fit_double_kmeans(matrix: DataFrame, n_clusters: int, rounds: int = 10, seed: int = 42,
+                      init: CoclusterModel | None = None, n_col_clusters: int | None = None,
+                      key: str = "row_id", features: str = "features", **kwargs) -> FitResult:
+    """Double k-means (hard block means) from ``init`` or a seeded random start."""
+    from blockweave.operators.init import seeded_start
+    width = init.width if init is not None else len(matrix.select(features).first()[0])
+    kc = n_col_clusters or n_clusters
+    start = init or seeded_start(matrix, n_clusters, kc, seed, width, key, features)
+    return fit_many(matrix.select(features), [start], rounds, hard(rounds), "four_step", features, **kwargs)[0]

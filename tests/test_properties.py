@@ -73,3 +73,18 @@ def test_planted_blocks_are_recovered(spark):
     pairs = {(i % 3, z[i]) for i in z}
     assert len(pairs) == 3 and len({b for _, b in pairs}) == 3
     assert len({(j % 4, int(model.col_clusters[j])) for j in range(12)}) == 4
+
+
+def test_custom_kernel_and_convenience_fits(spark):
+    from blockweave.operators.update import topological_update
+    from blockweave.plans.training import fit_double_kmeans, fit_topological
+    data = planted(spark, n=90)
+    counts = np.array([[3.0, 0.0], [3.0, 0.0]])
+    totals = np.array([[3.0, 0.0], [9.0, 0.0]])
+    same = topological_update(counts, totals, 2.0, lambda d, t: -d / t)
+    np.testing.assert_allclose(same, topological_update(counts, totals, 2.0, "decay"))
+    flat = topological_update(counts, totals, 2.0, lambda d, t: np.zeros_like(d))
+    np.testing.assert_allclose(flat, 2.0)
+    r1 = fit_topological(data, 3, 4, rounds=2, seed=1, kernel=lambda d, t: -2 * d / t)
+    r2 = fit_double_kmeans(data, 3, rounds=2, seed=1, n_col_clusters=4)
+    assert r1.model.prototypes.shape == (3, 4) and r2.model.prototypes.shape == (3, 4)
