@@ -11,7 +11,6 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from blockweave.operators.assign import collect_moments_many, squared_error, with_row_cluster
 from blockweave.operators.init import seeded_starts

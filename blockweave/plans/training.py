@@ -36,7 +36,6 @@ from typing import Callable
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blockweave.functions.kernels import coded_temperature, documented_temperature

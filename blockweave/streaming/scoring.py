@@ -10,17 +10,15 @@ from __future__ import annotations
 
 import os
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockweave.functions.vectors import INF, all_finite, element
+from blockweave.functions.vectors import all_finite, element
 from blockweave.operators.assign import with_row_cluster
 from blockweave.operators.model import CoclusterModel, read_coclust_model
 from blockweave.sources.tables import new_run_dir, path_exists
 from blockweave.streaming.cells import (
-    current_samples,
     latest_entries,
     read_table_stream,
     run_cell_stream,
