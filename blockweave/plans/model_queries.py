@@ -363,3 +363,27 @@ def row_cluster_sizes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "model_id string, row_cluster int")
     return (grid.join(counts, ["model_id", "row_cluster"], "left")
             .select("model_id", "row_cluster", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+def band_block_means(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Mean value per (row cluster, channel band) under the model's row assignment.
+
+    From the per-(cluster, channel) moments (one pass) and the channels table,
+    which is broadcast: it holds one row per channel.
+    """
+    model = read_coclust_model(spark, data_dir, model_id)
+    moments = moments_long(read_matrix(spark, data_dir), model)
+    bands = F.broadcast(read_table(spark, data_dir, "channels").select("channel_id", "band"))
+    return (moments.join(bands, "channel_id")
+            .groupBy("row_cluster", "band")
+            .agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean")))
+
+
+def instrument_cluster_mix(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
+    """Share of each instrument's clean rows in every row cluster (partial aggregation per task)."""
+    model = read_coclust_model(spark, data_dir, model_id)
+    counts = (_assigned(spark, data_dir, model, ("row_id", "instrument_id", "features"))
+              .groupBy("instrument_id", "row_cluster").agg(F.count(F.lit(1)).alias("n")))
+    totals = counts.groupBy("instrument_id").agg(F.sum("n").alias("_total"))
+    return (counts.join(totals, "instrument_id")
+            .select("instrument_id", "row_cluster", "n", (F.col("n") / F.col("_total")).alias("share")))

@@ -400,3 +400,15 @@ per AS (SELECT model_id, r, max(n) AS top, sum(n) AS n FROM votes GROUP BY ALL)
 SELECT model_id, sum(n) AS n_rows, sum(top) / sum(n) AS purity, CAST(count(*) AS INTEGER) AS n_used_clusters
 FROM per GROUP BY model_id
 """
+
+BAND_BLOCK_MEANS_SQL = f"""
+WITH {model_cte('cc_mid')}
+SELECT a.row_cluster, ch.band, count(*) AS n, avg(c.x) AS mean
+FROM assigned a JOIN cells c USING (row_id) JOIN channels ch ON ch.channel_id = c.j GROUP BY ALL
+"""
+
+INSTRUMENT_CLUSTER_MIX_SQL = f"""
+WITH {model_cte('cc_mid')},
+counts AS (SELECT c.instrument_id, a.row_cluster, count(*) AS n FROM assigned a JOIN clean c USING (row_id) GROUP BY ALL)
+SELECT instrument_id, row_cluster, n, n / sum(n) OVER (PARTITION BY instrument_id) AS share FROM counts
+"""
