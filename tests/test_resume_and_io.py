@@ -58,6 +58,7 @@ def test_wave_lines_from_files_with_dirt(spark, scratch):
 
 
 def test_json_lines_export_round_trip(spark, scratch):
+    # Made-up export lines for the test; the third ends in ';' and is malformed on purpose.
     lines = [("f", 1, ";".join(["1.5"] * 16 + ["3.0"])), ("f", 2, " 2 ; " * 16 + "1"), ("f", 3, "1;" * 16)]
     df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
     parsed = parse_labelled_lines(df).withColumn("cluster_id", F.lit(4))
@@ -87,6 +88,7 @@ def test_path_readers_writers_and_estimator(spark, scratch):
     write_matrix_csv(scored, os.path.join(scratch, "out"))
     assert len(spark.read.text(os.path.join(scratch, "out")).collect()) == 12
     os.makedirs(os.path.join(scratch, "lab"))
+    # Made-up labelled file for the test: a comment, one good line, a blank line, a malformed line.
     with open(os.path.join(scratch, "lab", "a.txt"), "w") as fh:
         fh.write("# a comment line\n" + ";".join(["1.5"] * 16 + ["2"]) + "\n\t\n" + ";".join(["1"] * 16) + ";\n")
     lab = read_labeled_matrix(spark, os.path.join(scratch, "lab"))
