@@ -1,17 +1,19 @@
 """Merging observation deliveries into a current table keyed by obs_id.
 
-The target has two parts: ``current``, every column of the latest version of
-each obs_id (greatest ``ingested_at``), and ``versions``, the distinct
-(obs_id, ingested_at) pairs seen so far.  A merge takes the union of the
-target with one delivery; ``max_by`` per obs_id picks the latest version (a
-partial aggregate, so even a key with very many rows is combined inside the
+The target table has two parts: ``current``, every column of the latest
+version of each obs_id (greatest ``ingested_at``), and ``versions``, the
+distinct (obs_id, ingested_at) pairs seen so far.  A merge takes the union of
+the target with one delivery; ``max_by`` per obs_id picks the latest version
+(a partial aggregate, so even a key with very many rows is combined inside the
 tasks) and the pairs are de-duplicated.  Both steps are commutative and
 idempotent, so applying a delivery twice, or deliveries in another order,
 gives the same table.  Nothing is collected per key.
 
-Each merge writes a new version folder of the target (copy-on-write); the
-previous version stays readable until the new one is complete, so a failed
-merge leaves the target as it was.
+The target is partitioned by obs_id range (``bucket``) and by part.  A merge
+reads and rewrites only the buckets its delivery touches, with Spark's dynamic
+partition overwrite (the output is staged and swapped in per partition), so
+a daily delivery does not rewrite the whole table; re-running a delivery that
+failed half-way rewrites the same buckets with the same content.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from blockweave.functions.time import utc_date
 from blockweave.sources.tables import new_run_dir, path_exists, read_table
 
 COLUMNS = ("obs_id", "instrument_id", "recorded_at", "ingested_at", "features", "label", "note")
+BUCKET_WIDTH = 1 << 20  # obs_ids per target bucket
+MAX_TOUCHED_BUCKETS = 1_000_000
 
 
 def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
@@ -43,15 +47,22 @@ def merge_versions(versions: DataFrame | None, delivery: DataFrame) -> DataFrame
     return combined.distinct()
 
 
-def apply_delivery(spark: SparkSession, target_dir: str, version: int, delivery: DataFrame) -> str:
-    """Merge ``delivery`` into version ``version - 1`` of the target; write and return version ``version``.
+def bucket_of(obs_id) -> F.Column:
+    return F.floor(F.col(obs_id) / F.lit(BUCKET_WIDTH)).cast("bigint")
 
-    Both parts go into one table partitioned by ``part``, written by one job.
-    """
-    previous = os.path.join(target_dir, f"version={version - 1}")
+
+def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame) -> None:
+    """Merge one delivery into the target table in place, rewriting only the buckets it touches."""
+    delivery = delivery.select(*COLUMNS).withColumn("bucket", bucket_of("obs_id"))
+    touched = [r["bucket"] for r in delivery.select("bucket").distinct()
+               .limit(MAX_TOUCHED_BUCKETS + 1).collect()]
+    if not touched:
+        return
+    if len(touched) > MAX_TOUCHED_BUCKETS:
+        raise ValueError(f"a delivery touches more than {MAX_TOUCHED_BUCKETS} buckets")
     current = versions = None
-    if version > 0 and path_exists(spark, previous):
-        old = spark.read.parquet(previous)
+    if path_exists(spark, target_dir):
+        old = spark.read.parquet(target_dir).filter(F.col("bucket").isin(touched))
         current = old.filter(F.col("part") == "current").select(*COLUMNS)
         versions = old.filter(F.col("part") == "versions").select("obs_id", "ingested_at")
     new_current = merge_current(current, delivery).withColumn("part", F.lit("current"))
@@ -59,14 +70,14 @@ def apply_delivery(spark: SparkSession, target_dir: str, version: int, delivery:
     padded = new_versions.select(*[F.col(c) if c in ("obs_id", "ingested_at") else
                                    F.lit(None).cast(new_current.schema[c].dataType).alias(c) for c in COLUMNS],
                                  F.lit("versions").alias("part"))
-    out = os.path.join(target_dir, f"version={version}")
-    new_current.unionByName(padded).write.mode("overwrite").partitionBy("part").parquet(out)
-    return out
+    merged = new_current.unionByName(padded).withColumn("bucket", bucket_of("obs_id"))
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "part").parquet(target_dir))
 
 
-def current_table(spark: SparkSession, version_dir: str) -> DataFrame:
+def current_table(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current rows with ``versions``, the number of distinct ingest times of the obs_id."""
-    table = spark.read.parquet(version_dir)
+    table = spark.read.parquet(target_dir)
     current = table.filter(F.col("part") == "current").select(*COLUMNS)
     counts = (table.filter(F.col("part") == "versions")
               .groupBy("obs_id").agg(F.count(F.lit(1)).cast("int").alias("versions")))
@@ -91,10 +102,9 @@ def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
     target_dir = os.path.join(run_dir, "target")
     staged = stage_deliveries(spark, obs, os.path.join(run_dir, "deliveries"))
     days = [r["delivery_date"] for r in staged.select("delivery_date").distinct().orderBy("delivery_date").collect()]
-    last = None
-    for k, day in enumerate(days):
-        delivery = staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date")
-        last = apply_delivery(spark, target_dir, k, delivery)
-    if last is None:
-        last = apply_delivery(spark, target_dir, 0, obs.limit(0))
-    return current_table(spark, last)
+    for day in days:
+        apply_delivery(spark, target_dir, staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date"))
+    if not path_exists(spark, target_dir):
+        empty = merge_current(None, obs.limit(0))
+        return empty.withColumn("versions", F.lit(0)).limit(0)
+    return current_table(spark, target_dir)

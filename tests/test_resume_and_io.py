@@ -112,3 +112,26 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     assert big == {i: f"line {i}" for i in range(1, 3001)}
     small = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("small.txt"))
     assert small == [(1, "a"), (2, "b")]
+
+
+def test_deliveries_merge_idempotently_in_any_order(spark, scratch):
+    from blockweave.sources.upsert import apply_delivery, current_table
+    rows = [(1, 5, "2026-03-02 00:00:00", "2026-03-02 01:00:00", [1.0], 0, None),
+            (1, 5, "2026-03-02 00:00:00", "2026-03-03 01:00:00", [2.0], 0, "fixed"),
+            (2, 6, "2026-03-02 00:00:00", "2026-03-02 02:00:00", [3.0], 1, None),
+            (3 << 21, 6, "2026-03-02 00:00:00", "2026-03-03 02:00:00", [4.0], None, None)]
+    df = (spark.createDataFrame(rows, "obs_id bigint, instrument_id bigint, recorded_at string, ingested_at string, "
+                                      "features array<double>, label int, note string")
+          .withColumn("recorded_at", F.to_timestamp("recorded_at"))
+          .withColumn("ingested_at", F.to_timestamp("ingested_at")))
+    day1 = df.filter(F.dayofmonth("ingested_at") == 2)
+    day2 = df.filter(F.dayofmonth("ingested_at") == 3)
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    for target, order in ((a, [day1, day2, day1]), (b, [day2, day1, day2])):
+        for delivery in order:
+            apply_delivery(spark, target, delivery)
+    got_a = sorted(tuple(r) for r in current_table(spark, a).collect())
+    got_b = sorted(tuple(r) for r in current_table(spark, b).collect())
+    assert got_a == got_b
+    by_id = {r[0]: r for r in got_a}
+    assert by_id[1][4] == [2.0] and by_id[1][7] == 2 and by_id[2][7] == 1 and by_id[3 << 21][7] == 1
