@@ -94,9 +94,24 @@ def latest_entries(changelog: DataFrame, key: str = "sample_id") -> DataFrame:
             .drop("_r", "batch_id"))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch to its own partition; a replay overwrites the same partition."""
-    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+SAMPLE_BUCKET_WIDTH = 1 << 20  # sample ids per changelog range
+
+
+def sample_bucket(col: str = "sample_id"):
+    return F.floor(F.col(col) / F.lit(SAMPLE_BUCKET_WIDTH)).cast("bigint")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, by_bucket: bool = False) -> None:
+    """Write one micro-batch to its own partition; a replay overwrites the same partition.
+
+    With ``by_bucket`` the batch is also partitioned by sample-id range, so a
+    later lookup of some samples' earlier versions reads only their ranges.
+    """
+    out = os.path.join(path, f"batch_id={batch_id}")
+    if by_bucket:
+        df.withColumn("bucket", sample_bucket()).write.mode("overwrite").partitionBy("bucket").parquet(out)
+    else:
+        df.write.mode("overwrite").parquet(out)
 
 
 def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batch=None,
@@ -116,7 +131,7 @@ def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batc
     changelog = os.path.join(run_dir, "samples")
 
     def each(batch: DataFrame, batch_id: int):
-        write_batch(batch, changelog, batch_id)
+        write_batch(batch, changelog, batch_id, by_bucket=True)
         if on_batch is not None:
             on_batch(spark.read.parquet(os.path.join(changelog, f"batch_id={batch_id}")), batch_id)
 
@@ -130,7 +145,7 @@ def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batc
 
 
 def current_samples(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_entries(spark.read.parquet(changelog))
+    return latest_entries(spark.read.parquet(changelog)).drop("bucket")
 
 
 def complete_rows(current: DataFrame) -> DataFrame:

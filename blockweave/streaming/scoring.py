@@ -40,6 +40,7 @@ def cell_stream_assign_model(spark: SparkSession, data_dir: str, model_id: str =
     scores = os.path.join(run_dir, "scores")
 
     def on_batch(batch: DataFrame, batch_id: int):
+        batch = batch.drop("bucket")
         done = batch.filter(F.col("complete")).select("sample_id", "instrument_id", "features")
         scored = _score(done, model).select("sample_id", "instrument_id", "row_cluster", "dist",
                                             F.lit(True).alias("complete"))
@@ -83,8 +84,10 @@ def run_block_totals(spark: SparkSession, data_dir: str, model: CoclusterModel,
     """Running block counts and sums over the complete samples of the cell stream.
 
     For every batch: the contributions of the batch's new sample versions are
-    added and those of their previous versions (read from the changelog of
-    earlier batches) subtracted, on top of the previous batch's totals.
+    added and those of their previous versions subtracted, on top of the
+    previous batch's totals.  Previous versions come from the changelog of
+    earlier batches, read only in the sample-id ranges the batch touches, so
+    a batch's work follows its own size rather than the stream's history.
     Returns the totals after the last batch.
     """
     totals_path = os.path.join(run_dir, "totals")
@@ -94,7 +97,9 @@ def run_block_totals(spark: SparkSession, data_dir: str, model: CoclusterModel,
         changed = batch.select("sample_id").distinct()
         parts = [block_contributions(batch.filter(F.col("complete")), model, +1)]
         if batch_id > 0 and path_exists(spark, changelog):
-            earlier = spark.read.parquet(changelog).filter(F.col("batch_id") < batch_id)
+            touched = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+            earlier = (spark.read.parquet(changelog)
+                       .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id)))
             before = latest_entries(earlier.join(changed, "sample_id", "left_semi"))
             parts.append(block_contributions(before.filter(F.col("complete")), model, -1))
         if path_exists(spark, totals_path):
