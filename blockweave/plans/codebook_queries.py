@@ -16,13 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blockweave.operators.vectorized import (
-    reduce_moments,
-    partial_moments,
-    with_distances,
-    with_nearest,
-    with_nearest_many,
-)
+from blockweave.operators.vectorized import with_distances, with_nearest, with_nearest_many
 from blockweave.sources.observations import read_matrix
 from blockweave.sources.tables import new_run_dir, read_table
 
@@ -192,14 +186,15 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features") -> np.ndarray:
+def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features",
+              n_tasks: int | None = None) -> np.ndarray:
     """One nearest-prototype round: every center becomes the mean of its rows (kept when it has none)."""
-    rows = reduce_moments(partial_moments(data, [centers], features)).collect()
-    sums = np.zeros_like(centers)
-    counts = np.zeros(centers.shape[0])
-    for r in rows:
-        sums[r["row_cluster"], r["channel_id"]] = r["s"]
-        counts[r["row_cluster"]] = r["n"]
+    from blockweave.operators.assign import collect_moments_many
+    from blockweave.operators.model import CoclusterModel
+    # A codebook is a co-clustering whose every channel is its own column cluster.
+    as_model = CoclusterModel(centers, np.arange(centers.shape[1]))
+    ((moments, _),) = collect_moments_many(data, [as_model], features, n_tasks=n_tasks)
+    sums, counts = moments.s, moments.n
     new = centers.copy()
     has = counts > 0
     new[has] = sums[has] / counts[has, None]
@@ -222,6 +217,7 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
     data = data.select(features).persist()
     try:
         n_rows = data.count()
+        n_tasks = data.rdd.getNumPartitions()
         if n_rows == 0:
             raise ValueError("no rows to refine the codebook with")
         centers = book.centers.copy()
@@ -230,7 +226,8 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
         it = 0
         while convergence > tol and it < max_iter:
             started = time.time()
-            new = step(data, centers, features)
+            new = (mean_step(data, centers, features, n_tasks) if step is mean_step
+                   else step(data, centers, features))
             convergence = float(((new - centers) ** 2).sum()) / n_rows
             centers = new
             it += 1

@@ -90,9 +90,10 @@ class FitResult:
 
 
 def assignment_pass(data: DataFrame, models: list[CoclusterModel], features: str = "features",
-                    previous: list[CoclusterModel | None] | None = None) -> list[tuple[RowMoments, int]]:
+                    previous: list[CoclusterModel | None] | None = None,
+                    n_tasks: int | None = None) -> list[tuple[RowMoments, int]]:
     """One pass over the data for several models at once: moments and moved rows per model."""
-    return collect_moments_many(data, models, features, previous)
+    return collect_moments_many(data, models, features, previous, n_tasks)
 
 
 def _four_step(model: CoclusterModel, moments: RowMoments, update: Update, t: int) -> CoclusterModel:
@@ -124,12 +125,14 @@ def fit_many(data: DataFrame, starts: list[CoclusterModel], rounds: int, update:
         raise ValueError("all models must have the same number of channels")
     data = data.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        data.count()
+        n_tasks = data.rdd.getNumPartitions()
         models = list(starts)
         results = [FitResult(m, np.zeros((m.n_row_clusters, m.n_col_clusters))) for m in models]
         previous: list[CoclusterModel | None] = [None] * len(models)
         last_moments: list[RowMoments] = []
         for t in range(first_round, rounds):
-            passes = assignment_pass(data, models, features, previous if track else None)
+            passes = assignment_pass(data, models, features, previous if track else None, n_tasks)
             new_models = []
             last_moments = []
             for s, (model, (moments, moved)) in enumerate(zip(models, passes)):
@@ -145,7 +148,7 @@ def fit_many(data: DataFrame, starts: list[CoclusterModel], rounds: int, update:
                 if track:
                     results[s].history.append((t, moments, moved))
             if schedule == "two_step":
-                second = assignment_pass(data, new_models, features)
+                second = assignment_pass(data, new_models, features, n_tasks=n_tasks)
                 updated = []
                 for s, (half, (moments, _)) in enumerate(zip(new_models, second)):
                     counts, totals = block_stats(moments, half.col_clusters, half.n_col_clusters)
@@ -162,7 +165,7 @@ def fit_many(data: DataFrame, starts: list[CoclusterModel], rounds: int, update:
             if on_round is not None:
                 on_round(t, models)
         if final_assignment or not last_moments:
-            final = assignment_pass(data, models, features)
+            final = assignment_pass(data, models, features, n_tasks=n_tasks)
             last_moments = [m for m, _ in final]
         for s, model in enumerate(models):
             counts, _ = block_stats(last_moments[s], model.col_clusters, model.n_col_clusters)
