@@ -51,11 +51,16 @@ def bucket_of(obs_id) -> F.Column:
     return F.floor(F.col(obs_id) / F.lit(BUCKET_WIDTH)).cast("bigint")
 
 
-def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame) -> None:
-    """Merge one delivery into the target table in place, rewriting only the buckets it touches."""
+def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame,
+                   touched: list[int] | None = None) -> None:
+    """Merge one delivery into the target table in place, rewriting only the buckets it touches.
+
+    ``touched`` lists the delivery's buckets when they are already known.
+    """
     delivery = delivery.select(*COLUMNS).withColumn("bucket", bucket_of("obs_id"))
-    touched = [r["bucket"] for r in delivery.select("bucket").distinct()
-               .limit(MAX_TOUCHED_BUCKETS + 1).collect()]
+    if touched is None:
+        touched = [r["bucket"] for r in delivery.select("bucket").distinct()
+                   .limit(MAX_TOUCHED_BUCKETS + 1).collect()]
     if not touched:
         return
     if len(touched) > MAX_TOUCHED_BUCKETS:
@@ -101,9 +106,15 @@ def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
     run_dir = run_dir or new_run_dir(spark, "observations_upsert")
     target_dir = os.path.join(run_dir, "target")
     staged = stage_deliveries(spark, obs, os.path.join(run_dir, "deliveries"))
-    days = [r["delivery_date"] for r in staged.select("delivery_date").distinct().orderBy("delivery_date").collect()]
-    for day in days:
-        apply_delivery(spark, target_dir, staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date"))
+    buckets = {}
+    for r in (staged.select("delivery_date", bucket_of("obs_id").alias("bucket")).distinct()
+              .limit(MAX_TOUCHED_BUCKETS + 1).collect()):
+        buckets.setdefault(r["delivery_date"], []).append(r["bucket"])
+    if sum(len(v) for v in buckets.values()) > MAX_TOUCHED_BUCKETS:
+        raise ValueError(f"deliveries touch more than {MAX_TOUCHED_BUCKETS} (day, bucket) pairs")
+    for day in sorted(buckets):
+        delivery = staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date")
+        apply_delivery(spark, target_dir, delivery, buckets[day])
     if not path_exists(spark, target_dir):
         empty = merge_current(None, obs.limit(0))
         return empty.withColumn("versions", F.lit(0)).limit(0)
