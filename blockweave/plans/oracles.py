@@ -56,6 +56,7 @@ def oracle_queries() -> dict[str, str]:
         "csv_file_audit": sources_sql.CSV_FILE_AUDIT_SQL,
         "reorganize_truncated": plans_sql.REORGANIZE_TRUNCATED_SQL,
         "band_block_means": plans_sql.BAND_BLOCK_MEANS_SQL,
+        "row_cluster_sizes_by_model": plans_sql.CLUSTER_SIZES_BY_MODEL_SQL,
         "instrument_cluster_mix": plans_sql.INSTRUMENT_CLUSTER_MIX_SQL,
         "apply_saved_model_reorganize": plans_sql.SAVED_MODEL_REORGANIZE_SQL,
         "embeddings_one_round_blocks": plans_sql.EMBEDDINGS_ONE_ROUND_SQL,

@@ -412,3 +412,18 @@ WITH {model_cte('cc_mid')},
 counts AS (SELECT c.instrument_id, a.row_cluster, count(*) AS n FROM assigned a JOIN clean c USING (row_id) GROUP BY ALL)
 SELECT instrument_id, row_cluster, n, n / sum(n) OVER (PARTITION BY instrument_id) AS share FROM counts
 """
+
+CLUSTER_SIZES_BY_MODEL_SQL = f"""
+WITH {CLEAN_MATRIX_CTE},
+g AS (SELECT model_id, row_cluster AS r, col_cluster AS l, prototype AS p FROM coclust_models),
+w AS (SELECT model_id, channel_id AS j, col_cluster AS l FROM column_clusters),
+dist AS (
+  SELECT w.model_id, c.row_id, g.r, sum((g.p - c.x) * (g.p - c.x)) AS d
+  FROM cells c JOIN w ON w.j = c.j JOIN g ON g.model_id = w.model_id AND g.l = w.l GROUP BY ALL),
+assigned AS (SELECT model_id, r FROM (
+  SELECT *, row_number() OVER (PARTITION BY model_id, row_id ORDER BY d, r) AS k FROM dist) WHERE k = 1),
+grid AS (SELECT DISTINCT model_id, row_cluster AS r FROM coclust_models)
+SELECT grid.model_id, grid.r AS row_cluster, count(assigned.r) AS n
+FROM grid LEFT JOIN assigned ON assigned.model_id = grid.model_id AND assigned.r = grid.r
+GROUP BY grid.model_id, grid.r
+"""
