@@ -217,6 +217,7 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
     data = data.select(features).persist()
     try:
         n_rows = data.count()
+        # Partition count of the materialised cache (metadata only, no job).
         n_tasks = data.rdd.getNumPartitions()
         if n_rows == 0:
             raise ValueError("no rows to refine the codebook with")

@@ -126,6 +126,7 @@ def fit_many(data: DataFrame, starts: list[CoclusterModel], rounds: int, update:
     data = data.select(features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         data.count()
+        # Partition count of the materialised cache (metadata only, no job).
         n_tasks = data.rdd.getNumPartitions()
         models = list(starts)
         results = [FitResult(m, np.zeros((m.n_row_clusters, m.n_col_clusters))) for m in models]
