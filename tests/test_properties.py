@@ -4,7 +4,6 @@ independence from partitioning."""
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from blockweave.operators.assign import collect_moments, squared_error, with_row_cluster
 from blockweave.operators.init import seeded_start

@@ -9,7 +9,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blockweave.plans import codebook_queries as cb
 from blockweave.plans import fit_queries as fq
 from blockweave.plans import jobs
 from blockweave.plans import model_queries as mq
