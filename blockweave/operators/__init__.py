@@ -1,0 +1 @@
+"""DataFrame operators of co-clustering: the model, assignment, moments, updates, reordering."""

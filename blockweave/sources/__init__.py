@@ -1,0 +1 @@
+"""Inputs and outputs: tables, validated loads with quarantine, text files, deliveries."""
