@@ -27,7 +27,7 @@ from blockweave.plans.training import (
     write_fit,
 )
 from blockweave.sources.observations import WIDTH, read_matrix
-from blockweave.sources.tables import new_run_dir, read_table
+from blockweave.sources.tables import new_run_dir, path_exists, read_table
 
 DEFAULT_SEED = 42
 
@@ -78,28 +78,30 @@ def double_kmeans_error_trace(spark: SparkSession, data_dir: str, model_id: str
 # ------------------------------------------------------------ resumable fit
 
 
+STATE_SCHEMA = ("round int, kind string, row_cluster int, col_cluster int, prototype double, "
+                "channel_id int")
+
+
 def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
-    path = os.path.join(state_dir, "col_clusters")
-    try:
-        rows = spark.read.parquet(path).select("round").distinct().collect()
-    except Exception as err:  # no state saved yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
+    if not path_exists(spark, state_dir):
+        return []
+    rows = spark.read.schema(STATE_SCHEMA).parquet(state_dir).select("round").distinct().collect()
     return sorted(r["round"] for r in rows)
 
 
 def save_round(spark: SparkSession, state_dir: str, t: int, model: CoclusterModel) -> None:
-    """Save the model after round ``t``; the column partition is written last and marks a whole round."""
-    model.blocks_frame(spark).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(state_dir, "blocks", f"round={t}"))
-    model.columns_frame(spark).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(state_dir, "col_clusters", f"round={t}"))
+    """Save the model after round ``t`` as one small table partition (one commit per round)."""
+    g = model.prototypes
+    rows = [(t, "block", r, l, float(g[r, l]), None) for r in range(g.shape[0]) for l in range(g.shape[1])]
+    rows += [(t, "column", None, int(model.col_clusters[j]), None, j) for j in range(model.width)]
+    (spark.createDataFrame(rows, STATE_SCHEMA).drop("round").coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(state_dir, f"round={t}")))
 
 
 def load_round(spark: SparkSession, state_dir: str, t: int) -> CoclusterModel:
-    blocks = spark.read.parquet(os.path.join(state_dir, "blocks", f"round={t}"))
-    columns = spark.read.parquet(os.path.join(state_dir, "col_clusters", f"round={t}"))
+    saved = spark.read.parquet(os.path.join(state_dir, f"round={t}"))
+    blocks = saved.filter(F.col("kind") == "block")
+    columns = saved.filter(F.col("kind") == "column")
     return model_from_frames(blocks, columns)
 
 
