@@ -327,14 +327,17 @@ def column_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_cluster_centroids(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
-    """Per-channel mean vector of each occupied row cluster."""
+    """Per-channel mean vector of each occupied row cluster.
+
+    From the per-(cluster, channel) moments of one pass; each cluster gathers
+    its D channel means, a bounded list.
+    """
     model = read_coclust_model(spark, data_dir, model_id)
-    aggs = [F.avg(element("features", j)).alias(f"m{j}") for j in range(model.width)]
-    return (_assigned(spark, data_dir, model)
-            .groupBy("row_cluster")
-            .agg(F.count(F.lit(1)).alias("n"), *aggs)
-            .select("row_cluster", "n", F.array(*[F.col(f"m{j}") for j in range(model.width)])
-                    .alias("centroid")))
+    moments = moments_long(read_matrix(spark, data_dir), model)
+    means = F.array_sort(F.collect_list(F.struct("channel_id", (F.col("s") / F.col("n")).alias("m"))))
+    return (moments.groupBy("row_cluster")
+            .agg(F.max("n").alias("n"), means.alias("_m"))
+            .select("row_cluster", "n", F.col("_m.m").alias("centroid")))
 
 
 def model_agreement(spark: SparkSession, data_dir: str, model_a: str = "cc_small",
