@@ -248,3 +248,17 @@ def fit_until_converged(spark: SparkSession, data_dir: str, model_id: str = "som
     path = os.path.join(out, "history")
     spark.createDataFrame(history, HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("iteration", "convergence")
+
+
+def codebook_drift_by_day(spark: SparkSession, data_dir: str, model_id: str = "som_a") -> DataFrame:
+    """Per UTC day of reading: rows, mean and largest distance to the nearest map cell.
+
+    A rising mean distance says the readings drift away from what the stored
+    map learned; the aggregate is partial in every task.
+    """
+    from blockweave.functions.time import utc_date
+    book = read_codebook(spark, data_dir, model_id)
+    rows = assign_to_codebook(read_matrix(spark, data_dir, ("row_id", "recorded_at", "features")), book)
+    return (rows.withColumn("day", utc_date("recorded_at"))
+            .groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.avg("dist").alias("mean_dist"),
+                                F.max("dist").alias("max_dist")))

@@ -37,6 +37,7 @@ def oracle_queries() -> dict[str, str]:
         "row_cluster_centroids": plans_sql.ROW_CLUSTER_CENTROIDS_SQL,
         "assign_nearest": plans_sql.NEAREST_PROTOTYPE_SQL,
         "codebook_hit_map": plans_sql.CODEBOOK_HIT_MAP_SQL,
+        "codebook_drift_by_day": plans_sql.CODEBOOK_DRIFT_BY_DAY_SQL,
         "codebook_version_reassignment": plans_sql.CODEBOOK_VERSION_REASSIGNMENT_SQL,
         "nearest_prototype_classifier": plans_sql.NEAREST_PROTOTYPE_CLASSIFIER_SQL,
         "prototype_shift": plans_sql.PROTOTYPE_SHIFT_SQL,

@@ -427,3 +427,10 @@ SELECT grid.model_id, grid.r AS row_cluster, count(assigned.r) AS n
 FROM grid LEFT JOIN assigned ON assigned.model_id = grid.model_id AND assigned.r = grid.r
 GROUP BY grid.model_id, grid.r
 """
+
+CODEBOOK_DRIFT_BY_DAY_SQL = f"""
+WITH {CLEAN_MATRIX_CTE}, {_codebook_cte('som_a', 'na')}
+SELECT CAST(timezone('UTC', c.recorded_at) AS DATE) AS day, count(*) AS n, avg(na.dist) AS mean_dist,
+       max(na.dist) AS max_dist
+FROM na JOIN clean c USING (row_id) GROUP BY ALL
+"""

@@ -166,3 +166,17 @@ def test_cluster_sizes_cover_every_cluster(spark):
         per_model.setdefault(r.model_id, []).append(r.n)
     assert {m: len(v) for m, v in per_model.items()} == {"cc_mid": 6, "cc_small": 3, "map_10x10": 10}
     assert all(sum(v) == total for v in per_model.values())
+
+
+def test_arrival_delay_quantiles_are_within_one_percent_rank(spark):
+    exact = duckdb_frame(data_dir(SMALL), "SELECT instrument_id, (epoch_us(arrived_at) - epoch_us(read_at)) / 1e6 AS d "
+                                          "FROM cell_readings")
+    got = pq.cell_arrival_delays(spark, data_dir(SMALL)).collect()
+    assert {r.instrument_id for r in got} == set(exact.instrument_id)
+    for r in got:
+        d = np.sort(exact.d[exact.instrument_id == r.instrument_id].to_numpy())
+        assert r.n_cells == d.size
+        assert r.late_share == pytest.approx((d > 86400).mean())
+        for p, v in zip((0.5, 0.9, 0.99), r.delay_quantiles):
+            ranks = np.nonzero(np.isclose(d, v))[0] + 1
+            assert ranks.size and np.min(np.abs(ranks - p * d.size)) <= 0.01 * d.size + 1
