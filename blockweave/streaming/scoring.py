@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from blockweave.functions.vectors import all_finite, element
 from blockweave.operators.assign import with_row_cluster
 from blockweave.operators.model import CoclusterModel, read_coclust_model
+from blockweave.sources.observations import latest_versions
 from blockweave.sources.tables import new_run_dir, path_exists
 from blockweave.streaming.cells import (
     latest_entries,
@@ -151,35 +152,51 @@ def online_prototype_update(spark: SparkSession, data_dir: str, model_id: str =
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "stored_prototype"))
 
 
+OBS_BUCKET_WIDTH = 1 << 20  # obs_ids per score-log range
+
+
 def observation_stream_assign(spark: SparkSession, data_dir: str, model_id: str = "cc_mid",
                               run_dir: str | None = None) -> DataFrame:
     """Observations read as a stream; one current score per obs_id as corrections arrive.
 
-    A streaming aggregation keeps the version with the greatest ingested_at
-    per obs_id; every batch's changed readings are validated, scored and
-    logged; the current score of a reading is its latest entry.
+    No streaming state holds the readings: every micro-batch keeps its latest
+    version per obs_id, looks up the versions already scored (only in the
+    obs_id ranges the batch touches, from earlier batches of the score log)
+    and validates, scores and logs only the newer ones.  The current score of
+    a reading is its latest log entry.  A replayed batch reads the same earlier
+    batches and overwrites its own partition.
     """
     model = read_coclust_model(spark, data_dir, model_id)
     run_dir = run_dir or new_run_dir(spark, "observation_stream_assign")
     obs = read_table_stream(spark, data_dir, "observations").select("obs_id", "ingested_at", "features")
-    latest = (obs.groupBy("obs_id")
-              .agg(F.max_by(F.struct("ingested_at", "features"), "ingested_at").alias("v"))
-              .select("obs_id", F.col("v.features").alias("features")))
     scores = os.path.join(run_dir, "scores")
+    bucket = F.floor(F.col("obs_id") / F.lit(OBS_BUCKET_WIDTH)).cast("bigint")
 
     def each(batch: DataFrame, batch_id: int):
-        flagged = batch.withColumn("valid", all_finite("features", model.width)).persist()
+        latest = latest_versions(batch).withColumn("bucket", bucket).persist()
         try:
-            good = _score(flagged.filter(F.col("valid")).select("obs_id", "features"), model)
-            good = good.select("obs_id", F.lit(True).alias("valid"), "row_cluster", "dist")
+            if batch_id > 0 and path_exists(spark, scores):
+                touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
+                earlier = (spark.read.parquet(scores)
+                           .filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+                           .groupBy("obs_id").agg(F.max("ingested_at").alias("_seen")))
+                latest_new = (latest.join(earlier, "obs_id", "left")
+                              .filter(F.col("_seen").isNull() | (F.col("ingested_at") > F.col("_seen")))
+                              .drop("_seen"))
+            else:
+                latest_new = latest
+            flagged = latest_new.withColumn("valid", all_finite("features", model.width))
+            good = _score(flagged.filter(F.col("valid")).select("obs_id", "ingested_at", "features"), model)
+            good = good.select("obs_id", "ingested_at", F.lit(True).alias("valid"), "row_cluster", "dist")
             bad = flagged.filter(~F.col("valid")).select(
-                "obs_id", F.lit(False).alias("valid"), F.lit(None).cast("int").alias("row_cluster"),
-                F.lit(None).cast("double").alias("dist"))
-            write_batch(good.unionByName(bad), scores, batch_id)
+                "obs_id", "ingested_at", F.lit(False).alias("valid"),
+                F.lit(None).cast("int").alias("row_cluster"), F.lit(None).cast("double").alias("dist"))
+            (good.unionByName(bad).withColumn("bucket", bucket)
+             .write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(scores, f"batch_id={batch_id}")))
         finally:
-            flagged.unpersist()
+            latest.unpersist()
 
-    query = (latest.writeStream.outputMode("update")
+    query = (obs.writeStream.outputMode("append")
              .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
              .foreachBatch(each).trigger(availableNow=True).start())
     query.awaitTermination()

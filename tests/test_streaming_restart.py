@@ -57,3 +57,20 @@ def test_block_totals_restart_gives_the_same_totals(spark, scratch):
     for k in got:
         assert got[k][0] == want[k][0]
         assert got[k][1] == pytest.approx(want[k][1], rel=1e-9)
+
+
+def test_observation_scores_restart_gives_the_same_table(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "observations.parquet"))
+    cut = src.agg(F.expr("percentile_approx(ingested_at, 0.5)")).collect()[0][0]
+    stream_dir = os.path.join(scratch, "input")
+    table = os.path.join(stream_dir, "observations.parquet")
+    for name in ("coclust_models", "column_clusters"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet")).write.parquet(
+            os.path.join(stream_dir, f"{name}.parquet"))
+    src.filter(F.col("ingested_at") <= cut).coalesce(1).write.parquet(table)
+    run = os.path.join(scratch, "run")
+    scoring.observation_stream_assign(spark, stream_dir, run_dir=run)
+    src.filter(F.col("ingested_at") > cut).coalesce(1).write.mode("append").parquet(table)
+    restarted = scoring.observation_stream_assign(spark, stream_dir, run_dir=run)
+    once = scoring.observation_stream_assign(spark, data_dir("sf0.001"), run_dir=os.path.join(scratch, "once"))
+    assert _rows(restarted) == _rows(once)
