@@ -135,3 +135,32 @@ def test_deliveries_merge_idempotently_in_any_order(spark, scratch):
     assert got_a == got_b
     by_id = {r[0]: r for r in got_a}
     assert by_id[1][4] == [2.0] and by_id[1][7] == 2 and by_id[2][7] == 1 and by_id[3 << 21][7] == 1
+
+
+def test_command_line_runner_writes_a_table(spark, scratch):
+    from blockweave.cli import main
+    from conftest import data_dir
+    out = os.path.join(scratch, "assign")
+    main(["assign_rows", data_dir("sf0.001"), out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["row_id", "row_cluster", "dist"] and written.count() > 0
+
+
+def test_every_line_is_good_skipped_or_quarantined(spark):
+    from blockweave.sources.labelled import labelled_lines_parse, labelled_lines_quarantine
+    from blockweave.sources.wave_csv import wave_csv_parse, wave_csv_quarantine
+    from blockweave.sources.tables import read_table
+    from conftest import data_dir
+    folder = data_dir("odd")
+    for parse, quarantine, table in ((wave_csv_parse, wave_csv_quarantine, "wave_csv_lines"),
+                                     (labelled_lines_parse, labelled_lines_quarantine, "labelled_lines")):
+        lines = read_table(spark, folder, table)
+        good = {(r.file_name, r.line_no) for r in parse(spark, folder).collect()}
+        bad = quarantine(spark, folder).collect()
+        assert all(r.reason for r in bad)
+        bad_keys = {(r.file_name, r.line_no) for r in bad}
+        assert not good & bad_keys
+        text_of = {(r.file_name, r.line_no): r.line for r in lines.collect()}
+        for key in set(text_of) - good - bad_keys:
+            text = text_of[key].strip()
+            assert text == "" or text.startswith("#") or text.split(",")[0].strip().lower() == "x1"
