@@ -318,7 +318,7 @@ def column_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel names of every column cluster of every stored model."""
     cc = read_table(spark, data_dir, "column_clusters")
     ch = read_table(spark, data_dir, "channels").select("channel_id", "channel_name")
-    joined = cc.join(F.broadcast(ch), "channel_id")
+    joined = cc.join(ch, "channel_id")
     return (joined.groupBy("model_id", "col_cluster")
             .agg(F.count(F.lit(1)).cast("int").alias("n_channels"),
                  F.array_sort(F.collect_list(F.struct("channel_id", "channel_name"))).alias("_m"))
@@ -371,12 +371,12 @@ def row_cluster_sizes_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_block_means(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Mean value per (row cluster, channel band) under the model's row assignment.
 
-    From the per-(cluster, channel) moments (one pass) and the channels table,
-    which is broadcast: it holds one row per channel.
+    From the per-(cluster, channel) moments (one pass) and the channels table;
+    both sides are small, so Spark picks the join itself.
     """
     model = read_coclust_model(spark, data_dir, model_id)
     moments = moments_long(read_matrix(spark, data_dir), model)
-    bands = F.broadcast(read_table(spark, data_dir, "channels").select("channel_id", "band"))
+    bands = read_table(spark, data_dir, "channels").select("channel_id", "band")
     return (moments.join(bands, "channel_id")
             .groupBy("row_cluster", "band")
             .agg(F.sum("n").alias("n"), (F.sum("s") / F.sum("n")).alias("mean")))
