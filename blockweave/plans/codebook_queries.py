@@ -78,6 +78,7 @@ def assign_nearest(spark: SparkSession, data_dir: str, model_id: str = "som_a")
     """Nearest map cell of every clean row, with its distance and map coordinates."""
     book = read_codebook(spark, data_dir, model_id)
     assigned = assign_to_codebook(read_matrix(spark, data_dir), book)
+    # The grid has one row per prototype, bounded by MAX_CODEBOOK when loaded.
     return (assigned.join(F.broadcast(_grid_frame(spark, book)), "cluster")
             .select("row_id", "cluster", "dist", "grid_row", "grid_col"))
 

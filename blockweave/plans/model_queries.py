@@ -87,6 +87,7 @@ def block_stats(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODE
     """
     model = read_coclust_model(spark, data_dir, model_id)
     moments = moments_long(read_matrix(spark, data_dir), model)
+    # One row per channel, bounded by MAX_CHANNELS when the model is loaded.
     columns = F.broadcast(model.columns_frame(spark))
     return (moments.join(columns, "channel_id")
             .groupBy("row_cluster", "col_cluster")
