@@ -106,7 +106,7 @@ def block_signatures(grams: np.ndarray, sizes: np.ndarray, percent: int) -> tupl
         full = np.bincount(of, minlength=len(sizes))
         for i in np.flatnonzero(used & (full <= d)).tolist():  # too few blocks have an n-gram: empty ones count too
             empty = np.setdiff1d(np.arange(n_blocks[i]), block[of == i])[: d[i] + 1 - full[i]]
-            found.append(mix(mix(empty.astype(np.uint64) + np.uint64(1)) + np.uint64(k[i]) * _PLACE[1]))
+            found.append(mix(mix(empty.astype(np.uint64) + np.uint64(1)) + k[i : i + 1].astype(np.uint64) * _PLACE[1]))
             owners.append(np.full(len(empty), i))
     return (np.concatenate(found), np.concatenate(owners)) if found else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
 
