@@ -205,7 +205,8 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
     task = F.when(n_blocks == 1, F.array(F.pmod(F.xxhash64("component"), F.lit(n_tasks)))).otherwise(pairs)
     dealt = speakers.join(totals, "component").select("doc_id", "text_hash", "node", task.alias("tasks"))
     same = texts["doc_id"].eqNullSafe(dealt["doc_id"]) & (texts["text_hash"] == dealt["text_hash"])
-    compared = texts.join(dealt, same).select("node", "text", F.explode("tasks").alias("task"))
+    # the same plan at every size: neither side is small where it matters
+    compared = texts.join(dealt.hint("merge"), same).select("node", "text", F.explode("tasks").alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, first = np.unique(table["node"].to_numpy(), return_index=True)
