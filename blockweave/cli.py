@@ -2,13 +2,16 @@
 
 Runs one job over the tables in DATA_DIR and writes its result as parquet to
 OUT_DIR.  Jobs write their own intermediate tables under
-``spark.checkpoint.dir``; set it to a shared folder on a cluster.
+``spark.checkpoint.dir``; set it to a shared folder on a cluster.  With
+``--state DIR`` a fit, stream or upsert keeps its state in DIR and continues there
+when it is started again.
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 # Jobs by name: module and function, all taking (spark, data_dir).
 JOBS = {
@@ -44,12 +47,19 @@ def main(argv=None) -> None:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir")
     parser.add_argument("out_dir")
+    parser.add_argument("--state", help="folder where the job keeps its state; started again with it, the job continues")
     args = parser.parse_args(argv)
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"blockweave-{args.job}").getOrCreate()
     job = getattr(importlib.import_module(JOBS[args.job]), args.job)
-    job(spark, args.data_dir).write.mode("overwrite").parquet(args.out_dir)
+    state = {}
+    if args.state:
+        names = [p for p in inspect.signature(job).parameters if p in ("run_dir", "state_dir")]
+        if not names:
+            parser.error(f"{args.job} keeps no state")
+        state[names[0]] = args.state
+    job(spark, args.data_dir, **state).write.mode("overwrite").parquet(args.out_dir)
 
 
 if __name__ == "__main__":

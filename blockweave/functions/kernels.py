@@ -76,10 +76,8 @@ def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: floa
         return np.zeros_like(distance)
     if callable(kernel):
         # A custom kernel gives log-weights for a matrix of distances at T.
-        log_w = np.asarray(kernel(distance, temperature), dtype=float)
-        shift = np.max(np.where(occupied[None, :], log_w, -np.inf), axis=1)
-        return np.exp(log_w - shift[:, None])
-    s = _sign(kernel)
-    signed = s * distance
-    shift = np.max(np.where(occupied[None, :], signed, -np.inf), axis=1)
-    return np.exp((signed - shift[:, None]) / temperature)
+        log_w = np.where(occupied[None, :], np.asarray(kernel(distance, temperature), dtype=float), -np.inf)
+        return np.exp(log_w - np.max(log_w, axis=1)[:, None])
+    # Sources without cells weigh nothing; their exponents could overflow on a large map.
+    signed = np.where(occupied[None, :], _sign(kernel) * distance, -np.inf)
+    return np.exp((signed - np.max(signed, axis=1)[:, None]) / temperature)

@@ -79,28 +79,17 @@ def moments_from_long(rows, kr: int, width: int) -> tuple[RowMoments, int]:
     return RowMoments(n, s, q), int(moved.sum())
 
 
-# Largest number of per-task partial rows summed on the driver instead of by a
-# Spark aggregation (tasks x row clusters x models).
-MAX_DIRECT_PARTIALS = 20_000
-
-
 def collect_moments_many(data: DataFrame, models: list[CoclusterModel], features: str = "features",
-                         previous: list[CoclusterModel | None] | None = None,
-                         n_tasks: int | None = None):
+                         previous: list[CoclusterModel | None] | None = None):
     """One data pass for several models: (moments, moved rows) per model.
 
-    Every task reduces its rows to at most ``Kr`` partial rows per model.  When
-    ``n_tasks`` (the partition count of ``data``, known for cached input)
-    bounds those partials below ``MAX_DIRECT_PARTIALS`` they are collected and
-    summed on the driver, which saves a shuffle stage; otherwise Spark sums
-    them, and ``Kr * D`` numbers per model come back.
+    Every task reduces its rows to at most ``Kr`` partial rows per model; Spark
+    sums them, and ``Kr * D`` numbers per model come back.
     """
     prev = None
     if previous is not None:
         prev = [None if p is None else p.centers() for p in previous]
     partials = partial_moments(data, [m.centers() for m in models], features, prev)
-    if n_tasks is not None and n_tasks * sum(m.n_row_clusters for m in models) <= MAX_DIRECT_PARTIALS:
-        return _sum_partials(partials.collect(), models)
     rows = reduce_moments(partials).collect()
     out = []
     for s, model in enumerate(models):
@@ -109,19 +98,6 @@ def collect_moments_many(data: DataFrame, models: list[CoclusterModel], features
     return out
 
 
-def _sum_partials(rows, models: list[CoclusterModel]):
-    acc = [(np.zeros(m.n_row_clusters), np.zeros((m.n_row_clusters, m.width)),
-            np.zeros((m.n_row_clusters, m.width)), [0]) for m in models]
-    for r in rows:
-        n, s, q, moved = acc[r["model"]]
-        k = r["row_cluster"]
-        n[k] += r["n"]
-        s[k] += np.asarray(r["s"])
-        q[k] += np.asarray(r["q"])
-        moved[0] += r["moved"]
-    return [(RowMoments(n, s, q), int(moved[0])) for n, s, q, moved in acc]
-
-
 def collect_moments(data: DataFrame, model: CoclusterModel, features: str = "features") -> RowMoments:
     """Assign rows under ``model`` and collect their moments (one data pass, Kr x D numbers back)."""
     return collect_moments_many(data, [model], features)[0][0]

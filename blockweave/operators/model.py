@@ -147,8 +147,5 @@ def read_coclust_model(spark: SparkSession, data_dir: str, model_id: str) -> Coc
                               read_table(spark, data_dir, "column_clusters"), model_id)
 
 
-def list_model_ids(coclust_models: DataFrame, limit: int = 10_000) -> list[str]:
-    rows = coclust_models.select("model_id").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} stored models")
-    return sorted(r.model_id for r in rows)
+def list_model_ids(coclust_models: DataFrame) -> list[str]:
+    return sorted(r.model_id for r in coclust_models.select("model_id").distinct().collect())

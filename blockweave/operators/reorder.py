@@ -25,7 +25,6 @@ from blockweave.sources.tables import work_root
 
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the in-partition index in its low 33 bits
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 200_000
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
@@ -41,7 +40,7 @@ def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES)
         return base
     if size >= 2 ** 60:  # Spark's marker for an unknown size
         return base
-    return int(min(MAX_RANGE_PARTITIONS, max(base, -(-size // target_bytes))))
+    return int(max(base, -(-size // target_bytes)))
 
 
 def with_positions(df: DataFrame, order_cols: list[str], position: str = "position") -> DataFrame:

@@ -6,7 +6,7 @@ differs.  The block statistics come from one Spark aggregate (see
 ``blockweave.operators.assign``); what is left is model-sized arithmetic over
 ``Kr x Kc`` blocks, done on the driver.
 
-The kernels are exponentials of a row distance plus a column distance, so
+The named kernels are exponentials of a row distance plus a column distance, so
 ``h = H_row[a, r] * H_col[b, l]`` and the update is two small matrix products.
 Rows of cells either hold cells in every column cluster that has a channel or
 in none, so the occupied blocks are a product of occupied rows and occupied
@@ -41,6 +41,8 @@ def kernel_update(counts: np.ndarray, totals: np.ndarray, row_distance: np.ndarr
     target and source clusters on each axis.  A target whose weights sum to
     zero (no cell anywhere) gets ``empty_value``.
     """
+    if callable(kernel):
+        return _total_distance_update(counts, totals, row_distance, col_distance, temperature, kernel, empty_value)
     occupied_rows = counts.sum(axis=1) > 0
     occupied_cols = counts.sum(axis=0) > 0
     hr = kernel_weights(row_distance, occupied_rows, temperature, kernel)
@@ -53,6 +55,19 @@ def kernel_update(counts: np.ndarray, totals: np.ndarray, row_distance: np.ndarr
     return out
 
 
+def _total_distance_update(counts: np.ndarray, totals: np.ndarray, row_distance: np.ndarray,
+                           col_distance: np.ndarray, temperature: float, kernel, empty_value: float) -> np.ndarray:
+    """The update for a kernel of one's own, which weighs the sum of both distances and need not factor."""
+    r, l = np.nonzero(counts > 0)
+    if not len(r):
+        return np.full(counts.shape, empty_value)
+    out = np.empty(counts.shape)
+    for a in range(counts.shape[0]):
+        h = kernel_weights(row_distance[a, r][None, :] + col_distance[:, l], np.ones(len(r), bool), temperature, kernel)
+        out[a] = (h @ totals[r, l]) / (h @ counts[r, l])
+    return out
+
+
 def topological_update(counts: np.ndarray, totals: np.ndarray, temperature: float,
                        kernel: str = "decay") -> np.ndarray:
     """Chain map on both axes: distance ``|r - a| + |l - b|``."""

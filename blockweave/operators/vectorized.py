@@ -61,9 +61,13 @@ def squared_distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 def nearest_ids(x: np.ndarray, centers: np.ndarray, ids: np.ndarray | None = None):
     """Nearest center per row (lowest position on equal distances) and its distance."""
-    d = squared_distances(x, centers)
-    pos = d.argmin(axis=1) if d.shape[1] else np.zeros(x.shape[0], dtype=np.int64)
-    dist = d[np.arange(x.shape[0]), pos]
+    # a running minimum: memory does not grow with the number of centers
+    pos, dist = np.zeros(x.shape[0], dtype=np.int64), np.full(x.shape[0], np.inf)
+    for k in range(centers.shape[0]):
+        d = x - centers[k]
+        d = np.einsum("ij,ij->i", d, d)
+        nearer = d < dist
+        pos[nearer], dist[nearer] = k, d[nearer]
     cluster = pos if ids is None else np.asarray(ids)[pos]
     return cluster.astype(np.int32), dist
 

@@ -187,14 +187,13 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features",
-              n_tasks: int | None = None) -> np.ndarray:
+def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features") -> np.ndarray:
     """One nearest-prototype round: every center becomes the mean of its rows (kept when it has none)."""
     from blockweave.operators.assign import collect_moments_many
     from blockweave.operators.model import CoclusterModel
     # A codebook is a co-clustering whose every channel is its own column cluster.
     as_model = CoclusterModel(centers, np.arange(centers.shape[1]))
-    ((moments, _),) = collect_moments_many(data, [as_model], features, n_tasks=n_tasks)
+    ((moments, _),) = collect_moments_many(data, [as_model], features)
     sums, counts = moments.s, moments.n
     new = centers.copy()
     has = counts > 0
@@ -219,7 +218,6 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
     try:
         n_rows = data.count()
         # Partition count of the materialised cache (metadata only, no job).
-        n_tasks = data.rdd.getNumPartitions()
         if n_rows == 0:
             raise ValueError("no rows to refine the codebook with")
         centers = book.centers.copy()
@@ -228,7 +226,7 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
         it = 0
         while convergence > tol and it < max_iter:
             started = time.time()
-            new = (mean_step(data, centers, features, n_tasks) if step is mean_step
+            new = (mean_step(data, centers, features) if step is mean_step
                    else step(data, centers, features))
             convergence = float(((new - centers) ** 2).sum()) / n_rows
             centers = new

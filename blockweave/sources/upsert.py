@@ -9,11 +9,11 @@ tasks) and the pairs are de-duplicated.  Both steps are commutative and
 idempotent, so applying a delivery twice, or deliveries in another order,
 gives the same table.  Nothing is collected per key.
 
-The target is partitioned by obs_id range (``bucket``) and by part.  A merge
-reads and rewrites only the buckets its delivery touches, with Spark's dynamic
-partition overwrite (the output is staged and swapped in per partition), so
-a daily delivery does not rewrite the whole table; re-running a delivery that
-failed half-way rewrites the same buckets with the same content.
+The target keeps its rows by obs_id range (``bucket``).  A merge reads the buckets
+its delivery touches, writes them to a folder of its own, and records them in
+``commits`` last.  Readers take every bucket from the newest merge that recorded
+it.  A merge that stops half-way so leaves the table as it was, and running it
+again completes it.
 """
 
 from __future__ import annotations
@@ -27,8 +27,7 @@ from blockweave.functions.time import utc_date
 from blockweave.sources.tables import new_run_dir, path_exists, read_table
 
 COLUMNS = ("obs_id", "instrument_id", "recorded_at", "ingested_at", "features", "label", "note")
-BUCKET_WIDTH = 1 << 20  # obs_ids per target bucket
-MAX_TOUCHED_BUCKETS = 1_000_000
+BUCKET_WIDTH = 1 << 20  # obs_ids per bucket of a new target; a target keeps the width it began with
 
 
 def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
@@ -47,27 +46,33 @@ def merge_versions(versions: DataFrame | None, delivery: DataFrame) -> DataFrame
     return combined.distinct()
 
 
-def bucket_of(obs_id) -> F.Column:
-    return F.floor(F.col(obs_id) / F.lit(BUCKET_WIDTH)).cast("bigint")
+def bucket_of(obs_id: str, width: int = BUCKET_WIDTH) -> F.Column:
+    return F.coalesce(F.floor(F.col(obs_id) / F.lit(width)).cast("bigint"), F.lit(-1))
 
 
-def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame,
-                   touched: list[int] | None = None) -> None:
-    """Merge one delivery into the target table in place, rewriting only the buckets it touches.
+def _commits(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """bucket, merge and width of every bucket that a merge recorded."""
+    path = os.path.join(target_dir, "commits")
+    return spark.read.schema("bucket bigint, merge bigint, width bigint").option("recursiveFileLookup", True).parquet(path) if path_exists(spark, path) else None
 
-    ``touched`` lists the delivery's buckets when they are already known.
-    """
-    delivery = delivery.select(*COLUMNS).withColumn("bucket", bucket_of("obs_id"))
-    if touched is None:
-        touched = [r["bucket"] for r in delivery.select("bucket").distinct()
-                   .limit(MAX_TOUCHED_BUCKETS + 1).collect()]
-    if not touched:
-        return
-    if len(touched) > MAX_TOUCHED_BUCKETS:
-        raise ValueError(f"a delivery touches more than {MAX_TOUCHED_BUCKETS} buckets")
-    current = versions = None
-    if path_exists(spark, target_dir):
-        old = spark.read.parquet(target_dir).filter(F.col("bucket").isin(touched))
+
+def _stored(spark: SparkSession, target_dir: str, commits: DataFrame) -> DataFrame:
+    """The target's rows: every bucket from the newest merge that recorded it."""
+    newest = commits.groupBy("bucket").agg(F.max("merge").alias("merge"))
+    rows = spark.read.parquet(os.path.join(target_dir, "rows"))
+    rows = rows.withColumns({"bucket": F.col("bucket").cast("bigint"), "merge": F.col("merge").cast("bigint")})
+    return rows.join(newest, ["bucket", "merge"], "left_semi")
+
+
+def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> None:
+    """Merge one delivery into the target table, rewriting only the buckets it touches."""
+    commits, merge, current, versions = _commits(spark, target_dir), 0, None, None
+    last = commits.agg(F.max("merge"), F.max("width")).first() if commits is not None else (None, None)
+    if last[0] is not None:
+        merge, bucket_width = last[0] + 1, last[1]
+    touched = delivery.select(bucket_of("obs_id", bucket_width).alias("bucket")).distinct()
+    if last[0] is not None:
+        old = _stored(spark, target_dir, commits).join(touched, "bucket", "left_semi")
         current = old.filter(F.col("part") == "current").select(*COLUMNS)
         versions = old.filter(F.col("part") == "versions").select("obs_id", "ingested_at")
     new_current = merge_current(current, delivery).withColumn("part", F.lit("current"))
@@ -75,14 +80,16 @@ def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame,
     padded = new_versions.select(*[F.col(c) if c in ("obs_id", "ingested_at") else
                                    F.lit(None).cast(new_current.schema[c].dataType).alias(c) for c in COLUMNS],
                                  F.lit("versions").alias("part"))
-    merged = new_current.unionByName(padded).withColumn("bucket", bucket_of("obs_id"))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "part").parquet(target_dir))
+    merged = new_current.unionByName(padded).withColumn("bucket", bucket_of("obs_id", bucket_width))
+    (merged.repartition("bucket", "part").write.mode("overwrite").partitionBy("bucket", "part")
+     .parquet(os.path.join(target_dir, "rows", f"merge={merge}")))
+    (touched.select("bucket", F.lit(merge).cast("bigint").alias("merge"), F.lit(bucket_width).cast("bigint").alias("width")).coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(target_dir, "commits", f"of={merge}")))
 
 
 def current_table(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current rows with ``versions``, the number of distinct ingest times of the obs_id."""
-    table = spark.read.parquet(target_dir)
+    table = _stored(spark, target_dir, _commits(spark, target_dir))
     current = table.filter(F.col("part") == "current").select(*COLUMNS)
     counts = (table.filter(F.col("part") == "versions")
               .groupBy("obs_id").agg(F.count(F.lit(1)).cast("int").alias("versions")))
@@ -106,15 +113,8 @@ def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
     run_dir = run_dir or new_run_dir(spark, "observations_upsert")
     target_dir = os.path.join(run_dir, "target")
     staged = stage_deliveries(spark, obs, os.path.join(run_dir, "deliveries"))
-    buckets = {}
-    for r in (staged.select("delivery_date", bucket_of("obs_id").alias("bucket")).distinct()
-              .limit(MAX_TOUCHED_BUCKETS + 1).collect()):
-        buckets.setdefault(r["delivery_date"], []).append(r["bucket"])
-    if sum(len(v) for v in buckets.values()) > MAX_TOUCHED_BUCKETS:
-        raise ValueError(f"deliveries touch more than {MAX_TOUCHED_BUCKETS} (day, bucket) pairs")
-    for day in sorted(buckets):
-        delivery = staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date")
-        apply_delivery(spark, target_dir, delivery, buckets[day])
+    for (day,) in sorted(staged.select("delivery_date").distinct().collect()):  # a row per day
+        apply_delivery(spark, target_dir, staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date"))
     if not path_exists(spark, target_dir):
         empty = merge_current(None, obs.limit(0))
         return empty.withColumn("versions", F.lit(0)).limit(0)

@@ -119,14 +119,14 @@ def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batc
     """Run the sample assembly stream to the end of its input; returns the changelog path.
 
     With ``lateness_seconds`` cells arriving later than that after their
-    sample was read are ignored, and a watermark on ``read_at`` lets Spark
-    drop the state of samples that can no longer change.
+    sample was read are ignored.  There is no watermark on ``read_at``: a device
+    whose clock runs ahead would advance it, and punctual samples of others
+    would be lost.
     ``on_batch(described_batch, batch_id)`` runs after each batch is logged.
     """
     if lateness_seconds is not None:
         bound = F.col("read_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
-        cells = (cells.filter(F.col("arrived_at") <= bound)
-                 .withWatermark("read_at", f"{int(lateness_seconds)} seconds"))
+        cells = cells.filter(F.col("arrived_at") <= bound)
     described = describe_samples(sample_state(cells, width), width)
     changelog = os.path.join(run_dir, "samples")
 

@@ -6,6 +6,7 @@ import json
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from blockweave.operators.init import seeded_start
@@ -164,3 +165,45 @@ def test_every_line_is_good_skipped_or_quarantined(spark):
         for key in set(text_of) - good - bad_keys:
             text = text_of[key].strip()
             assert text == "" or text.startswith("#") or text.split(",")[0].strip().lower() == "x1"
+
+
+def test_a_merge_that_stops_before_its_commit_leaves_the_old_table(spark, scratch, monkeypatch):
+    from blockweave.sources import upsert
+    schema = ("obs_id bigint, instrument_id bigint, recorded_at timestamp, ingested_at timestamp, "
+              "features array<double>, label int, note string")
+    day = lambda d, value: spark.createDataFrame([(1, 5, None, None, [value], 0, None)], schema).withColumn(
+        "ingested_at", F.lit(f"2026-03-0{d} 01:00:00").cast("timestamp"))
+    upsert.apply_delivery(spark, scratch, day(2, 1.0))
+    before = upsert.current_table(spark, scratch).collect()
+    writer = type(spark.range(1).write)
+    write = writer.parquet
+
+    def stops_at_commit(self, path, *args, **kwargs):
+        if "commits" in path:
+            raise RuntimeError("stopped")
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(writer, "parquet", stops_at_commit)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert.apply_delivery(spark, scratch, day(3, 2.0))
+    monkeypatch.undo()
+    assert upsert.current_table(spark, scratch).collect() == before
+    upsert.apply_delivery(spark, scratch, day(3, 2.0))
+    (row,) = upsert.current_table(spark, scratch).collect()
+    assert row.features == [2.0] and row.versions == 2
+
+
+def test_a_job_started_again_with_its_state_folder_continues(spark, scratch):
+    from blockweave.cli import main
+    from conftest import data_dir
+    state, out = os.path.join(scratch, "state"), os.path.join(scratch, "out")
+    main(["training_resume_after_stop", data_dir("sf0.001"), out, "--state", state])
+    first = sorted(map(tuple, spark.read.parquet(out).collect()), key=str)
+    main(["training_resume_after_stop", data_dir("sf0.001"), out, "--state", state])
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == first
+    main(["cell_stream_assemble_rows", data_dir("sf0.001"), out + "2", "--state", state + "2"])
+    once = spark.read.parquet(out + "2").count()
+    main(["cell_stream_assemble_rows", data_dir("sf0.001"), out + "2", "--state", state + "2"])
+    assert first and spark.read.parquet(out + "2").count() == once > 0
+    with pytest.raises(SystemExit):
+        main(["assign_rows", data_dir("sf0.001"), out, "--state", state])
