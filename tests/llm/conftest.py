@@ -1,0 +1 @@
+"""The corpus tests share the session and folders of the other tests."""
