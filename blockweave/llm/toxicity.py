@@ -102,11 +102,11 @@ class Model:
     def score(self, texts: pa.Array) -> np.ndarray:
         scores = [np.zeros(0)]
         for _, data, offsets in runs(texts):
-            words, most = _Words.read(data, offsets), np.full(len(offsets) - 1, 0.0)
+            words, most = _Words.read(data, offsets), np.full(len(offsets) - 1, -30.0)
             found, begin = np.unique(words.row, return_index=True)
             if len(found):
                 most[found] = np.maximum.reduceat(words.passages(self.weights), begin)
-            scores.append(most + self.bias)
+            scores.append(np.where(most > -30, most + self.bias, most))
         return 1 / (1 + np.exp(-np.clip(np.concatenate(scores), -30, 30)))
 
 
@@ -183,7 +183,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_TRAININ
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score`` (0 to 1, higher is likelier toxic), in place of a column of that name.
 
-    Null and empty texts get the score of a text without words.
+    Null texts and texts without words score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # N_BUCKETS numbers
 

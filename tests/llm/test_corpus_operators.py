@@ -172,7 +172,7 @@ def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     model = toxicity.train(texts[:300], np.arange(300) % 4 == 0)
     scores = model.score(pa.array(texts[300:] + ["zzqqxxy abcde", "", None]))
     assert ((scores[:100] >= toxicity.THRESHOLD) == (np.arange(300, 400) % 4 == 0)).mean() > 0.95
-    assert scores[100] >= toxicity.THRESHOLD > scores[101] == scores[102]
+    assert scores[100] >= toxicity.THRESHOLD and scores[101] == scores[102] < 1e-9
 
 
 def test_backoff_scores_match_brute_force(spark):
