@@ -34,7 +34,7 @@ MIN_TEXTS = 3
 #: The squared gradient that each vector starts with, so that rare n-grams take small steps.
 FIRST_SQUARE = 1e-5
 #: A model learns from so many labelled texts at most.
-MAX_TRAINING_TEXTS = 4000
+MAX_TRAINING_TEXTS = 3000
 THRESHOLD = 0.3
 
 _LETTERS = np.zeros(256, bool)
@@ -82,7 +82,26 @@ class _Words:
         counts = np.bincount(row, minlength=len(offsets) - 1)
         place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
         begin = np.flatnonzero(place % PASSAGE == 0)
-        return _Words(word, begin, row[begin], buckets[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(first)))
+        return _Words(word.astype(np.int32), begin, row[begin], buckets[np.argsort(owners, kind="stable")].astype(np.int32), np.bincount(owners, minlength=len(first)))
+
+    @staticmethod
+    def joined(parts: list[tuple[_Words, int]]) -> _Words:
+        """The words of several runs of texts, given with their numbers of texts. Runs do not share distinct words."""
+        before = np.cumsum([[0, 0, 0], *([len(w.sizes), len(w.word), n] for w, n in parts)], axis=0)
+        return _Words(np.concatenate([w.word + b[0] for (w, _), b in zip(parts, before, strict=False)]),
+                      np.concatenate([w.first + b[1] for (w, _), b in zip(parts, before, strict=False)]),
+                      np.concatenate([w.row + b[2] for (w, _), b in zip(parts, before, strict=False)]),
+                      np.concatenate([w.buckets for w, _ in parts]), np.concatenate([w.sizes for w, _ in parts]))
+
+    def texts_with(self) -> np.ndarray:
+        """For each bucket, in how many of the texts it occurs."""
+        begin, found = np.cumsum(self.sizes) - self.sizes, np.zeros(N_BUCKETS, np.int64)
+        ends = np.append(self.first[np.append(True, self.row[1:] != self.row[:-1])[: len(self.row)]], len(self.word))
+        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
+            own = np.unique(self.word[a:b])
+            n = self.sizes[own]
+            found[np.unique(self.buckets[np.arange(n.sum()) + np.repeat(begin[own] - (np.cumsum(n) - n), n)])] += 1
+        return found
 
     def passages(self, weights: np.ndarray) -> np.ndarray:
         """The mean of each passage, given one number per bucket."""
@@ -117,18 +136,17 @@ def train(texts: list[str], labels: np.ndarray, dims: int = 8, epochs: int = 40,
     passage that looks most toxic so far, so that the label settles where it belongs.
     """
     rng = np.random.default_rng(seed)
-    data = [t.encode() for t in texts]
-    words = _Words.read(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    parts, texts_with = [], np.zeros(N_BUCKETS, np.int64)
+    for _, data, offsets in runs(pa.array(texts, pa.string()), 1 << 19):  # short runs keep the memory small
+        parts.append((_Words.read(data, offsets), len(offsets) - 1))
+        texts_with += parts[-1][0].texts_with()
+    words = _Words.joined(parts)
+    del parts
     begin = np.cumsum(words.sizes) - words.sizes
     last = np.minimum(words.first + PASSAGE, np.append(words.first[1:], len(words.word)))
     vectors = rng.uniform(-1 / dims, 1 / dims, (N_BUCKETS, dims)).astype(np.float32)
-    # n-grams of a single text tell that text apart, not its kind: they stay at nothing
-    text_of_place = np.repeat(words.row, last - words.first)
-    pairs = np.unique(words.word * len(texts) + text_of_place)
-    n = words.sizes[pairs // max(1, len(texts))]
-    places = np.arange(n.sum()) + np.repeat(begin[pairs // max(1, len(texts))] - (np.cumsum(n) - n), n)
-    seen_in = np.unique(words.buckets[places] * len(texts) + np.repeat(pairs % max(1, len(texts)), n)) // max(1, len(texts))
-    learnt = np.bincount(seen_in, minlength=N_BUCKETS) >= MIN_TEXTS
+    # n-grams of a few texts tell those texts apart, not their kind: they stay at nothing
+    learnt = texts_with >= MIN_TEXTS
     vectors[~learnt] = 0
     softmax, bias = rng.normal(0, 1, (dims, 2)).astype(np.float32), np.zeros(2, np.float32)
     seen_v, seen_s, seen_b = np.full(N_BUCKETS, FIRST_SQUARE, np.float32), np.full((dims, 2), 1e-8, np.float32), np.full(2, 1e-8, np.float32)

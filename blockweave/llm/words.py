@@ -71,7 +71,7 @@ def spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD,
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of an odd number modulo 2**64, and of its inverse."""
     return tuple(np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (_STEP, np.uint64(pow(int(_STEP), -1, 1 << 64))))
@@ -79,7 +79,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, wherever in ``data`` it lies."""
-    up, down = _powers(max(2 * RUN_BYTES, 1 << len(data).bit_length()))
+    up, down = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
