@@ -1,14 +1,14 @@
 """Reading and writing matrices as text files.
 
-* ``read_matrix_csv``: comma-separated files with a header in every file and
-  the class as last field (dropped from the features).
+* ``read_matrix_csv``: comma-separated files, with or without a header line and a
+  last column that is no feature.
 * ``read_labeled_matrix``: delimited files without header, the class last.
 * ``write_matrix_csv``: one comma-joined line per row, no header, in the order
   of a position column.
 * ``export_clustered_json``: JSON Lines with ``attr<i>``, ``cls`` and ``clusterId``.
 
-Every file is split, parsed and validated by Spark; bad lines can be kept with
-their reason by the ``classify_*`` functions of the wave and labelled modules.
+Every file is split, parsed and validated by Spark. A line that cannot be read stops
+the job with its file, number and reason, unless the caller names a folder for such lines.
 """
 
 from __future__ import annotations
@@ -16,39 +16,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweave.sources.labelled import classify_labelled_lines, json_record
-from blockweave.sources.wave_csv import classify_delimited, read_text_lines, WIDTH
+from blockweave.sources.labelled import json_record
+from blockweave.sources.wave_csv import classify_delimited, read_text_lines
 
 
-def read_matrix_csv(spark: SparkSession, path: str, width: int = WIDTH) -> DataFrame:
-    """(file_name, line_no, features, class) of the good lines of every CSV file under ``path``.
+def _good_lines(classified: DataFrame, quarantine: str | None) -> DataFrame:
+    """The good lines; bad ones are written to ``quarantine``, or raise an error without it."""
+    bad = F.col("status") == "bad"
+    if quarantine is not None:
+        classified.where(bad).select("file_name", "line_no", "line", "reason").write.parquet(quarantine)
+        return classified.where(F.col("status") == "good")
+    problem = F.format_string("line %d of %s: %s", "line_no", "file_name", "reason")
+    return classified.where(F.when(bad, F.raise_error(problem).cast("boolean")).otherwise(F.col("status") == "good"))
 
-    Each file's header is skipped wherever it occurs; ``file_name`` and
-    ``line_no`` are a stable row key.
-    """
-    from blockweave.sources.wave_csv import parse_wave_lines
-    return parse_wave_lines(read_text_lines(spark, path), width)
 
+def read_matrix_csv(spark: SparkSession, path: str, width: int | None = None, header: bool = True,
+                    drop_last: bool = True, quarantine: str | None = None) -> DataFrame:
+    """(file_name, line_no, features, class) of every CSV file under ``path``.
 
-def read_labeled_matrix(spark: SparkSession, path: str, sep: str = ";", width: int = 16) -> DataFrame:
-    """(file_name, line_no, features, label) of the good lines of delimited files without header."""
+    With ``header`` the first line of each file is skipped, and so are its repeats
+    further down. With ``drop_last`` the last field, whatever it holds, becomes the
+    text column ``class``; otherwise it is a feature and there is no such column.
+    ``width`` is the number of features, by default that of the first line found.
+    ``quarantine`` is a new folder for bad lines; without it they raise an error.
+    """
     lines = read_text_lines(spark, path)
-    if sep == ";" and width == 16:
-        classified = classify_labelled_lines(lines, width)
-    else:
-        classified = classify_delimited(lines, sep, width,
-                                        lambda text: (text == F.lit("")) | text.startswith("#"))
-    return (classified.filter(F.col("status") == "good")
-            .select("file_name", "line_no", "features", "label"))
+    firsts = lines.where("line_no = 1").select("file_name", F.col("line").alias("_first"))
+    if width is None:
+        first = firsts.first()
+        width = len(first["_first"].split(",")) - drop_last if first else 1
+    plain = lambda line: F.lower(F.regexp_replace(line, r"\s", ""))
+    skip = lambda text: text == ""
+    if header:
+        lines = lines.join(firsts, "file_name")
+        skip = lambda text: (text == "") | (plain("line") == plain("_first"))
+    last = r",([^,]*)$"
+    lines = lines.withColumn("_values_text", F.regexp_replace("line", last, "") if drop_last else F.col("line"))
+    good = _good_lines(classify_delimited(lines, ",", width, skip, "_values_text", has_label=False), quarantine)
+    return good.select("file_name", "line_no", "features", *[F.trim(F.regexp_extract("line", last, 1)).alias("class")] * drop_last)
+
+
+def read_labeled_matrix(spark: SparkSession, path: str, sep: str = ";", width: int = 16,
+                        quarantine: str | None = None) -> DataFrame:
+    """(file_name, line_no, features, label) of delimited files without header.
+
+    ``sep`` is a regular expression. Empty lines and ``#`` comments are skipped.
+    ``quarantine`` is a new folder for bad lines; without it they raise an error.
+    """
+    skip = lambda text: (text == "") | text.startswith("#")
+    good = _good_lines(classify_delimited(read_text_lines(spark, path), sep, width, skip), quarantine)
+    return good.select("file_name", "line_no", "features", "label")
 
 
 def write_matrix_csv(df: DataFrame, path: str, features: str = "features", order: str = "position") -> None:
-    """One comma-joined line per row, no header, written in ``order`` (a global sort)."""
+    """One comma-joined line per row, no header, written in ``order`` (a global sort) to a new folder."""
     line = F.array_join(F.col(features).cast("array<string>"), ",")
-    df.orderBy(order).select(line.alias("value")).write.mode("overwrite").text(path)
+    df.orderBy(order).select(line.alias("value")).write.text(path)
 
 
 def export_clustered_json(df: DataFrame, path: str, features: str = "features", label: str = "label",
                           cluster: str = "cluster_id", width: int = 16) -> None:
-    """Write JSON Lines: one object per row with attr0.., cls (string) and clusterId."""
-    df.select(json_record(features, label, cluster, width).alias("value")).write.mode("overwrite").text(path)
+    """Write JSON Lines to a new folder: one object per row with attr0.., cls (string) and clusterId."""
+    df.select(json_record(features, label, cluster, width).alias("value")).write.text(path)

@@ -37,22 +37,24 @@ def strip_line(line: Column) -> Column:
 
 
 def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip,
-                       line_col: str = "line") -> DataFrame:
-    """Parse ``n_values`` numbers and a whole-valued class per line, or give a reason.
+                       line_col: str = "line", has_label: bool = True) -> DataFrame:
+    """Parse ``n_values`` numbers and, with ``has_label``, a whole-valued class per line, or give a reason.
 
+    ``sep`` is a regular expression; white space around a separator is ignored.
     ``skip(text)`` is a condition on the stripped line (kept as column
     ``_text``, computed once); skipped lines get ``status = 'skipped'``.  Adds
     ``status`` (good, skipped, bad), ``reason``, ``features`` and ``label``.
     """
-    sep_re = r"\s*" + "\\" + sep + r"\s*"
-    good_re = "^" + NUMBER + "(?:" + sep_re + NUMBER + "){" + str(n_values) + "}$"
+    sep_re = r"\s*(?:" + sep + r")\s*"
+    wanted = n_values + has_label
+    good_re = "^" + NUMBER + "(?:" + sep_re + NUMBER + "){" + str(wanted - 1) + "}$"
     df = lines.withColumn("_text", strip_line(F.col(line_col)))
     skip = skip(F.col("_text"))
     fields = F.split(F.col("_text"), sep_re, -1)
     df = df.withColumn("_fields", fields)
     shaped = F.col("_text").rlike(good_re)
     values = F.slice(F.col("_fields"), 1, n_values).try_cast("array<double>")
-    last = F.element_at(F.col("_fields"), -1).try_cast("double")
+    last = F.element_at(F.col("_fields"), -1).try_cast("double") if has_label else F.lit(0.0)
     whole = (last == F.floor(last)) & (F.abs(last) < F.lit(INT_LIMIT))
     df = (df.withColumn("_skip", skip)
           .withColumn("_values", F.when(~F.col("_skip") & shaped, values))
@@ -63,7 +65,7 @@ def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip,
     any_quoted = F.col("_text").contains('"') | F.col("_text").contains("'")
     reason = (F.when(F.col("_skip"), F.lit(None))
               .when(~F.col("_text").rlike("[0-9]"), F.lit("junk"))
-              .when(n_fields != n_values + 1, F.lit("wrong field count"))
+              .when(n_fields != wanted, F.lit("wrong field count"))
               .when(any_empty, F.lit("empty field"))
               .when(any_quoted, F.lit("quoted number"))
               .when(~shaped, F.lit("non-numeric field"))

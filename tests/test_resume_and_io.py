@@ -92,12 +92,30 @@ def test_path_readers_writers_and_estimator(spark, scratch):
     # Made-up labelled file for the test: a comment, one good line, a blank line, a malformed line.
     with open(os.path.join(scratch, "lab", "a.txt"), "w") as fh:
         fh.write("# a comment line\n" + ";".join(["1.5"] * 16 + ["2"]) + "\n\t\n" + ";".join(["1"] * 16) + ";\n")
-    lab = read_labeled_matrix(spark, os.path.join(scratch, "lab"))
+    with pytest.raises(Exception, match="line 4 of .*empty field|line 4 of .*a.txt"):
+        read_labeled_matrix(spark, os.path.join(scratch, "lab")).count()
+    lab = read_labeled_matrix(spark, os.path.join(scratch, "lab"), quarantine=os.path.join(scratch, "bad"))
     assert [r.line_no for r in lab.collect()] == [2]
+    assert [r.line_no for r in spark.read.parquet(os.path.join(scratch, "bad")).collect()] == [4]
     export_clustered_json(lab.withColumn("cluster_id", F.lit(0)), os.path.join(scratch, "json"))
     assert json.loads(spark.read.text(os.path.join(scratch, "json")).first().value)["cls"] == "2"
 
 
+def test_csv_with_any_header_last_column_and_separator(spark, scratch):
+    from blockweave.sources.files import read_labeled_matrix, read_matrix_csv
+    # made-up files: a text class, a header of its own repeated further down, and fields parted by white space
+    for name, text in (("named", "height,width,kind\n1,2.5,red\n\nHeight, width, kind\n3,4,blue\n"), ("bare", "1,2\n3,4\n"), ("spaced", "1  2\t0\n3 4 1\n")):
+        os.makedirs(os.path.join(scratch, name))
+        with open(os.path.join(scratch, name, "a.txt"), "w") as fh:
+            fh.write(text)
+    named = read_matrix_csv(spark, os.path.join(scratch, "named")).orderBy("line_no").collect()
+    assert [(r.line_no, r.features, r["class"]) for r in named] == [(2, [1.0, 2.5], "red"), (5, [3.0, 4.0], "blue")]
+    bare = read_matrix_csv(spark, os.path.join(scratch, "bare"), header=False, drop_last=False)
+    assert bare.columns == ["file_name", "line_no", "features"] and sorted(r.features for r in bare.collect()) == [[1.0, 2.0], [3.0, 4.0]]
+    spaced = read_labeled_matrix(spark, os.path.join(scratch, "spaced"), r"\s+", 2).collect()
+    assert sorted((r.features, r.label) for r in spaced) == [([1.0, 2.0], 0), ([3.0, 4.0], 1)]
+
+
 def test_line_numbers_survive_file_splits(spark, scratch):
     with open(os.path.join(scratch, "big.txt"), "w") as fh:
         fh.write("".join(f"line {i}\n" for i in range(1, 3001)))
