@@ -1,16 +1,16 @@
 """Structured Streaming over the cell stream: single cells become matrix rows.
 
 Each cell (sample_id, channel_id, value, read_at, arrived_at) carries one
-value of one would-be row.  A keyed streaming aggregation per sample keeps,
-for every channel, the value of the cell with the greatest ``arrived_at``
-(``max_by``), so a correction replaces the value it corrects and a re-sent
-copy changes nothing.  The state lives in Spark's state store under the
-query's checkpoint, so a stopped query restarts where it left off.
-
-Every micro-batch emits the samples it changed; ``foreachBatch`` writes them
-to a changelog partitioned by batch id with overwrite, so a batch replayed
-after a failure rewrites exactly its own partition.  The current row of a
-sample is its entry from the latest batch.
+value of one would-be row.  Every micro-batch appends its cells to a log
+partitioned by batch and range of sample ids, and works out anew just the samples
+that it touches, from all of their cells so far: for every channel the value of
+the cell with the greatest ``arrived_at`` counts, so a correction replaces the
+value it corrects and a re-sent copy changes nothing.  The stream itself keeps
+no state, so its memory does not grow with the samples seen.
+
+The samples that a batch changed go to a changelog partitioned by batch id.  A
+batch replayed after a failure rewrites exactly its own partitions.  The current
+row of a sample is its entry from the latest batch.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def _channel_arrays(width: int):
 
 
 def sample_state(cells: DataFrame, width: int = WIDTH, keys=("sample_id", "instrument_id", "read_at")) -> DataFrame:
-    """Streaming (or batch) aggregation: the current value and arrival of every channel per sample."""
+    """The current value and arrival of every channel per sample."""
     ch = F.col("channel_id")
     aggs = []
     for c in range(width):
@@ -127,15 +127,21 @@ def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batc
     if lateness_seconds is not None:
         bound = F.col("read_at") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_seconds))
         cells = cells.filter(F.col("arrived_at") <= bound)
-    described = describe_samples(sample_state(cells, width), width)
-    changelog = os.path.join(run_dir, "samples")
+    log, changelog = os.path.join(run_dir, "cells"), os.path.join(run_dir, "samples")
 
     def each(batch: DataFrame, batch_id: int):
-        write_batch(batch, changelog, batch_id, by_bucket=True)
+        write_batch(batch, log, batch_id, by_bucket=True)
+        schema = batch.withColumns({"bucket": sample_bucket(), "batch_id": F.lit(0).cast("bigint")}).schema
+        logged = spark.read.schema(schema).parquet(log)
+        touched = (logged.filter(F.col("batch_id") == batch_id)
+                   .select(F.col("bucket").alias("_bucket"), F.col("sample_id").alias("_sample")).distinct())
+        same = F.col("bucket").eqNullSafe(F.col("_bucket")) & F.col("sample_id").eqNullSafe(F.col("_sample"))
+        own = logged.filter(F.col("batch_id") <= batch_id).join(touched, same, "left_semi")
+        write_batch(describe_samples(sample_state(own, width), width), changelog, batch_id, by_bucket=True)
         if on_batch is not None:
             on_batch(spark.read.parquet(os.path.join(changelog, f"batch_id={batch_id}")), batch_id)
 
-    query = (described.writeStream.outputMode("update")
+    query = (cells.writeStream
              .option("checkpointLocation", os.path.join(run_dir, "checkpoint"))
              .foreachBatch(each)
              .trigger(availableNow=True)

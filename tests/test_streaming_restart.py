@@ -41,6 +41,29 @@ def test_assembly_restart_gives_the_same_rows(spark, scratch):
     assert batches >= 2
 
 
+def test_deliveries_with_a_fast_clock_give_the_rows_of_one_run(spark, scratch):
+    """Made-up cells: a sample whose clock runs two days ahead comes first, punctual ones and a correction follow."""
+    schema = "sample_id bigint, instrument_id bigint, channel_id int, value double, read_at timestamp, arrived_at timestamp"
+
+    def sample(sample_id, day, arrived, value, channels=range(40)):
+        at = lambda d, hour: f"2026-03-{d:02} {hour:02}:00:00"
+        return (spark.createDataFrame([(sample_id, 1, c, value, at(day, 1), at(arrived, 2)) for c in channels],
+                                      schema.replace("timestamp", "string"))
+                .withColumns({t: F.to_timestamp(t) for t in ("read_at", "arrived_at")}))
+
+    deliveries = [sample(1, 9, 7, 1.0).union(sample(2, 7, 7, 2.0, range(20))),
+                  sample(2, 7, 7, 2.0, range(20, 40)).union(sample(3, 7, 7, 3.0)),
+                  sample(3, 7, 8, 4.0, [5]), sample(2, 7, 7, 9.0, [0]).withColumn("arrived_at", F.to_timestamp(F.lit("2026-03-07 03:00:00")))]
+    table = os.path.join(scratch, "input", "cell_readings.parquet")
+    for cell_rows in deliveries:
+        cell_rows.coalesce(1).write.mode("append").parquet(table)
+        several = cells.cell_stream_with_lateness(spark, os.path.join(scratch, "input"), run_dir=os.path.join(scratch, "run"))
+        found = {r.sample_id: r.features for r in several.collect()}
+    once = cells.cell_stream_with_lateness(spark, os.path.join(scratch, "input"), run_dir=os.path.join(scratch, "once"))
+    assert found == {r.sample_id: r.features for r in once.collect()}
+    assert found == {1: [1.0] * 40, 2: [9.0] + [2.0] * 39, 3: [3.0] * 40}  # the late correction of sample 3 is ignored
+
+
 def test_block_totals_restart_gives_the_same_totals(spark, scratch):
     from blockweave.operators.model import read_coclust_model
     src, cut, stream_dir, table = _split_input(spark, scratch)
