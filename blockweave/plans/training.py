@@ -49,6 +49,7 @@ from blockweave.operators.assign import (
 )
 from blockweave.operators.model import CoclusterModel
 from blockweave.operators.update import grid_update, hard_update, topological_update
+from blockweave.plans.growing_kernel import fit_growing_kernel
 
 Update = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
@@ -181,9 +182,14 @@ def fit(data: DataFrame, start: CoclusterModel, rounds: int, method: str = "hard
 
     ``method``: 'hard' (double k-means), 'topological', 'as_coded' or 'grid'.
     The schedule defaults to 'two_step' for 'as_coded' and 'four_step' otherwise.
+    That default for 'as_coded' runs in exact arithmetic (see ``growing_kernel``),
+    unless ``track`` asks for each round's error.
     """
     if schedule is None:
         schedule = "two_step" if method == "as_coded" else "four_step"
+    if method == "as_coded" and schedule == "two_step" and not kwargs.get("track"):
+        kwargs.pop("track", None)
+        return FitResult(*fit_growing_kernel(data, start, rounds, features, **kwargs))
     update = UPDATES[method](rounds)
     return fit_many(data, [start], rounds, update, schedule, features, **kwargs)[0]
 
