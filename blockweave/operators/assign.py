@@ -31,9 +31,9 @@ from blockweave.operators.vectorized import (
 
 
 def with_row_cluster(df: DataFrame, model: CoclusterModel, features: str = "features",
-                     cluster: str = "row_cluster", dist: str = "dist") -> DataFrame:
-    """Add the nearest row cluster and its squared distance (lowest id on ties)."""
-    return with_nearest(df, model.centers(), features, cluster, dist)
+                     cluster: str = "row_cluster", dist: str = "dist", keep=None) -> DataFrame:
+    """Add the nearest row cluster and its squared distance (lowest id on ties) to the columns ``keep`` names, or to all."""
+    return with_nearest(df, model.centers(), features, cluster, dist, keep=keep)
 
 
 def row_distances(df: DataFrame, model: CoclusterModel, key: str = "row_id",

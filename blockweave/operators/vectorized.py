@@ -74,12 +74,16 @@ def nearest_ids(x: np.ndarray, centers: np.ndarray, ids: np.ndarray | None = Non
 
 def with_nearest(df: DataFrame, centers: np.ndarray, features: str = "features",
                  cluster: str = "row_cluster", dist: str = "dist",
-                 ids: Sequence[int] | None = None) -> DataFrame:
-    """Append the nearest center id and its squared distance to every row."""
+                 ids: Sequence[int] | None = None, keep: Sequence[str] | None = None) -> DataFrame:
+    """Append the nearest center id and its squared distance to every row.
+
+    ``keep`` names the columns that come back from Python (all by default).
+    """
     centers = np.asarray(centers, dtype=np.float64)
     width = centers.shape[1]
     id_arr = None if ids is None else np.asarray(ids, dtype=np.int64)
-    schema = T.StructType(list(df.schema.fields) + [
+    keep = list(df.columns if keep is None else keep)
+    schema = T.StructType([df.schema[c] for c in keep] + [
         T.StructField(cluster, T.IntegerType(), False),
         T.StructField(dist, T.DoubleType(), False)])
 
@@ -88,22 +92,22 @@ def with_nearest(df: DataFrame, centers: np.ndarray, features: str = "features",
             x = batch_matrix(b, features, width)
             z, d = nearest_ids(x, centers, id_arr)
             yield pa.RecordBatch.from_arrays(
-                list(b.columns) + [pa.array(z, pa.int32()), pa.array(d, pa.float64())],
-                names=list(b.schema.names) + [cluster, dist])
+                [b[c] for c in keep] + [pa.array(z, pa.int32()), pa.array(d, pa.float64())],
+                names=keep + [cluster, dist])
 
     return df.mapInArrow(run, schema)
 
 
 def with_nearest_many(df: DataFrame, models: Sequence[tuple[np.ndarray, str, str]],
-                      features: str = "features") -> DataFrame:
+                      features: str = "features", keep: Sequence[str] = ()) -> DataFrame:
     """Nearest center under several center sets in one pass.
 
-    ``models`` holds (centers, cluster column, distance column) triples.
+    ``models`` holds (centers, cluster column, distance column) triples; ``keep``
+    names the columns of ``df`` that come back with them.
     """
     models = [(np.asarray(c, dtype=np.float64), zc, dc) for c, zc, dc in models]
     width = models[0][0].shape[1]
-    fields = list(df.schema.fields)
-    names = []
+    fields, names, keep = [df.schema[c] for c in keep], [], list(keep)
     for _, zc, dc in models:
         fields += [T.StructField(zc, T.IntegerType(), False), T.StructField(dc, T.DoubleType(), False)]
         names += [zc, dc]
@@ -115,8 +119,7 @@ def with_nearest_many(df: DataFrame, models: Sequence[tuple[np.ndarray, str, str
             for c, _, _ in models:
                 z, d = nearest_ids(x, c)
                 extra += [pa.array(z, pa.int32()), pa.array(d, pa.float64())]
-            yield pa.RecordBatch.from_arrays(list(b.columns) + extra,
-                                             names=list(b.schema.names) + names)
+            yield pa.RecordBatch.from_arrays([b[c] for c in keep] + extra, names=keep + names)
 
     return df.mapInArrow(run, T.StructType(fields))
 

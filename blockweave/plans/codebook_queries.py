@@ -64,9 +64,9 @@ def read_codebook(spark: SparkSession, data_dir: str, model_id: str) -> Codebook
 
 
 def assign_to_codebook(df: DataFrame, book: Codebook, features: str = "features",
-                       cluster: str = "cluster", dist: str = "dist") -> DataFrame:
-    """Nearest prototype of every row; equal distances go to the lowest cluster id."""
-    return with_nearest(df, book.centers, features, cluster, dist, ids=book.clusters.tolist())
+                       cluster: str = "cluster", dist: str = "dist", keep=None) -> DataFrame:
+    """Nearest prototype of every row; equal distances go to the lowest cluster id. ``keep`` names the columns kept (default: all)."""
+    return with_nearest(df, book.centers, features, cluster, dist, ids=book.clusters.tolist(), keep=keep)
 
 
 def _grid_frame(spark: SparkSession, book: Codebook) -> DataFrame:
@@ -77,7 +77,7 @@ def _grid_frame(spark: SparkSession, book: Codebook) -> DataFrame:
 def assign_nearest(spark: SparkSession, data_dir: str, model_id: str = "som_a") -> DataFrame:
     """Nearest map cell of every clean row, with its distance and map coordinates."""
     book = read_codebook(spark, data_dir, model_id)
-    assigned = assign_to_codebook(read_matrix(spark, data_dir), book)
+    assigned = assign_to_codebook(read_matrix(spark, data_dir), book, keep=["row_id"])
     # The grid has one row per prototype, bounded by MAX_CODEBOOK when loaded.
     return (assigned.join(F.broadcast(_grid_frame(spark, book)), "cluster")
             .select("row_id", "cluster", "dist", "grid_row", "grid_col"))
@@ -86,7 +86,7 @@ def assign_nearest(spark: SparkSession, data_dir: str, model_id: str = "som_a")
 def codebook_hit_map(spark: SparkSession, data_dir: str, model_id: str = "som_a") -> DataFrame:
     """Rows and mean distance per map cell, empty cells included."""
     book = read_codebook(spark, data_dir, model_id)
-    hits = (assign_to_codebook(read_matrix(spark, data_dir), book)
+    hits = (assign_to_codebook(read_matrix(spark, data_dir), book, keep=[])
             .groupBy("cluster").agg(F.count(F.lit(1)).alias("hits"), F.avg("dist").alias("mean_dist")))
     return (_grid_frame(spark, book).join(hits, "cluster", "left")
             .select("cluster", "grid_row", "grid_col",
@@ -113,7 +113,7 @@ def nearest_prototype_classifier(spark: SparkSession, data_dir: str, model_id: s
     The cell-to-class table has at most one row per cell, so it is broadcast.
     """
     book = read_codebook(spark, data_dir, model_id)
-    rows = assign_to_codebook(read_matrix(spark, data_dir, ("row_id", "features", "label")), book)
+    rows = assign_to_codebook(read_matrix(spark, data_dir, ("row_id", "features", "label")), book, keep=["row_id", "label"])
     rows = rows.select("row_id", "cluster", "label")
     votes = (rows.filter(F.col("label").isNotNull())
              .groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n")))
@@ -257,7 +257,7 @@ def codebook_drift_by_day(spark: SparkSession, data_dir: str, model_id: str = "s
     """
     from blockweave.functions.time import utc_date
     book = read_codebook(spark, data_dir, model_id)
-    rows = assign_to_codebook(read_matrix(spark, data_dir, ("row_id", "recorded_at", "features")), book)
+    rows = assign_to_codebook(read_matrix(spark, data_dir, ("row_id", "recorded_at", "features")), book, keep=["row_id", "recorded_at"])
     return (rows.withColumn("day", utc_date("recorded_at"))
             .groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.avg("dist").alias("mean_dist"),
                                 F.max("dist").alias("max_dist")))

@@ -51,7 +51,8 @@ BLOCK_SCHEMA = T.StructType([
 
 def _assigned(spark: SparkSession, data_dir: str, model: CoclusterModel,
               columns=("row_id", "features")) -> DataFrame:
-    return with_row_cluster(read_matrix(spark, data_dir, columns), model)
+    """``columns`` other than features, with the nearest row cluster and its distance."""
+    return with_row_cluster(read_matrix(spark, data_dir, columns), model, keep=[c for c in columns if c != "features"])
 
 
 def grid_frame(spark: SparkSession, prototypes: np.ndarray, counts: np.ndarray) -> DataFrame:
@@ -176,7 +177,7 @@ def minimum_slice_one_round(spark: SparkSession, data_dir: str, model_id: str =
 def order_rows(spark: SparkSession, data_dir: str, model_id: str = DEFAULT_MODEL) -> DataFrame:
     """Rows with their cluster and 0-based position in (row_cluster, row_id) order."""
     model = read_coclust_model(spark, data_dir, model_id)
-    assigned = with_row_cluster(read_matrix(spark, data_dir), model).select("row_id", "row_cluster")
+    assigned = _assigned(spark, data_dir, model).select("row_id", "row_cluster")
     return order_rows_by_cluster(assigned, ["row_id"])
 
 
@@ -242,7 +243,7 @@ def cluster_purity_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = read_matrix(spark, data_dir, ("row_id", "features", "label")).filter(F.col("label").isNotNull())
     specs = [(load_coclust_model(models_df, columns_df, m).centers(), f"_z{i}", f"_d{i}")
              for i, m in enumerate(ids)]
-    scored = with_nearest_many(rows.select("features", "label"), specs)
+    scored = with_nearest_many(rows.select("features", "label"), specs, keep=["label"])
     picks = [F.struct(F.lit(m).alias("model_id"), F.col(f"_z{i}").alias("row_cluster"))
              for i, m in enumerate(ids)]
     counts = (scored.select("label", F.explode(F.array(*picks)).alias("_p"))

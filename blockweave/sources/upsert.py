@@ -3,10 +3,9 @@
 The target table has two parts: ``current``, every column of the latest
 version of each obs_id (greatest ``ingested_at``), and ``versions``, the
 distinct (obs_id, ingested_at) pairs seen so far.  A merge takes the union of
-the target with one delivery; ``max_by`` per obs_id picks the latest version
-(a partial aggregate, so even a key with very many rows is combined inside the
-tasks) and the pairs are de-duplicated.  Both steps are commutative and
-idempotent, so applying a delivery twice, or deliveries in another order,
+the target with one delivery; one aggregate picks the latest version per obs_id
+(partial in every task, so even a key with very many rows is combined there)
+and de-duplicates the pairs.  It is commutative and idempotent, so applying a delivery twice, or deliveries in another order,
 gives the same table.  Nothing is collected per key.
 
 The target keeps its rows by obs_id range (``bucket``).  A merge reads the buckets
@@ -30,20 +29,19 @@ COLUMNS = ("obs_id", "instrument_id", "recorded_at", "ingested_at", "features",
 BUCKET_WIDTH = 1 << 20  # obs_ids per bucket of a new target; a target keeps the width it began with
 
 
-def merge_current(current: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Latest version per obs_id of the target's current rows and the delivery."""
-    incoming = delivery.select(*COLUMNS)
-    combined = incoming if current is None else current.select(*COLUMNS).unionByName(incoming)
-    latest = F.max_by(F.struct(*[F.col(c) for c in COLUMNS if c != "obs_id"]), "ingested_at")
-    return (combined.groupBy("obs_id").agg(latest.alias("v"))
-            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in COLUMNS if c != "obs_id"]))
+def merged_rows(stored: DataFrame | None, delivery: DataFrame) -> DataFrame:
+    """Both parts of the target after a delivery, from one aggregate.
 
-
-def merge_versions(versions: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Distinct (obs_id, ingested_at) pairs of the target and the delivery."""
-    incoming = delivery.select("obs_id", "ingested_at")
-    combined = incoming if versions is None else versions.unionByName(incoming)
-    return combined.distinct()
+    Part ``current`` has the latest version of each obs_id, part ``versions`` a row
+    per distinct (obs_id, ingested_at) with no other column filled.
+    """
+    current, rest = F.col("part") == "current", [c for c in COLUMNS if c != "obs_id"]
+    incoming = delivery.select(*COLUMNS, F.explode(F.array(F.lit("current"), F.lit("versions"))).alias("part"))
+    incoming = incoming.select("obs_id", "ingested_at", "part", *[F.when(current, F.col(c)).alias(c) for c in rest if c != "ingested_at"])
+    rows = incoming if stored is None else stored.select(*COLUMNS, "part").unionByName(incoming)
+    latest = F.max_by(F.struct(*rest), "ingested_at")
+    return (rows.groupBy("obs_id", "part", F.when(~current, F.col("ingested_at")).alias("_version")).agg(latest.alias("v"))
+            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in rest], "part"))
 
 
 def bucket_of(obs_id: str, width: int = BUCKET_WIDTH) -> F.Column:
@@ -56,31 +54,31 @@ def _commits(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return spark.read.schema("bucket bigint, merge bigint, width bigint").option("recursiveFileLookup", True).parquet(path) if path_exists(spark, path) else None
 
 
-def _stored(spark: SparkSession, target_dir: str, commits: DataFrame) -> DataFrame:
-    """The target's rows: every bucket from the newest merge that recorded it."""
+def _stored(spark: SparkSession, target_dir: str, commits: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The target's rows: every bucket from the newest merge that recorded it.
+
+    ``like`` has the table's columns; with it no file is opened to find their types.
+    """
     newest = commits.groupBy("bucket").agg(F.max("merge").alias("merge"))
-    rows = spark.read.parquet(os.path.join(target_dir, "rows"))
+    read = spark.read
+    if like is not None:
+        no_rows = like.select(*COLUMNS, F.lit(0).cast("bigint").alias("merge"), F.lit(0).cast("bigint").alias("bucket"), F.lit("").alias("part"))
+        read = read.schema(no_rows.schema)
+    rows = read.parquet(os.path.join(target_dir, "rows"))
     rows = rows.withColumns({"bucket": F.col("bucket").cast("bigint"), "merge": F.col("merge").cast("bigint")})
     return rows.join(newest, ["bucket", "merge"], "left_semi")
 
 
 def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> None:
     """Merge one delivery into the target table, rewriting only the buckets it touches."""
-    commits, merge, current, versions = _commits(spark, target_dir), 0, None, None
+    commits, merge, stored = _commits(spark, target_dir), 0, None
     last = commits.agg(F.max("merge"), F.max("width")).first() if commits is not None else (None, None)
     if last[0] is not None:
         merge, bucket_width = last[0] + 1, last[1]
     touched = delivery.select(bucket_of("obs_id", bucket_width).alias("bucket")).distinct()
     if last[0] is not None:
-        old = _stored(spark, target_dir, commits).join(touched, "bucket", "left_semi")
-        current = old.filter(F.col("part") == "current").select(*COLUMNS)
-        versions = old.filter(F.col("part") == "versions").select("obs_id", "ingested_at")
-    new_current = merge_current(current, delivery).withColumn("part", F.lit("current"))
-    new_versions = merge_versions(versions, delivery)
-    padded = new_versions.select(*[F.col(c) if c in ("obs_id", "ingested_at") else
-                                   F.lit(None).cast(new_current.schema[c].dataType).alias(c) for c in COLUMNS],
-                                 F.lit("versions").alias("part"))
-    merged = new_current.unionByName(padded).withColumn("bucket", bucket_of("obs_id", bucket_width))
+        stored = _stored(spark, target_dir, commits.join(touched, "bucket", "left_semi"), delivery)
+    merged = merged_rows(stored, delivery).withColumn("bucket", bucket_of("obs_id", bucket_width))
     (merged.repartition("bucket", "part").write.mode("overwrite").partitionBy("bucket", "part")
      .parquet(os.path.join(target_dir, "rows", f"merge={merge}")))
     (touched.select("bucket", F.lit(merge).cast("bigint").alias("merge"), F.lit(bucket_width).cast("bigint").alias("width")).coalesce(1)
@@ -116,6 +114,5 @@ def observations_upsert(spark: SparkSession, data_dir: str, run_dir: str | None
     for (day,) in sorted(staged.select("delivery_date").distinct().collect()):  # a row per day
         apply_delivery(spark, target_dir, staged.filter(F.col("delivery_date") == F.lit(day)).drop("delivery_date"))
     if not path_exists(spark, target_dir):
-        empty = merge_current(None, obs.limit(0))
-        return empty.withColumn("versions", F.lit(0)).limit(0)
+        return obs.select(*COLUMNS, F.lit(0).alias("versions")).limit(0)
     return current_table(spark, target_dir)

@@ -22,6 +22,15 @@ def test_assignment_adds_no_shuffle_and_no_row_udf(spark):
     assert "MapInArrow" in assigned or "PythonMapInArrow" in assigned
 
 
+def test_features_do_not_come_back_from_assignment(spark):
+    from blockweave.plans.codebook_queries import assign_nearest
+    from blockweave.plans.model_queries import assign_rows
+    for job in (assign_rows, assign_nearest):
+        step = next(line for line in _plan(job(spark, data_dir("sf0.001"))).splitlines() if "MapInArrow" in line)
+        taken, returned = step.split("), [") if "), [" in step else step.split("[", 1)
+        assert "row_id" in returned and "dist" in returned and "features" not in returned, step
+
+
 def test_observation_scan_reads_only_needed_columns(spark):
     folder = data_dir("sf0.001")
     plan = _plan(read_matrix(spark, folder))
