@@ -1,11 +1,13 @@
 """Stupid-backoff scores of documents under a bigram model of the whole corpus.
 
-The model's counts are tables: words by count, and bigrams partitioned by hash. A
+The model's counts are tables: words by count, and bigrams by their two words. A
 document's bigrams are joined to their counts and summed per document. A document
 does not vouch for itself: its own bigrams are taken off their counts first. A bigram
 that no other document has backs off to its second word.
 
-Only the vocabulary, whose size is a parameter, is ever sent to every task.
+Every word of the corpus counts by itself. The commonest have short ids and their
+counts are sent to every task; each other word is known by its 64-bit hash, and its
+count is joined where a score needs it.
 """
 
 from __future__ import annotations
@@ -17,13 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweave.llm.words import hashes, lowered, runs, spans
+from blockweave.llm.graph import saved
+from blockweave.llm.words import hashes, lowered, mix, runs, spans
 from blockweave.sources.tables import read_table
 
-#: Words with an id of their own, the commonest; all others share one.
-VOCABULARY = 60_000
+#: So many words, the commonest, have short ids and counts that every task holds.
+COMMON = 60_000
 BACKOFF = 0.4
-OTHER, START, FIRST = 0, 1, 2
+START, FIRST = 0, 1
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -37,61 +40,80 @@ def _word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]
         yield hashes(data, starts, ends).view(np.int64), row, len(offsets) - 1
 
 
-def vocabulary(docs: DataFrame, size: int = VOCABULARY) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes (sorted) of the commonest words, and the counts of OTHER, START and these words in turn."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word (its hash) and n for every word of the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, n = np.unique(np.concatenate([np.zeros(0, np.int64), *(h for h, _, _ in _word_hashes(batch["text"]))]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(n)], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(size).toPandas().sort_values("word")
-    total = docs.select("text").mapInArrow(count, "word bigint, n bigint").agg(F.sum("n")).first()[0] or 0
-    return top["word"].to_numpy(np.int64), np.concatenate([[max(0, total - int(top["n"].sum())), docs.count()], top["n"].to_numpy(np.int64)])
+    return saved(docs.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
 
-def bigrams(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """doc_id, bigram (two word ids in one number) and how often the document has it."""
-    known = docs.sparkSession.sparkContext.broadcast(words)  # VOCABULARY numbers at most
+def bigrams(docs: DataFrame, common: np.ndarray) -> DataFrame:
+    """doc_id, bigram (two words in turn as one number), first, second and how often the document has it.
+
+    A word's id is FIRST and its place in ``common`` (sorted hashes), or else its hash.
+    A bigram of common words is made of their ids, and its ``first`` and ``second`` are 0;
+    any other is a 64-bit hash beside the two ids.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(common)  # COMMON numbers at most
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = known.value
+        common = known.value
         for batch in batches:
             at = 0
             for word, row, n_texts in _word_hashes(batch["text"]):
                 ids = batch["doc_id"].slice(at, n_texts)
                 at += n_texts
-                place = np.minimum(np.searchsorted(words, word), max(0, len(words) - 1))
-                own = np.where(words[place] == word, place + FIRST, OTHER) if len(words) else np.zeros(len(word), np.int64)
+                place = np.minimum(np.searchsorted(common, word), max(0, len(common) - 1))
+                own = np.where(common[place] == word, place + FIRST, word) if len(common) else word
                 before = np.append(START, own[:-1])[: len(own)]
                 before[np.append(True, row[1:] != row[:-1])[: len(own)]] = START
-                found, count = np.unique((row.astype(np.int64) << 32) | (before << 16) | own, return_counts=True)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(found >> 32)), pa.array((found & 0xFFFFFFFF).astype(np.uint32).view(np.int32)), pa.array(count.astype(np.int32))], ["doc_id", "bigram", "n"])
+                short = (before >> 16 == 0) & (own >> 16 == 0)
+                pair = np.where(short, before << 16 | own, mix(mix(before.view(np.uint64)) + own.view(np.uint64)).view(np.int64))
+                _, at_first, count = np.unique(mix(row.astype(np.uint64) + np.uint64(1)) ^ mix(pair.view(np.uint64)), return_index=True, return_counts=True)
+                order = np.argsort(at_first)  # rows of one document together compress better
+                found, count = at_first[order], count[order].astype(np.int32)
+                first, second = (np.where(short[found], 0, x[found]) for x in (before, own))
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(row[found])), *map(pa.array, (pair[found], first, second, count))], ["doc_id", "bigram", "first", "second", "n"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id bigint, bigram int, n int")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id bigint, bigram bigint, first bigint, second bigint, n int")
 
 
-def scored(docs: DataFrame, size: int = VOCABULARY) -> DataFrame:
+def scored(docs: DataFrame, n_common: int = COMMON) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` for every row of ``docs``.
 
     The score is the mean natural logarithm of the words' backoff scores: nearer to 0
     is likelier. Texts without words, null ones too, have 0 words and a null score.
-    Rows that share a doc_id are scored as one document. ``size`` is 65,000 at most.
+    Rows that share a doc_id are scored as one document. ``n_common`` moves work
+    between tasks and joins; the scores do not depend on it. It is 65,000 at most.
     """
-    words, counts = vocabulary(docs, size)
-    n_total = float(max(1, counts.sum() - counts[START]))
-    spark = docs.sparkSession
-    table = spark.createDataFrame(pa.table({"id": pa.array(np.arange(len(counts), dtype=np.int32)), "count": pa.array(counts)}))
-    first = F.broadcast(table.select(F.col("id").alias("first"), F.col("count").alias("first_count")))  # a row per word of the vocabulary
-    second = F.broadcast(table.select(F.col("id").alias("second"), F.col("count").alias("second_count")))
-
-    exploded = bigrams(docs, words)
-    totals = bigrams(docs, words).groupBy("bigram").agg(F.sum("n").alias("total"))
-    joined = exploded.join(totals, "bigram").withColumns({
-        "first": F.shiftrightunsigned("bigram", 16), "second": F.col("bigram").bitwiseAND(0xFFFF)}).join(first, "first").join(second, "second")
+    counts = word_counts(docs)
+    top = counts.orderBy(F.desc("n"), "word").limit(n_common).toPandas().sort_values("word")
+    common = top["word"].to_numpy(np.int64)
+    n_total = float(counts.agg(F.sum("n")).first()[0] or 1)
+    table = pa.table({"id": pa.array(np.arange(len(top) + FIRST)), "count": pa.array(np.append(docs.count(), top["n"].to_numpy(np.int64)))})
+    of_common = F.broadcast(docs.sparkSession.createDataFrame(table))  # a row per common word
+
+    totals = bigrams(docs, common).groupBy("bigram").agg(F.sum("n").alias("total"), F.min("first").alias("first"), F.min("second").alias("second"))
+    short = F.col("second") == 0
+    first = F.when(short, F.shiftrightunsigned("bigram", 16)).otherwise(F.col("first"))
+    second = F.when(short, F.col("bigram").bitwiseAND(0xFFFF)).otherwise(F.col("second"))
     elsewhere = F.col("total") - F.col("n")
-    score = F.when(elsewhere > 0, F.log(elsewhere / F.col("first_count"))).otherwise(F.log(BACKOFF * F.col("second_count") / n_total))
-    sums = joined.groupBy("doc_id").agg(F.sum("n").alias("n_words"), (F.sum(F.col("n") * score) / F.sum("n")).alias("score"))
+    # the score of a bigram asks for the count of one word: the first, or the second after backing off
+    needed = bigrams(docs, common).select("doc_id", "bigram", "n").join(totals, "bigram").select(
+        "doc_id", "n", F.when(elsewhere > 0, first).otherwise(second).alias("id"),
+        F.when(elsewhere > 0, -1).otherwise(1).alias("sign"),
+        F.when(elsewhere > 0, F.log(elsewhere)).otherwise(float(np.log(BACKOFF / n_total))).alias("log"))
+    rare = F.col("count").isNull()
+    # the sums over common words need no further count; their key only spreads them over the tasks
+    parts = needed.join(of_common, "id", "left").groupBy("doc_id", F.when(rare, F.col("id")).otherwise(F.xxhash64("doc_id")).alias("word")).agg(
+        F.sum("n").alias("n"), F.sum(F.when(rare, F.col("n") * F.col("sign")).otherwise(0)).alias("times"),
+        F.sum(F.col("n") * (F.col("log") + F.when(rare, 0.0).otherwise(F.col("sign") * F.log("count")))).alias("logs"))
+    of_word = counts.withColumnRenamed("n", "count")
+    sums = parts.join(of_word, "word", "left").groupBy("doc_id").agg(
+        F.sum("n").alias("n_words"), (F.sum(F.col("logs") + F.col("times") * F.log(F.coalesce("count", F.lit(1)))) / F.sum("n")).alias("score"))
     ids, sums = docs.select(F.col("doc_id").cast("long")), sums.withColumnRenamed("doc_id", "of")
     return ids.join(sums, ids["doc_id"].eqNullSafe(sums["of"]), "left").select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
 

@@ -175,12 +175,13 @@ def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     assert scores[100] >= toxicity.THRESHOLD and scores[101] == scores[102] < 1e-9
 
 
-def test_backoff_scores_match_brute_force(spark):
+@pytest.mark.parametrize("n_common", [0, 1, 60_000])
+def test_backoff_scores_match_brute_force(spark, n_common):
     texts = {1: "a b a b", 2: "a b c", 3: "c c", 4: "", 5: None}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     pairs = {i: list(zip(["<s>", *(t or "").split()], (t or "").split(), strict=False)) for i, t in texts.items()}
     single = {w: sum((t or "").split().count(w) for t in texts.values()) for w in "abc"} | {"<s>": 5}
-    for r in language_model.scored(docs).collect():
+    for r in language_model.scored(docs, n_common).collect():
         logs = []
         for v, w in pairs[r.doc_id]:
             elsewhere = sum(p.count((v, w)) for i, p in pairs.items() if i != r.doc_id)
