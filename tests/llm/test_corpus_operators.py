@@ -195,6 +195,13 @@ def test_encoding_and_decoding_give_the_text_back(odd):
     assert sorted(r.text for r in rows) == sorted(r.text or "" for r in odd.collect())
 
 
+def test_copies_with_a_few_changed_words_are_left_out(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 60) else w for i, w in enumerate(words)]  # 86 of 106 five-word shingles are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.without_copies(spark, docs, "").collect()] == [1]
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     for docs in (odd, _empty(odd)):
