@@ -6,7 +6,8 @@ one ratio: articles have long blocks with many marks, menus short ones with few.
 ratios are smoothed over the tree, so that a short heading gains from the paragraphs
 in the same container, and paths above a threshold are the content. Containers
 that say what they are (menus, footers, forms, adverts, reader comments) are left
-out from the start.
+out from the start. A class such as "no-sidebar" names something else than its
+container, so one that holds most of the page's text stays.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +44,26 @@ _LEFT_OUT_ROLE = re.compile(
     r"|related|recommended|login|signup|search|contentinfo|complementary|pagination|toolbar)(?![a-z])", re.I)
 
 
+@dataclass
+class _Named:
+    """A container whose class, id or role has a word of those left out."""
+
+    depth: int
+    parent: int
+    only_name: bool = False  # whether it has no other names
+    has_article: bool = False
+    length: int = 0  # of the text in it
+    out: bool = False
+
+
 def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     """(path, text) of every block outside the containers that are left out, in page order."""
     found: list[tuple[tuple[str, ...], str]] = []
     stack: list[str] = []
     hidden = 0  # depth from which the stack is left out; 0: nowhere
+    named = [_Named(0, 0)]  # the page itself, then the containers whose names tell against them
+    within: list[int] = []  # of each block, the innermost of these
+    inner = 0
     parts: list[str] = []
     at = 0
 
@@ -54,12 +71,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             found.append((tuple(stack), text))
+            within.append(inner)
         parts.clear()
 
     def close(to: int) -> None:
-        nonlocal hidden
+        nonlocal hidden, inner
         end_block()
         del stack[to:]
+        while named[inner].depth > to:
+            inner = named[inner].parent
         if hidden > to:
             hidden = 0
 
@@ -88,11 +108,31 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             end_block()
             stack.append(name)
         if name not in RAW | EMPTY | INLINE and not hidden:
-            roles = " ".join(_ROLE.findall(m[3] or m[6] or ""))
-            if name in LEFT_OUT or name not in ("html", "body", "article", "main") and _LEFT_OUT_ROLE.search(roles):
+            roles = " ".join(r.strip("\"'") for r in _ROLE.findall(m[3] or m[6] or ""))
+            if name in LEFT_OUT:
                 hidden = len(stack)
+            elif name in ("article", "main"):
+                named[inner].has_article = True
+            elif name not in ("html", "body") and _LEFT_OUT_ROLE.search(roles):
+                named.append(_Named(len(stack), inner, all(map(_LEFT_OUT_ROLE.fullmatch, roles.split()))))
+                inner = len(named) - 1
     end_block()
-    return found
+    return _without_named(found, within, named)
+
+
+def _without_named(found: list[tuple[tuple[str, ...], str]], within: list[int], named: list[_Named]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks outside the named containers that are not the page's main part."""
+    for (_, text), i in zip(found, within, strict=True):
+        named[i].length += len(text)
+    for c in reversed(named[1:]):  # a container comes after the one around it
+        named[c.parent].has_article |= c.has_article
+        # reader comments may be longer than the article: what has no other name and no article is no main part
+        c.out = c.only_name and not c.has_article
+        if not c.out:
+            named[c.parent].length += c.length
+    for c in named[1:]:
+        c.out |= named[c.parent].out or 2 * c.length <= named[0].length
+    return [block for block, i in zip(found, within, strict=True) if not named[i].out]
 
 
 def content_paths(found: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:

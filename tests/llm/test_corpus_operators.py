@@ -165,6 +165,14 @@ def test_page_text_is_the_article():
     assert [html_text.main_text(p) for p in (None, "", "plain", "<p>open <b", "<script>x")] == ["", "", "plain", "open <b", ""]
 
 
+@pytest.mark.parametrize("wrapper", ["layout no-sidebar", "post comments-open", "page has-header"])
+def test_an_article_stays_whatever_else_its_container_names(wrapper):
+    page = (f"<body><div class='{wrapper}'><h1>Title</h1><p>First, long paragraph of the text.</p><p>Second one, also long.</p>"
+            "<div class='share-links'><p>Send this, now.</p></div></div>"
+            "<div id='comments'><p>A reader says, at far greater length than the article itself, that all of it is wrong, and why, and since when.</p></div></body>")
+    assert html_text.main_text(page) == "Title First, long paragraph of the text. Second one, also long."
+
+
 def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
