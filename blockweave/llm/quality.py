@@ -4,15 +4,18 @@ A document's histograms of character classes and of common words are compared
 with those of each language by the Jensen-Shannon distance (0: equal, 1: nothing
 in common). A document far from every language is junk: tables, shouting, symbol
 noise, word lists. Short texts have unsteady histograms, so each comparison asks
-for a minimum length. Everything runs as DataFrame operations within a row; only
-the languages' totals are shuffled.
+for a minimum length. The languages are those of the documents themselves; where a
+document's language has too few texts to say what is usual, it is not compared.
+Everything runs as DataFrame operations; only the languages' totals are shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockweave.sources.tables import read_table
@@ -26,13 +29,10 @@ CLASSES = {
     "stop": r".,;:?'\x22()-",
     "symbol": r"!#*$%&|<>=+~^_@/{}\[\]\x5C\x60",
 }
-#: The commonest words of each language.
-COMMON_WORDS = {
-    "en": "the of and to in a is that for it".split(),
-    "de": "der die und in den von zu das mit sich".split(),
-    "fr": "de la le et les des en un du une".split(),
-    "es": "de la que el en y a los se del".split(),
-}
+#: Each language is known by so many of its commonest words.
+N_COMMON = 10
+#: A language has a reference if so many of its texts are long enough.
+MIN_TEXTS = 10
 N_CLASSES = len(CLASSES) + 2
 MAX_CLASS_DISTANCE = 0.3
 MAX_WORD_DISTANCE = 0.21
@@ -81,36 +81,74 @@ def _class_counts(words: Column) -> Column:
     return _bound(F.array_join(words, ""), lambda w: _bound(F.regexp_replace(w, "[a-z]+", ""), lambda rest: counts(w, rest)))
 
 
-def _word_counts(words: Column) -> Column:
+def _word_counts(words: Column, common: dict[str, list[str]]) -> Column:
     """Counts of every common word, language by language, in one array."""
-    every = sorted({w for common in COMMON_WORDS.values() for w in common})
+    every = sorted({w for own in common.values() for w in own})
     few = F.filter(words, lambda w: w.isin(every))
-    return _bound(few, lambda f: F.array(*[F.size(f) - F.size(F.array_remove(f, w)) for common in COMMON_WORDS.values() for w in common]))
+    return _bound(few, lambda f: F.array(*[F.size(f) - F.size(F.array_remove(f, w)) for own in common.values() for w in own]))
 
 
-def histograms(docs: DataFrame) -> DataFrame:
+def histograms(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
     """``docs`` with its words and the counts that the comparisons use, under ``_`` names."""
     text = F.coalesce("text", F.lit(""))
     return (docs.withColumn("_words", words_of(text))
-            .withColumns({"_classes": _class_counts(F.col("_words")), "_common": _word_counts(F.col("_words"))}))
+            .withColumns({"_classes": _class_counts(F.col("_words")), "_common": _word_counts(F.col("_words"), common)}))
+
+
+def common_words(docs: DataFrame) -> dict[str, list[str]]:
+    """The N_COMMON commonest words of every language in column ``lang``.
+
+    Each text that is long enough has the same weight, whatever its length, so a long
+    list of one word does not make it common. Languages with fewer words are left out.
+    """
+    texts = docs.where("lang IS NOT NULL").select("lang", words_of(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS_FOR_COMMON)
+    weights = texts.select("lang", F.floor(1_000_000_000 / F.size("words")).alias("weight"), F.explode("words").alias("word"))
+    order = Window.partitionBy("lang").orderBy(F.desc("weight"), "word")
+    totals = weights.groupBy("lang", "word").agg(F.sum("weight").alias("weight")).where(F.col("word").rlike(r"\p{L}"))  # table rules are no words
+    top = totals.withColumn("place", F.row_number().over(order)).where(F.col("place") <= N_COMMON)
+    found: dict[str, list[str]] = {}
+    for r in sorted(top.collect(), key=lambda r: (r["lang"], r["place"])):  # N_COMMON rows per language
+        found.setdefault(r["lang"], []).append(r["word"])
+    return {lang: words for lang, words in found.items() if len(words) == N_COMMON}
 
 
-def language_references(docs: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+@dataclass
+class References:
+    """What is usual in each language."""
+
+    common: dict[str, list[str]]  # its commonest words
+    classes: dict[str, list[float]]  # shares of the character classes
+    words: dict[str, list[float]]  # shares of the common words, and of all others
+
+
+def language_references(docs: DataFrame) -> References:
     """Each language's usual shares of character classes and of common words.
 
     A share is the median over all documents of the language that are long enough,
-    so junk among them hardly moves it. The result has a handful of numbers per
-    language that COMMON_WORDS lists; a language without such documents is left out.
+    so junk among them hardly moves it. A language with fewer than MIN_TEXTS such
+    documents has no reference. One whose common words are so rare that a text may
+    lack them all (as where no spaces part the words) has none for words.
     """
-    n_words, names = len(next(iter(COMMON_WORDS.values()))), list(COMMON_WORDS)
+    common = common_words(docs)
+    if not common:
+        return References({}, {}, {})
+    names = list(common)
     median = lambda share: F.percentile_approx(share, 0.5, 1000)
     chars = sum((F.col("_classes")[i] for i in range(N_CLASSES)), F.lit(0))
     own = lambda i: F.get("_common", F.col("_at") + i) / F.size("_words")
-    rows = (histograms(docs.where(F.col("lang").isin(names)).select("lang", "text")).where(F.size("_words") >= MIN_WORDS_FOR_COMMON)
-            .withColumn("_at", F.array_position(F.lit(names), F.col("lang")).cast("int") * n_words - n_words))
-    found = rows.groupBy("lang").agg(F.array(*[median(F.col("_classes")[i] / chars) for i in range(N_CLASSES)]).alias("classes"),
-                                     F.array(*[median(own(i)) for i in range(n_words)]).alias("common")).collect()
-    return {r["lang"]: ([c / sum(r["classes"]) for c in r["classes"]], [*r["common"], 1 - sum(r["common"])]) for r in found}
+    rows = (histograms(docs.where(F.col("lang").isin(names)).select("lang", "text"), common).where(F.size("_words") >= MIN_WORDS_FOR_COMMON)
+            .withColumn("_at", F.array_position(F.lit(names), F.col("lang")).cast("int") * N_COMMON - N_COMMON))
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.array(*[median(F.col("_classes")[i] / chars) for i in range(N_CLASSES)]).alias("classes"),
+                                     F.array(*[median(own(i)) for i in range(N_COMMON)]).alias("common")).where(F.col("n") >= MIN_TEXTS).collect()
+    classes = {r["lang"]: [c / sum(r["classes"]) for c in r["classes"]] for r in found}
+    words = {r["lang"]: [*r["common"], 1 - sum(r["common"])] for r in found}
+    return References(common, classes, {lang: shares for lang, shares in words.items() if _without_common(shares) > MAX_WORD_DISTANCE})
+
+
+def _without_common(shares: list[float]) -> float:
+    """The distance between a reference and a text that has none of its common words."""
+    rest = shares[-1]
+    return ((math.log2(2 / (1 + rest)) + (rest * math.log2(2 * rest / (1 + rest)) if rest > 0 else 0) + 1 - rest) / 2) ** 0.5
 
 
 def distance(counts: Column, shares: Column) -> Column:
@@ -121,20 +159,19 @@ def distance(counts: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(_bound(total, terms), F.lit(0.0), lambda a, b: a + b) / 2))
 
 
-def judged(docs: DataFrame, references: dict[str, tuple[list[float], list[float]]] | None = None) -> DataFrame:
+def judged(docs: DataFrame, references: References | None = None) -> DataFrame:
     """``docs`` with counts, distances and the verdict ``kept``.
 
     Added columns: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     class_distance and word_distance (to the nearest language; null for a text too
-    short to compare, or without any reference), base_failed, kept. They replace
+    short to compare, or whose own language has no reference), base_failed, kept. They replace
     columns of the same names. A null text counts as empty and fails for its length.
     """
     references = language_references(docs) if references is None else references
     text, words, n = F.coalesce("text", F.lit("")), F.col("_words"), F.col("n_words")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    size = len(next(iter(COMMON_WORDS.values())))
     chars = sum((F.col("_classes")[i] for i in range(N_CLASSES)), F.lit(0))
-    counted = histograms(docs).withColumn("_lines", lines).withColumns({
+    counted = histograms(docs, references.common).withColumn("_lines", lines).withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": chars.cast("long"),
         "n_symbols": F.col("_classes")[N_CLASSES].cast("long"),
@@ -142,13 +179,13 @@ def judged(docs: DataFrame, references: dict[str, tuple[list[float], list[float]
         "n_repeat_words": repeated_words(words),
     }).drop("_words", "_lines")
     array = lambda shares: F.array(*map(F.lit, shares))
-    by_class = F.transform(F.array(*[array(r[0]) for r in references.values()]), lambda shares: distance(F.slice("_classes", 1, N_CLASSES), shares))
-    own = lambda at: _bound(F.slice("_common", at, size), lambda c: F.concat(c, F.array(n.cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
-    places = [F.struct(F.lit(1 + size * list(COMMON_WORDS).index(k)).alias("at"), array(r[1]).alias("shares")) for k, r in references.items()]
+    by_class = F.transform(F.array(*map(array, references.classes.values())), lambda shares: distance(F.slice("_classes", 1, N_CLASSES), shares))
+    own = lambda at: _bound(F.slice("_common", at, N_COMMON), lambda c: F.concat(c, F.array(n.cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b))))
+    places = [F.struct(F.lit(1 + N_COMMON * list(references.common).index(k)).alias("at"), array(shares).alias("shares")) for k, shares in references.words.items()]
     by_word = F.transform(F.array(*places), lambda r: distance(own(r["at"]), r["shares"]))
     return counted.withColumns({
-        "class_distance": F.when(n >= MIN_WORDS_FOR_CLASSES, F.array_min(by_class)) if references else F.lit(None).cast("double"),
-        "word_distance": F.when(n >= MIN_WORDS_FOR_COMMON, F.array_min(by_word)) if references else F.lit(None).cast("double"),
+        "class_distance": F.when((n >= MIN_WORDS_FOR_CLASSES) & F.col("lang").isin(list(references.classes)), F.array_min(by_class)) if references.classes else F.lit(None).cast("double"),
+        "word_distance": F.when((n >= MIN_WORDS_FOR_COMMON) & F.col("lang").isin(list(references.words)), F.array_min(by_word)) if references.words else F.lit(None).cast("double"),
         "base_failed": (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > 30 * n),
     }).withColumn("kept", ~F.col("base_failed") & (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE)
                   & (F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE)).drop("_classes", "_common")

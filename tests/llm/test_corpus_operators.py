@@ -75,6 +75,18 @@ def test_quality_rules_follow_the_labels(spark):
     assert np.mean(good) > 0.98 and np.mean(junk) < 0.1
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    # made-up languages: ten words are a third of each text, the others are rare
+    rng = random.Random(7)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(6))
+    def text(letters, common):
+        return " ".join(rng.choice(common) if rng.random() < 0.35 else word(letters) for _ in range(300))
+    rows = [(lang, text(letters, [letters[i : i + 2] for i in range(10)])) for lang, letters, n in (("en", "abcdefghijkl", 30), ("aa", "mnopqrstuvwx", 30), ("bb", "acegikmoqsuw", 1)) for _ in range(n)]
+    rows.append(("aa", " ".join(word("mnopqrstuvwx") for _ in range(300))))
+    docs = spark.createDataFrame([(i, t, lang) for i, (lang, t) in enumerate(rows)], "doc_id bigint, text string, lang string")
+    assert [r.doc_id for r in quality.judged(docs).where("NOT kept").collect()] == [len(rows) - 1]
+
+
 @pytest.mark.parametrize("percent", [60, 85])
 def test_linked_documents_match_brute_force(spark, percent):
     rng = random.Random(percent)
