@@ -1,7 +1,8 @@
 """Personal data in texts: patterns for well-formed values, and contexts for the rest.
 
 Emails, IP addresses, card and phone numbers that their formats prove are the seeds.
-The two words before a value form a lexical pattern. Patterns and values make a graph:
+The two words before a value form a lexical pattern, in which an earlier value and the
+text's start count as words of their own. Patterns and values make a graph:
 a pattern that mostly precedes known values earns confidence, and lends it to values
 that no format proves (a mistyped card number after "card number:"). Those then count
 as known, and the next round may trust more patterns.
@@ -33,6 +34,8 @@ CANDIDATE = r"[^\s@]++@[^\s@]++|[+(]?[0-9][0-9().-]*+(?:\x20[0-9(][0-9().-]*+)*+
 #: A pattern is trusted if it precedes so many different known values, and these are such a share of all.
 MIN_VALUES = 5
 MIN_SHARE = 0.8
+#: What stands in a pattern for the text's start and for an earlier value.
+START, VALUE = "<start>", "<value>"
 ROUNDS = 3
 
 
@@ -88,15 +91,29 @@ def _shape(value: Column) -> Column:
     return (F.when(value.contains("@"), 0).when(value.rlike(r"^[0-9]+(\.[0-9]+){2,4}$"), 1).when(n.between(12, 20), 2).when(n.between(7, 15), 3))
 
 
+def _last_words(text: Column, n: int) -> Column:
+    """The last ``n`` words of a text, joined by spaces."""
+    near = F.right(text, F.lit(60))  # the rest is looked at only if two whole words do not fit
+    end = F.when(near.rlike(r"\s\S+\s+\S+\s*$"), near).otherwise(text)
+    return F.substring_index(F.trim(F.regexp_replace(end, r"\s+", " ")), " ", -n)
+
+
+def _context(found: Column, i: Column) -> Column:
+    """The two words before the value at place ``i`` of all that a text has."""
+    word = _last_words(F.get(found, i - 1)["before"], 1)
+    word = F.when(word != "", word).when(i == 1, START).otherwise(VALUE)
+    lead = F.when(i == 0, f"{START} {START}").otherwise(F.concat(word, F.lit(f" {VALUE}")))
+    return F.lower(_last_words(F.concat(lead, F.lit(" "), _last_words(F.get(found, i)["before"], 2)), 2))
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Possible values with the lexical pattern before them, and whether a proven span overlaps."""
-    def row(m: Column) -> Column:
-        context = F.lower(F.regexp_extract(F.right(m["before"], F.lit(60)), r"(\S+\s+\S+)\s*$", 1))
+    def row(every: Column, m: Column, i: Column) -> Column:
         known = F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-        return F.struct(F.regexp_replace(context, r"\s+", " ").alias("context"), m["value"].alias("value"), _shape(m["value"]).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), known.alias("known"))
+        return F.struct(_context(every, i).alias("context"), m["value"].alias("value"), _shape(m["value"]).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), known.alias("known"))
 
-    found = F.transform(matches(text, CANDIDATE), row)
-    return F.when(text.rlike("[0-9@]"), F.filter(found, lambda c: c["kind"].isNotNull() & (c["context"] != "")))
+    found = F.transform(F.array(matches(text, CANDIDATE)), lambda every: F.transform(every, lambda m, i: row(every, m, i)))[0]
+    return F.when(text.rlike("[0-9@]"), F.filter(found, lambda c: c["kind"].isNotNull()))
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:

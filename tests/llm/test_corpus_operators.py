@@ -149,6 +149,14 @@ def test_contexts_discover_values_that_no_format_proves(spark):
     assert not last.base and [(s.start, s.end) for s in last.spans] == [(21, 33)]
 
 
+def test_values_at_the_start_or_next_to_others_are_discovered(spark):
+    # made-up phone numbers; the last two texts lack the country codes
+    texts = [t for i in range(1000, 1030) for t in (f"Phone: +1 555 010 {i}", f"call +1 555 011 {i} or +1 555 012 {i}")] + ["Phone: 555-0101", "call 555-0101 or 555-0102"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = personal_data.identified(docs).where("doc_id >= 60").orderBy("doc_id")
+    assert [r.masked for r in rows.select(personal_data.masked(F.col("text"), F.col("spans")).alias("masked")).collect()] == ["Phone: [PHONE]", "call [PHONE] or [PHONE]"]
+
+
 def test_edits_follow_the_next_document(odd):
     docs = odd.where("doc_id >= 10")
     rows = {r.doc_id: r for r in fingerprints.with_edits(docs).collect()}
