@@ -36,7 +36,6 @@ MIN_VALUES = 5
 MIN_SHARE = 0.8
 #: What stands in a pattern for the text's start and for an earlier value.
 START, VALUE = "<start>", "<value>"
-ROUNDS = 3
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -120,13 +119,16 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
     """context and kind of the patterns that earn trust, from columns context, value, kind and known."""
     edges = saved(found.groupBy("context", "kind", "value").agg(F.max("known").alias("known")), "contexts")
     believed = edges.where("known").select("kind", "value").distinct()
-    for _ in range(ROUNDS):
+    n_patterns = -1
+    while True:  # more known values never cost a pattern its trust, so this ends when no pattern is new
         marked = edges.join(believed.withColumn("believed", F.lit(1)), ["kind", "value"], "left")
         scores = marked.groupBy("context", "kind").agg(F.count("believed").alias("n"), (F.count("believed") / F.count("*")).alias("share"))
         patterns = saved(scores.where((F.col("n") >= MIN_VALUES) & (F.col("share") >= MIN_SHARE)), "patterns")
+        n_before, n_patterns = n_patterns, patterns.count()
+        if n_patterns in (0, n_before):
+            return patterns.select("context", "kind")
         reached = edges.join(patterns.select("context", "kind"), ["context", "kind"]).select("kind", "value")
         believed = edges.where("known").select("kind", "value").union(reached).distinct()
-    return patterns.select("context", "kind")
 
 
 def identified(docs: DataFrame) -> DataFrame:

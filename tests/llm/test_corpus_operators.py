@@ -157,6 +157,14 @@ def test_values_at_the_start_or_next_to_others_are_discovered(spark):
     assert [r.masked for r in rows.select(personal_data.masked(F.col("text"), F.col("spans")).alias("masked")).collect()] == ["Phone: [PHONE]", "call [PHONE] or [PHONE]"]
 
 
+def test_patterns_are_trusted_along_a_chain_of_any_length(spark):
+    # each context has 15 known values, 5 of the context before it and 5 new ones
+    rows = [(f"context {k}", f"known {i}", 3, True) for k in range(6) for i in range(15 + 5 * (k == 0))]
+    rows += [(f"context {k}", f"new {j} {i}", 3, False) for k in range(6) for j in (k - 1, k) if j >= 0 for i in range(5)]
+    found = spark.createDataFrame(rows, "context string, value string, kind int, known boolean")
+    assert personal_data.trusted_patterns(found).count() == 6
+
+
 def test_edits_follow_the_next_document(odd):
     docs = odd.where("doc_id >= 10")
     rows = {r.doc_id: r for r in fingerprints.with_edits(docs).collect()}
