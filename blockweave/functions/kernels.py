@@ -77,7 +77,9 @@ def kernel_weights(distance: np.ndarray, occupied: np.ndarray, temperature: floa
     if callable(kernel):
         # A custom kernel gives log-weights for a matrix of distances at T.
         log_w = np.where(occupied[None, :], np.asarray(kernel(distance, temperature), dtype=float), -np.inf)
-        return np.exp(log_w - np.max(log_w, axis=1)[:, None])
+        largest = np.max(log_w, axis=1)[:, None]
+        # a target that no occupied source reaches has only weights of 0
+        return np.exp(log_w - np.where(np.isfinite(largest), largest, 0.0))
     # Sources without cells weigh nothing; their exponents could overflow on a large map.
     signed = np.where(occupied[None, :], _sign(kernel) * distance, -np.inf)
     return np.exp((signed - np.max(signed, axis=1)[:, None]) / temperature)

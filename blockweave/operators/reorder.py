@@ -14,9 +14,7 @@ computed from one fixed copy even if executors are lost.
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockweave.functions.vectors import permute, truncate_array_to_int
@@ -44,7 +42,11 @@ def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES)
 
 
 def with_positions(df: DataFrame, order_cols: list[str], position: str = "position") -> DataFrame:
-    """Add the 0-based rank of each row under ``order_cols`` (which must be a unique key)."""
+    """Add the 0-based rank of each row under ``order_cols`` (which must be a unique key).
+
+    The rows come back in that order, partition by partition, so writing them as they are
+    gives files in order.
+    """
     spark = df.sparkSession
     work_root(spark)
     n_parts = range_partitions(df)
@@ -54,15 +56,27 @@ def with_positions(df: DataFrame, order_cols: list[str], position: str = "positi
               .withColumn("_index", F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("bigint"), _INDEX_BITS)))
     fixed = ranged.checkpoint(eager=True)
-    counts = dict((r["_part"], r["count"]) for r in fixed.groupBy("_part").count().collect())
-    if not counts:
-        return fixed.drop("_part", "_index").withColumn(position, F.lit(None).cast("bigint"))
-    top = max(counts)
-    sizes = [counts.get(p, 0) for p in range(top + 1)]
-    offsets = [0] + list(itertools.accumulate(sizes))[:-1]
-    offset = F.element_at(F.array(*[F.lit(int(o)).cast("bigint") for o in offsets]), F.col("_part") + 1)
-    return (fixed.withColumn(position, (offset + F.col("_index")).cast("bigint"))
-            .drop("_part", "_index"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = fixed.groupBy("_part").count()
+    # one row per partition: small enough for one task and for a broadcast, which keeps the rows' order
+    offsets = counts.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    return (fixed.join(F.broadcast(offsets), "_part")
+            .select(*df.columns, (F.col("_offset") + F.col("_index")).alias(position)))
+
+
+def exact_medians(rows: DataFrame, groups: list[str], values: list[str], key: str) -> DataFrame:
+    """The exact median of each of ``values`` in every group; the mean of the middle two where their number is even.
+
+    Values are sorted over all tasks and picked by their position, so a group can be of
+    any size.  ``key`` tells equal values apart.  Nulls do not count.
+    """
+    named = F.explode(F.array(*(F.struct(F.lit(v).alias("name"), F.col(v).cast("double").alias("value")) for v in values)))
+    long = rows.select(*groups, key, named.alias("_v")).select(*groups, key, "_v.*").where("value IS NOT NULL")
+    placed = with_positions(long, [*groups, "name", "value", key], "_at")
+    spans = placed.groupBy(*groups, "name").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    offset = F.col("_at") - F.col("_first")
+    middle = (offset == F.floor((F.col("_n") - 1) / 2)) | (offset == F.floor(F.col("_n") / 2))
+    return placed.join(spans, [*groups, "name"]).where(middle).groupBy(*groups).pivot("name", values).agg(F.avg("value"))
 
 
 def order_rows(assigned: DataFrame, key_cols: list[str], cluster: str = "row_cluster") -> DataFrame:

@@ -39,7 +39,7 @@ def kernel_update(counts: np.ndarray, totals: np.ndarray, row_distance: np.ndarr
 
     ``row_distance[a, r]`` and ``col_distance[b, l]`` are map distances between
     target and source clusters on each axis.  A target whose weights sum to
-    zero (no cell anywhere) gets ``empty_value``.
+    zero (no cell within the kernel's reach) gets ``empty_value``.
     """
     if callable(kernel):
         return _total_distance_update(counts, totals, row_distance, col_distance, temperature, kernel, empty_value)
@@ -64,7 +64,8 @@ def _total_distance_update(counts: np.ndarray, totals: np.ndarray, row_distance:
     out = np.empty(counts.shape)
     for a in range(counts.shape[0]):
         h = kernel_weights(row_distance[a, r][None, :] + col_distance[:, l], np.ones(len(r), bool), temperature, kernel)
-        out[a] = (h @ totals[r, l]) / (h @ counts[r, l])
+        total, count = h @ totals[r, l], h @ counts[r, l]
+        out[a] = np.where(count > 0, total / np.where(count > 0, count, 1.0), empty_value)
     return out
 
 

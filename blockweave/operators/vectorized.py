@@ -98,6 +98,40 @@ def with_nearest(df: DataFrame, centers: np.ndarray, features: str = "features",
     return df.mapInArrow(run, schema)
 
 
+def with_gaps_filled(df: DataFrame, centers: np.ndarray, features: str = "features",
+                     cluster: str = "row_cluster", filled: str = "n_filled", keep: Sequence[str] = ()) -> DataFrame:
+    """Columns ``keep``, the nearest center by usable values only, and the values with their gaps filled from it.
+
+    Null, NaN and infinite values are gaps; ``filled`` counts them.  Rows must hold one
+    value per channel.  Equal distances go to the lowest center; a row without any usable
+    value is equally near to all.
+    """
+    centers = np.asarray(centers, dtype=np.float64)
+    keep = list(keep)
+    schema = T.StructType([df.schema[c] for c in keep] + [
+        T.StructField(cluster, T.IntegerType(), False),
+        T.StructField(features, T.ArrayType(T.DoubleType(), False), False),
+        T.StructField(filled, T.IntegerType(), False)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = batch_matrix(b, features, centers.shape[1])
+            gap = ~np.isfinite(x)
+            known = np.where(gap, 0.0, x)
+            best, dist = np.zeros(len(x), dtype=np.int32), np.full(len(x), np.inf)
+            for k, center in enumerate(centers):
+                d = np.where(gap, 0.0, known - center)
+                d = np.einsum("ij,ij->i", d, d)
+                nearer = d < dist
+                best[nearer], dist[nearer] = k, d[nearer]
+            values = np.where(gap, centers[best], x)
+            yield pa.RecordBatch.from_arrays(
+                [b[c] for c in keep] + [pa.array(best), _list_array(values), pa.array(gap.sum(axis=1).astype(np.int32))],
+                names=keep + [cluster, features, filled])
+
+    return df.mapInArrow(run, schema)
+
+
 def with_nearest_many(df: DataFrame, models: Sequence[tuple[np.ndarray, str, str]],
                       features: str = "features", keep: Sequence[str] = ()) -> DataFrame:
     """Nearest center under several center sets in one pass.

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockweave.functions.kernels import DEFAULT_T_MAX, DEFAULT_T_MIN, documented_temperature, kernel_weights
 from blockweave.operators.vectorized import with_distances, with_nearest, with_nearest_many
+from blockweave.plans.growing_kernel import GRID_BITS, channel_exponents, exact_sums
 from blockweave.sources.observations import read_matrix
 from blockweave.sources.tables import new_run_dir, read_table
+from blockweave.sources.wave_csv import wave_csv_parse
 
 MAX_CODEBOOK = 100_000
 
@@ -187,7 +190,8 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
-def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features") -> np.ndarray:
+def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features",
+              t: int = 0, rounds: int = 1) -> np.ndarray:
     """One nearest-prototype round: every center becomes the mean of its rows (kept when it has none)."""
     from blockweave.operators.assign import collect_moments_many
     from blockweave.operators.model import CoclusterModel
@@ -201,17 +205,43 @@ def mean_step(data: DataFrame, centers: np.ndarray, features: str = "features")
     return new
 
 
-def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: float = 0.001,
+def map_step(grid_rows: np.ndarray, grid_cols: np.ndarray, t_max: float = DEFAULT_T_MAX,
+             t_min: float = DEFAULT_T_MIN, decimals: int = 6):
+    """A round of batch map training, as ``step`` for ``refine_codebook``.
+
+    Each center becomes the mean of all rows, weighed by ``exp(-d / T)`` with the map
+    distance d (steps along rows and columns) from the row's nearest center.  T falls
+    from ``t_max`` towards ``t_min`` over the rounds.  Rows are summed exactly and the
+    centers rounded to ``decimals``, so partitioning never changes the result.
+    """
+    distance = np.abs(np.subtract.outer(grid_rows, grid_rows)) + np.abs(np.subtract.outer(grid_cols, grid_cols))
+    exponents = None
+
+    def step(data, centers, features, t, rounds):
+        nonlocal exponents
+        if exponents is None:
+            exponents = channel_exponents(data, centers.shape[1], features)
+        n, sums = exact_sums(data, centers, exponents, features)
+        counts = np.array(n, dtype=float)
+        totals = np.ldexp(np.array(sums, dtype=float), exponents - GRID_BITS)
+        h = kernel_weights(distance.astype(float), counts > 0, documented_temperature(t, rounds, t_max, t_min), "decay")
+        means = np.einsum("ab,bj->aj", h, totals) / np.einsum("ab,b->a", h, counts)[:, None]
+        return np.round(means, decimals) + 0.0  # no negative zeros
+
+    return step
+
+
+def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: float | None = 0.001,
                     features: str = "features", step=mean_step):
     """Nearest-prototype rounds until the mean squared prototype shift falls to ``tol``.
 
     Each round is one pass: rows are assigned and per-cluster sums are
     reduced inside the tasks; the new centers are the means (a center
-    without rows keeps its value); ``step(data, centers, features)`` can
-    replace that round.  ``convergence`` is the summed squared
+    without rows keeps its value); ``step(data, centers, features, t, max_iter)``
+    can replace that round, where ``t`` counts the rounds from 0.  ``convergence`` is the summed squared
     shift divided by the number of rows.  Rounds run while the previous
     convergence (1.0 before the first) exceeds ``tol`` and fewer than
-    ``max_iter`` have run.
+    ``max_iter`` have run; without ``tol`` all of them run.
     """
     import time
     data = data.select(features).persist()
@@ -224,10 +254,9 @@ def refine_codebook(data: DataFrame, book: Codebook, max_iter: int = 100, tol: f
         history = []
         convergence = 1.0
         it = 0
-        while convergence > tol and it < max_iter:
+        while (tol is None or convergence > tol) and it < max_iter:
             started = time.time()
-            new = (mean_step(data, centers, features) if step is mean_step
-                   else step(data, centers, features))
+            new = step(data, centers, features, it, max_iter)
             convergence = float(((new - centers) ** 2).sum()) / n_rows
             centers = new
             it += 1
@@ -249,6 +278,22 @@ def fit_until_converged(spark: SparkSession, data_dir: str, model_id: str = "som
     return spark.read.parquet(path).select("iteration", "convergence")
 
 
+def wave_codebook_map_fit(spark: SparkSession, data_dir: str, start: str = "som_a", rounds: int = 10) -> DataFrame:
+    """Train a self-organising map on the wave files from a stored codebook; rows per final map cell.
+
+    Writes the parsed lines with their quarantine, and the trained codebook as model ``wave_map``.
+    """
+    out = new_run_dir(spark, "wave_codebook_map_fit")
+    rows = wave_csv_parse(spark, data_dir, os.path.join(out, "parsed")).select("features")
+    book = read_codebook(spark, data_dir, start)
+    trained, _ = refine_codebook(rows, book, rounds, None, step=map_step(book.grid_rows, book.grid_cols))
+    path = os.path.join(out, "codebook")
+    trained.frame(spark, "wave_map").coalesce(1).write.parquet(path)
+    hits = assign_to_codebook(rows, trained, keep=[]).groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
+    return (spark.read.parquet(path).join(hits, "cluster", "left")
+            .select("cluster", "grid_row", "grid_col", "center", F.coalesce("n", F.lit(0)).alias("n")))
+
+
 def codebook_drift_by_day(spark: SparkSession, data_dir: str, model_id: str = "som_a") -> DataFrame:
     """Per UTC day of reading: rows, mean and largest distance to the nearest map cell.
 

@@ -34,8 +34,11 @@ def reordered_csv_lines(rows: DataFrame, model: CoclusterModel) -> DataFrame:
 
 
 def write_csv_lines(lines: DataFrame, path: str) -> None:
-    """Write lines in position order as a headerless text folder (part files in order)."""
-    lines.orderBy("position").select("line").write.mode("overwrite").text(path)
+    """Write lines that ``reordered_csv_lines`` put in order as a headerless text folder (part files in order).
+
+    Each sorted partition becomes a file, so nothing is sorted again.
+    """
+    lines.select("line").write.text(path)
 
 
 def run_wave_job(spark: SparkSession, lines: DataFrame, start: CoclusterModel | None, rounds: int,
@@ -54,9 +57,8 @@ def run_wave_job(spark: SparkSession, lines: DataFrame, start: CoclusterModel |
     out = reordered_csv_lines(rows, result.model)
     table = os.path.join(out_dir, "reordered")
     out.write.mode("overwrite").parquet(table)
-    written = spark.read.parquet(table)
-    write_csv_lines(written, os.path.join(out_dir, "csv"))
-    return written
+    write_csv_lines(out, os.path.join(out_dir, "csv"))
+    return spark.read.parquet(table)
 
 
 def wave_csv_reorganize_from_start(spark: SparkSession, data_dir: str, model_id: str = "map_10x10",

@@ -56,6 +56,7 @@ def oracle_queries() -> dict[str, str]:
         "labelled_class_balance": sources_sql.LABELLED_CLASS_BALANCE_SQL,
         "csv_file_audit": sources_sql.CSV_FILE_AUDIT_SQL,
         "reorganize_truncated": plans_sql.REORGANIZE_TRUNCATED_SQL,
+        "complete_missing_values": plans_sql.COMPLETED_READINGS_SQL,
         "band_block_means": plans_sql.BAND_BLOCK_MEANS_SQL,
         "row_cluster_sizes_by_model": plans_sql.CLUSTER_SIZES_BY_MODEL_SQL,
         "instrument_cluster_mix": plans_sql.INSTRUMENT_CLUSTER_MIX_SQL,

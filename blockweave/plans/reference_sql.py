@@ -434,3 +434,26 @@ SELECT CAST(timezone('UTC', c.recorded_at) AS DATE) AS day, count(*) AS n, avg(n
        max(na.dist) AS max_dist
 FROM na JOIN clean c USING (row_id) GROUP BY ALL
 """
+
+# Distances count usable cells only; a gap takes the prototype of its block.
+COMPLETED_READINGS_SQL = """
+WITH latest AS (
+  SELECT obs_id, features FROM (
+    SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY ingested_at DESC) AS k FROM observations)
+  WHERE k = 1 AND len(features) = 40),
+cells AS (
+  SELECT obs_id, i - 1 AS j, features[i] AS x, coalesce(isfinite(features[i]), false) AS usable
+  FROM latest, range(1, 41) t(i)),
+centers AS (
+  SELECT m.row_cluster, c.channel_id AS j, m.prototype AS p
+  FROM coclust_models m JOIN column_clusters c USING (model_id, col_cluster) WHERE model_id = 'cc_mid'),
+distances AS (
+  SELECT obs_id, row_cluster, sum((p - x) * (p - x)) AS d
+  FROM cells JOIN centers USING (j) WHERE usable GROUP BY ALL),
+nearest AS (
+  SELECT obs_id, row_cluster FROM distances
+  QUALIFY row_number() OVER (PARTITION BY obs_id ORDER BY d, row_cluster) = 1)
+SELECT obs_id, row_cluster, list(CASE WHEN usable THEN x ELSE p END ORDER BY j) AS features,
+       CAST(count(*) FILTER (WHERE NOT usable) AS INTEGER) AS n_filled
+FROM nearest JOIN cells USING (obs_id) JOIN centers USING (row_cluster, j) GROUP BY ALL
+"""

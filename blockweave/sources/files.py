@@ -68,10 +68,14 @@ def read_labeled_matrix(spark: SparkSession, path: str, sep: str = ";", width: i
     return good.select("file_name", "line_no", "features", "label")
 
 
-def write_matrix_csv(df: DataFrame, path: str, features: str = "features", order: str = "position") -> None:
-    """One comma-joined line per row, no header, written in ``order`` (a global sort) to a new folder."""
+def write_matrix_csv(df: DataFrame, path: str, features: str = "features", order: str | None = "position") -> None:
+    """One comma-joined line per row, no header, written in ``order`` (a global sort) to a new folder.
+
+    With ``order=None`` rows are written as they lie, which is right for what ``order_rows`` returns.
+    """
     line = F.array_join(F.col(features).cast("array<string>"), ",")
-    df.orderBy(order).select(line.alias("value")).write.text(path)
+    rows = df if order is None else df.orderBy(order)
+    rows.select(line.alias("value")).write.text(path)
 
 
 def export_clustered_json(df: DataFrame, path: str, features: str = "features", label: str = "label",

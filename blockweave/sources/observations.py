@@ -36,6 +36,24 @@ def latest_versions(observations: DataFrame, key: str = "obs_id",
             .drop("_version_rank"))
 
 
+def version_history(observations: DataFrame, key: str = "obs_id", version: str = "ingested_at") -> DataFrame:
+    """All versions with ``until``, the time from which a later one replaces them (null: never).
+
+    From this one table ``as_of`` gives the versions that counted at any moment, so going
+    through many moments costs one shuffle.
+    """
+    following = F.lead(version).over(Window.partitionBy(key).orderBy(version))
+    return observations.withColumn("until", following)
+
+
+def as_of(history: DataFrame, moment, version: str = "ingested_at") -> DataFrame:
+    """Of each reading delivered before ``moment``, the version that was current just before it.
+
+    Copies of a version replace each other at once, so only one of them ever counts.
+    """
+    return history.where((F.col(version) < moment) & (F.col("until").isNull() | (F.col("until") >= moment)))
+
+
 def quarantine_reason(features: str = "features", width: int = WIDTH):
     """Why a features list cannot enter the matrix, or null when it can."""
     f = F.col(features)

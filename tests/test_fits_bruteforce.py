@@ -8,10 +8,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from blockweave.plans import backtest
 from blockweave.plans import codebook_queries as cb
 from blockweave.plans import fit_queries as fq
-from blockweave.sources.reference_sql import CLEAN_OBSERVATIONS_SQL
+from blockweave.sources.reference_sql import CLEAN_OBSERVATIONS_SQL, WAVE_GOOD_LINES_SQL
 from comparing import duckdb_frame
 from conftest import data_dir
 
@@ -165,6 +167,49 @@ def test_topological_as_coded_two_step_rounds(spark):
     np.testing.assert_array_equal(result.counts, n)
 
 
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_map_training_on_wave_files(spark, folder):
+    X = np.array([list(v) for v in duckdb_frame(data_dir(folder), WAVE_GOOD_LINES_SQL)["features"]], dtype=float)
+    book = duckdb_frame(data_dir(folder), "SELECT * FROM codebook WHERE model_id = 'som_a' ORDER BY cluster")
+    C = np.array([list(c) for c in book["center"]])
+    place = book[["grid_row", "grid_col"]].to_numpy()
+    steps = np.abs(place[:, None, :] - place[None, :, :]).sum(axis=2)
+    nearest = lambda C: ((C[None, :, :] - X[:, None, :]) ** 2).sum(axis=2).argmin(axis=1)
+    for t in range(10):
+        h = np.exp(-steps[:, nearest(C)] / (8 * (0.9 / 8) ** (t / 10)))
+        C = np.round(h @ X / h.sum(axis=1)[:, None], 6)
+    got = sorted(cb.wave_codebook_map_fit(spark, data_dir(folder)).collect())
+    np.testing.assert_allclose([r.center for r in got], C, atol=2e-6)
+    assert [(r.cluster, r.grid_row, r.grid_col) for r in got] == list(book[["cluster", "grid_row", "grid_col"]].itertuples(index=False, name=None))
+    assert [r.n for r in got] == np.bincount(nearest(C), minlength=36).tolist()
+
+
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_weekly_retraining_uses_only_what_was_known(spark, folder):
+    versions = duckdb_frame(data_dir(folder), "SELECT obs_id, recorded_at::TIMESTAMP AS recorded_at, ingested_at::TIMESTAMP AS ingested_at, features FROM observations")
+    G0, W0 = G, W = stored_model("cc_mid")
+    usable = lambda f: f is not None and len(f) == 40 and all(x is not None and np.isfinite(x) for x in f)
+
+    def matrix(rows):
+        rows = rows.sort_values("ingested_at", kind="stable").drop_duplicates("obs_id", keep="last")
+        return rows[rows["features"].map(usable)]
+
+    now = matrix(versions)
+    weeks = now["recorded_at"].dt.to_period("W-SUN").dt.start_time
+    distance = lambda X, G, W: np.median(((G[:, W][None, :, :] - X[:, None, :]) ** 2).sum(axis=2).min(axis=1))
+    expected = []
+    for week in sorted(weeks.unique()):
+        known = matrix(versions[versions["ingested_at"] < week])
+        if len(known):
+            G, W, _, _ = four_step(np.array(known["features"].tolist()), G, W, 10, lambda X, z, W, kr, kc, t: hard(X, z, W, kr, kc))
+            X = np.array(now["features"][weeks == week].tolist())
+            expected.append((week, len(known), len(X), distance(X, G, W), distance(X, G0, W0)))
+    got = backtest.weekly_retraining_backtest(spark, data_dir(folder)).orderBy("week_start")
+    got = got.withColumn("week_start", F.date_format("week_start", "yyyy-MM-dd HH:mm")).collect()
+    assert [r[:3] for r in got] == [(f"{w:%Y-%m-%d %H:%M}", *n) for w, *n, _, _ in expected] and len(got) > 1
+    np.testing.assert_allclose([r[3:] for r in got], [e[3:] for e in expected], rtol=1e-9)
+
+
 def test_codebook_refinement_history(spark):
     X = clean_matrix()
     book = duckdb_frame(data_dir(FOLDER), "SELECT cluster, center FROM codebook WHERE model_id = 'som_a' ORDER BY cluster")

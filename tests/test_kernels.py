@@ -25,6 +25,14 @@ def test_a_gaussian_kernel_weighs_the_total_distance():
             assert got[a, b] == pytest.approx((h * counts * means).sum() / (h * counts).sum())
 
 
+def test_a_target_that_the_kernel_does_not_reach_is_zero():
+    counts = np.zeros((5, 2))
+    counts[0, 0] = 4
+    near = lambda d, t: np.where(d <= t, 0.0, -np.inf)  # weight 1 up to distance t, else 0
+    got = topological_update(counts, 3 * counts, 2.0, near)
+    assert got.tolist() == [[3, 3], [3, 3], [3, 0], [0, 0], [0, 0]]
+
+
 def test_a_constant_channel_has_no_correlation(spark, monkeypatch):
     from blockweave.plans import profile_queries as pq
     rows = spark.createDataFrame([(i, [0.1, float(i % 7), float(i % 5)]) for i in range(1000)], "row_id bigint, features array<double>")

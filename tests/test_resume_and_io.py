@@ -39,9 +39,10 @@ def test_reordered_csv_round_trip(spark, scratch):
     lines = reordered_csv_lines(df, start)
     path = os.path.join(scratch, "csv")
     write_csv_lines(lines, path)
-    written = [r.value for r in spark.read.text(path).collect()]
-    expected = [r.line for r in lines.orderBy("position").collect()]
-    assert sorted(written) == sorted(expected) and len(written) == 30
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    written = [line.rstrip("\n") for f in parts for line in open(os.path.join(path, f))]
+    assert written == [r.line for r in lines.orderBy("position").collect()] and len(written) == 30
+    assert "rangepartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
     back = spark.read.csv(path, schema=",".join(f"c{j} int" for j in range(40)))
     assert back.count() == 30
 
