@@ -51,6 +51,7 @@ def oracle_queries() -> dict[str, str]:
         "instrument_quality_report": plans_sql.INSTRUMENT_QUALITY_SQL,
         "observations_clean_load": sources_sql.CLEAN_OBSERVATIONS_SQL,
         "observations_upsert": sources_sql.CURRENT_OBSERVATIONS_SQL,
+        "training_set_text_exchange": sources_sql.LABELLED_READINGS_SQL,
         "wave_csv_parse": sources_sql.WAVE_GOOD_LINES_SQL,
         "labelled_lines_parse": sources_sql.LABELLED_GOOD_LINES_SQL,
         "labelled_class_balance": sources_sql.LABELLED_CLASS_BALANCE_SQL,

@@ -122,3 +122,8 @@ tot AS (SELECT cluster, sum(n) AS n FROM votes GROUP BY ALL)
 SELECT k.cluster, coalesce(t.n, 0) AS n, b.majority_label, b.top / t.n AS accuracy
 FROM k LEFT JOIN tot t USING (cluster) LEFT JOIN best b USING (cluster)
 """
+
+# Text files are only the way: what comes back is the labelled part of the clean readings.
+LABELLED_READINGS_SQL = f"""
+SELECT row_id AS obs_id, features, label FROM ({CLEAN_OBSERVATIONS_SQL}) WHERE label IS NOT NULL
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blockweave.plans import backtest
 from blockweave.plans import codebook_queries as cb
 from blockweave.plans import fit_queries as fq
+from blockweave.plans import segments
 from blockweave.sources.reference_sql import CLEAN_OBSERVATIONS_SQL, WAVE_GOOD_LINES_SQL
 from comparing import duckdb_frame
 from conftest import data_dir
@@ -210,6 +211,26 @@ def test_weekly_retraining_uses_only_what_was_known(spark, folder):
     np.testing.assert_allclose([r[3:] for r in got], [e[3:] for e in expected], rtol=1e-9)
 
 
+@pytest.mark.parametrize("folder", [FOLDER, "odd"])
+def test_customers_and_brands(spark, folder):
+    spend = duckdb_frame(data_dir(folder), f"""
+        SELECT o_custkey AS c, p_brand AS b, l_extendedprice * (1 - l_discount) AS x FROM lineitem
+        JOIN '{data_dir(folder)}/orders.parquet' ON o_orderkey = l_orderkey JOIN '{data_dir(folder)}/part.parquet' ON p_partkey = l_partkey
+        WHERE isfinite(x) AND c IS NOT NULL AND b IS NOT NULL""").pivot_table(index="c", columns="b", values="x", aggfunc="sum", fill_value=0.0)
+    spend = spend[sorted(spend.columns, key=str.encode)]
+    M = spend.to_numpy(float)
+    M = M[M.sum(axis=1) > 0]
+    X = M / M.sum(axis=1)[:, None] * M.shape[1]
+    update = lambda X, z, W, kr, kc, t: hard(X, z, W, kr, kc)
+    start = np.ones((4, 4)) + np.eye(4), np.arange(X.shape[1]) % 4
+    z = assign_rows(X, *four_step(X, *start, 9, update)[:2])
+    G, W, _, _ = four_step(X, *start, 10, update)
+    got = {(r.customer_cluster, r.brand_cluster): r[2:] for r in segments.customer_brand_coclusters(spark, data_dir(folder)).collect()}
+    assert len(got) == 16
+    for (r, l), values in got.items():
+        assert values == pytest.approx((G[r, l], (z == r).sum(), (W == l).sum(), M[np.ix_(z == r, W == l)].sum()), rel=1e-7)
+
+
 def test_codebook_refinement_history(spark):
     X = clean_matrix()
     book = duckdb_frame(data_dir(FOLDER), "SELECT cluster, center FROM codebook WHERE model_id = 'som_a' ORDER BY cluster")

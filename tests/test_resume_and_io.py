@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import json
 import os
 
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from blockweave.operators.init import seeded_start
 from blockweave.plans.fit_queries import fit_resumable
+from blockweave.sources.files import read_keyed_text, write_keyed_text
 from blockweave.plans.jobs import reordered_csv_lines, write_csv_lines
 from blockweave.plans.training import fit
 from blockweave.sources.labelled import json_record, parse_labelled_lines
@@ -226,3 +229,34 @@ def test_a_job_started_again_with_its_state_folder_continues(spark, scratch):
     assert first and spark.read.parquet(out + "2").count() == once > 0
     with pytest.raises(SystemExit):
         main(["assign_rows", data_dir("sf0.001"), out, "--state", state])
+
+
+@pytest.mark.parametrize("sep", [";", ","])
+def test_keyed_text_comes_back_to_the_last_bit(spark, scratch, sep):
+    rng = np.random.default_rng(5)
+    odd = [5e-324, 1.7976931348623157e308, -0.0, 0.1 + 0.2, 1e22, -1e-7, 123456789.123456789]
+    rows = [(int(k), [float(v) for v in rng.choice(odd + list(rng.standard_normal(9) * 10.0 ** rng.integers(-300, 300, 9)), 3)], int(k) % 4)
+            for k in [*range(200), -(2**63), 2**63 - 1, 2**53 + 1]]
+    df = spark.createDataFrame(rows, "row_id bigint, features array<double>, label int").repartition(7)
+    # made-up column names that try to break the header
+    names = ["row;id", 'say "a,b"\n1;2;3;4;5\n', "\r\n;;\r", "  é", "\n\n7;1;1;1;0"]
+    path = os.path.join(scratch, "text")
+    write_keyed_text(df, path, names, sep=sep)
+    got = {r.key: (np.array(r.features).tobytes(), r.label) for r in read_keyed_text(spark, path, 3, sep).collect()}
+    assert got == {k: (np.array(v).tobytes(), label) for k, v, label in rows} and read_keyed_text(spark, path, 3, sep).count() == len(rows)
+    parts = [open(os.path.join(path, f), newline="").read() for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) > 1 and all(next(csv.reader(io.StringIO(p, newline=""), delimiter=sep)) == names for p in parts)
+
+
+def test_keyed_text_reports_lines_it_cannot_read(spark, scratch):
+    # made-up lines, some malformed on purpose
+    path = os.path.join(scratch, "a.txt")
+    with open(path, "w") as fh:
+        fh.write("1 | 2.5 | 3 | x\n\n9.5|1|2|x\n2|1|oops|x\n-3||4|5|x\n4|6|7|x")
+    with pytest.raises(Exception, match="line 3 of .*a.txt|line 4 of .*a.txt|line 5 of .*a.txt"):
+        read_keyed_text(spark, path, 2, r"\|", header=False, drop_last=True).collect()
+    bad = os.path.join(scratch, "bad")
+    rows = read_keyed_text(spark, path, 2, r"\|", header=False, drop_last=True, quarantine=bad).collect()
+    assert sorted((r.key, r.features) for r in rows) == [(1, [2.5, 3.0]), (4, [6.0, 7.0])]
+    assert sorted((r.line_no, r.reason) for r in spark.read.parquet(bad).collect()) == [(3, "key is no whole number"), (4, "non-numeric field"), (5, "wrong field count")]
+    assert [r.key for r in read_keyed_text(spark, path, 2, r"\|", drop_last=True, quarantine=bad + "2").collect()] == [4]
