@@ -8,6 +8,7 @@ returns the final blocks with their cell counts.
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from blockweave.operators.init import init_column_clusters as draw_columns
 from blockweave.operators.init import init_prototypes as draw_prototypes
 from blockweave.operators.init import seeded_start, seeded_starts
 from blockweave.operators.model import CoclusterModel, model_from_frames, read_coclust_model
+from blockweave.plans.growing_kernel import fit_growing_kernel
 from blockweave.plans.training import (
     FitResult,
     UPDATES,
@@ -79,7 +81,7 @@ def double_kmeans_error_trace(spark: SparkSession, data_dir: str, model_id: str
 
 
 STATE_SCHEMA = ("round int, kind string, row_cluster int, col_cluster int, prototype double, "
-                "channel_id int")
+                "channel_id int, exact string")
 
 
 def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
@@ -89,11 +91,15 @@ def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(r["round"] for r in rows)
 
 
-def save_round(spark: SparkSession, state_dir: str, t: int, model: CoclusterModel) -> None:
-    """Save the model after round ``t`` as one small table partition (one commit per round)."""
+def save_round(spark: SparkSession, state_dir: str, t: int, model: CoclusterModel, exact: np.ndarray | None = None) -> None:
+    """Save the model after round ``t`` as one small table partition (one commit per round).
+
+    ``exact`` holds the prototypes as decimals, where the fit works with them.
+    """
     g = model.prototypes
-    rows = [(t, "block", r, l, float(g[r, l]), None) for r in range(g.shape[0]) for l in range(g.shape[1])]
-    rows += [(t, "column", None, int(model.col_clusters[j]), None, j) for j in range(model.width)]
+    digits = lambda r, l: None if exact is None else str(exact[r, l])
+    rows = [(t, "block", r, l, float(g[r, l]), None, digits(r, l)) for r in range(g.shape[0]) for l in range(g.shape[1])]
+    rows += [(t, "column", None, int(model.col_clusters[j]), None, j, None) for j in range(model.width)]
     (spark.createDataFrame(rows, STATE_SCHEMA).drop("round").coalesce(1)
      .write.mode("overwrite").parquet(os.path.join(state_dir, f"round={t}")))
 
@@ -105,6 +111,14 @@ def load_round(spark: SparkSession, state_dir: str, t: int) -> CoclusterModel:
     return model_from_frames(blocks, columns)
 
 
+def load_exact(spark: SparkSession, state_dir: str, t: int, shape: tuple[int, int]) -> np.ndarray:
+    """The prototypes after round ``t`` with all their digits."""
+    found = np.empty(shape, dtype=object)
+    for r in spark.read.parquet(os.path.join(state_dir, f"round={t}")).where("kind = 'block'").collect():
+        found[r.row_cluster, r.col_cluster] = Decimal(r.exact)
+    return found
+
+
 def fit_resumable(spark: SparkSession, data: DataFrame, start: CoclusterModel, rounds: int,
                   state_dir: str, method: str = "topological",
                   stop_after: int | None = None) -> FitResult | None:
@@ -112,7 +126,8 @@ def fit_resumable(spark: SparkSession, data: DataFrame, start: CoclusterModel, r
 
     A run that finds saved rounds continues after the last one, with the
     cooling schedule where it stopped, so its final model equals that of an
-    uninterrupted run.  ``stop_after`` ends the run after that round (it
+    uninterrupted run; with ``as_coded`` to the last bit, however ``data`` is
+    partitioned.  ``stop_after`` ends the run after that round (it
     returns None), which is how a stop is exercised.
     """
     saved = _saved_rounds(spark, state_dir)
@@ -127,6 +142,8 @@ def fit_resumable(spark: SparkSession, data: DataFrame, start: CoclusterModel, r
             # rows (assigned by the model it started from) and final columns.
             from blockweave.operators.assign import block_stats, collect_moments
             before = load_round(spark, state_dir, rounds - 2) if rounds >= 2 else start
+            if method == "as_coded":  # its rows are assigned once the columns have moved
+                before = before.with_col_clusters(model.col_clusters)
             moments = collect_moments(data, before)
             counts, _ = block_stats(moments, model.col_clusters, model.n_col_clusters)
             return FitResult(model, counts)
@@ -134,16 +151,17 @@ def fit_resumable(spark: SparkSession, data: DataFrame, start: CoclusterModel, r
     class _Stop(Exception):
         pass
 
-    def on_round(t, models):
-        save_round(spark, state_dir, t, models[0])
+    def on_round(t, models, exact=None):
+        save_round(spark, state_dir, t, models[0], exact)
         if stop_after is not None and t >= stop_after:
             raise _Stop()
 
-    update = UPDATES[method](rounds)
-    schedule = "two_step" if method == "as_coded" else "four_step"
     try:
-        return fit_many(data, [model], rounds, update, schedule, on_round=on_round,
-                        first_round=first)[0]
+        if method == "as_coded":
+            exact = load_exact(spark, state_dir, saved[-1], model.prototypes.shape) if saved else None
+            return FitResult(*fit_growing_kernel(data, model, rounds, first_round=first, exact=exact,
+                                                 on_exact=lambda t, found, digits: on_round(t, [found], digits)))
+        return fit_many(data, [model], rounds, UPDATES[method](rounds), on_round=on_round, first_round=first)[0]
     except _Stop:
         return None
 

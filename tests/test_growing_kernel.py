@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal, localcontext
 
 import numpy as np
+import pytest
 
 from blockweave.operators.model import CoclusterModel, read_coclust_model
 from blockweave.plans import fit_queries as fq
@@ -75,3 +76,16 @@ def test_matrix_without_rows(spark):
     start = CoclusterModel(np.array([[1.0, 2.0], [3.0, 4.0]]), np.array([1, 0, 1]))
     found = fit(spark.createDataFrame([], "features array<double>"), start, 2, "as_coded")
     assert found.counts.sum() == 0 and not found.model.prototypes.any()
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 64])
+def test_a_stopped_fit_goes_on_as_if_it_had_not_stopped(spark, scratch, partitions):
+    folder = data_dir(FOLDER)
+    data, start = read_matrix(spark, folder).repartition(partitions), read_coclust_model(spark, folder, "map_10x10")
+    whole = fit(data, start, 4, "as_coded")
+    assert fq.fit_resumable(spark, data, start, 4, scratch, "as_coded", stop_after=1) is None
+    for _ in range(2):  # once going on, once finding every round saved
+        resumed = fq.fit_resumable(spark, data.repartition(3), start, 4, scratch, "as_coded")
+        assert resumed.model.prototypes.tolist() == whole.model.prototypes.tolist()
+        assert resumed.model.col_clusters.tolist() == whole.model.col_clusters.tolist()
+        assert resumed.counts.tolist() == whole.counts.tolist()
