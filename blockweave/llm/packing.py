@@ -29,6 +29,8 @@ SEQUENCE_LENGTH = 4096
 END_ID = 1
 #: So many pieces are packed together; a window leaves about one sequence half full.
 WINDOW = 50_000
+#: A window ends earlier at so many bytes, which counts where pieces carry their ids.
+WINDOW_BYTES = 64 << 20
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 _LETTER_OR_DIGIT = np.zeros(256, bool)
@@ -126,6 +128,7 @@ def packed(parts: DataFrame, length: int = SEQUENCE_LENGTH, max_documents: int |
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, used, waiting = TaskContext.get().partitionId(), 0, []
+        full = lambda: sum(b.num_rows for b in waiting) >= window or sum(b.nbytes for b in waiting) >= WINDOW_BYTES
 
         def packed_window() -> pa.RecordBatch:
             nonlocal used, waiting
@@ -138,7 +141,7 @@ def packed(parts: DataFrame, length: int = SEQUENCE_LENGTH, max_documents: int |
         for batch in batches:
             if batch.num_rows:
                 waiting.append(batch)
-            if sum(b.num_rows for b in waiting) >= window:
+            if full():
                 yield packed_window()
         if waiting:
             yield packed_window()

@@ -105,27 +105,35 @@ def _loaded(path: str) -> tuple[PieceModel, WordTable]:
     return model, WordTable(lambda new: list(map(search, new)))
 
 
-def text_ids(texts: pa.Array, path: str) -> Iterator[np.ndarray]:
-    """The ids of each text, which must begin with a space unless it is empty."""
+def text_ids(texts: pa.Array, path: str) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """(first row, ids of each text) for runs of texts, which must begin with a space unless they are empty."""
     _, table = _loaded(path)
-    for _, data, offsets in runs(texts):
+    for first, data, offsets in runs(texts):
         blank, line = data == 32, data == 10
         breaks = np.flatnonzero(blank[1:] & ~blank[:-1] | line[1:] | line[:-1]) + 1
         starts, ends, row = spans(data, offsets, _ALL, breaks)
         ids, sizes = table(data, starts, ends)
-        yield from np.split(ids, np.cumsum(np.bincount(row, sizes, len(offsets) - 1).astype(np.int64))[:-1])
+        yield first, np.split(ids, np.cumsum(np.bincount(row, sizes, len(offsets) - 1).astype(np.int64))[:-1])
 
 
-def encoded(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and ids of every text; null and empty texts have no ids."""
+def encoded(docs: DataFrame, model_path: str, read_back: bool = False) -> DataFrame:
+    """doc_id and ids of every text; null and empty texts have no ids.
+
+    With ``read_back`` also ``text``, decoded from the ids in the same step, so that a task
+    needs one worker and one copy of the model.  Ids leave the worker run by run.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, _ = _loaded(model_path)
         for batch in batches:
-            ids = list(text_ids(batch["text"], model_path))
-            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], ["doc_id", "ids"])
+            for first, ids in text_ids(batch["text"], model_path):
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids)))
+                columns = {"doc_id": batch["doc_id"].slice(first, len(ids)), "ids": lists}
+                if read_back:
+                    columns["text"] = pa.array([model.decode(own.tolist()) for own in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text"))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text")).mapInArrow(encode, "doc_id bigint, ids array<int>" + ", text string" * read_back)
 
 
 def decoded(rows: DataFrame, model_path: str) -> DataFrame:
@@ -141,5 +149,5 @@ def decoded(rows: DataFrame, model_path: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's piece ids, and the digest of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    rows = decoded(encoded(read_table(spark, data_dir, "documents"), path), path)
+    rows = encoded(read_table(spark, data_dir, "documents"), path, read_back=True)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", F.sha2("text", 256).alias("decoded_sha256"))

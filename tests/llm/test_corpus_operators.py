@@ -229,6 +229,25 @@ def test_encoding_and_decoding_give_the_text_back(odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = pieces.decoded(pieces.encoded(odd, path), path).collect()
     assert sorted(r.text for r in rows) == sorted(r.text or "" for r in odd.collect())
+    at_once = pieces.encoded(odd, path, read_back=True).collect()
+    assert sorted(map(tuple, at_once), key=repr) == sorted(map(tuple, rows), key=repr)
+    assert pieces.encoded(_empty(odd), path, read_back=True).collect() == []
+
+
+def test_sequences_hold_the_ids_of_all_texts(spark, odd):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    docs = odd.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    rows = corpus_pipeline.in_sequences(spark, docs, "").collect()
+    sequences, texts = {}, {}
+    for r in sorted(rows, key=lambda r: r.offset):
+        ids = sequences.setdefault(r.sequence_id, [])
+        assert r.offset == len(ids) and r.length == len(r.ids)
+        ids += r.ids
+    assert max(map(len, sequences.values())) <= 4096
+    for r in sorted(rows, key=lambda r: r.start):
+        texts.setdefault(r.doc_id, []).extend(sequences[r.sequence_id][r.offset : r.offset + r.length])
+    assert texts == {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect()}
 
 
 def test_copies_with_a_few_changed_words_are_left_out(spark):

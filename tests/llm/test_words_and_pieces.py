@@ -39,7 +39,7 @@ def test_piece_ids_are_those_of_the_library_and_decode_to_the_text():
     from sentencepiece import SentencePieceProcessor
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, model = SentencePieceProcessor(model_file=path), pieces.PieceModel(path)
-    found = list(pieces.text_ids(pa.array([" " + t if t else t for t in TEXTS]), path))
+    found = [own for _, ids in pieces.text_ids(pa.array([" " + t if t else t for t in TEXTS]), path) for own in ids]
     for text, ids in zip(TEXTS, found, strict=True):
         assert ids.tolist() == library.encode(text or "")
         assert "▁" in (text or "") or model.decode(ids.tolist()) == (text or "")
