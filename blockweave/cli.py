@@ -32,6 +32,11 @@ JOBS = {
     "multi_start_best_fit": "blockweave.plans.fit_queries",
     "assign_nearest": "blockweave.plans.codebook_queries",
     "fit_until_converged": "blockweave.plans.codebook_queries",
+    "wave_codebook_map_fit": "blockweave.plans.codebook_queries",
+    "complete_missing_values": "blockweave.plans.completion",
+    "weekly_retraining_backtest": "blockweave.plans.backtest",
+    "customer_brand_coclusters": "blockweave.plans.segments",
+    "training_set_text_exchange": "blockweave.sources.files",
     "channel_stats": "blockweave.plans.profile_queries",
     "instrument_quality_report": "blockweave.plans.profile_queries",
     "wave_csv_reorganize_from_start": "blockweave.plans.jobs",

@@ -98,7 +98,16 @@ SAMPLE_BUCKET_WIDTH = 1 << 20  # sample ids per changelog range
 
 
 def sample_bucket(col: str = "sample_id"):
-    return F.floor(F.col(col) / F.lit(SAMPLE_BUCKET_WIDTH)).cast("bigint")
+    """The range that a sample id lies in; null ids share one with others, so ranges can be joined by plain equality."""
+    return F.coalesce(F.floor(F.col(col) / F.lit(SAMPLE_BUCKET_WIDTH)).cast("bigint"), F.lit(-1).cast("bigint"))
+
+
+def cells_of_touched_samples(logged: DataFrame, batch_id: int) -> DataFrame:
+    """All cells so far of the samples that batch ``batch_id`` has cells of, read from these samples' id ranges only."""
+    touched = (logged.filter(F.col("batch_id") == batch_id)
+               .select(F.col("bucket").alias("_bucket"), F.col("sample_id").alias("_sample")).distinct())
+    same = (F.col("bucket") == F.col("_bucket")) & F.col("sample_id").eqNullSafe(F.col("_sample"))
+    return logged.filter(F.col("batch_id") <= batch_id).join(touched, same, "left_semi")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, by_bucket: bool = False) -> None:
@@ -133,11 +142,8 @@ def run_cell_stream(spark: SparkSession, cells: DataFrame, run_dir: str, on_batc
         write_batch(batch, log, batch_id, by_bucket=True)
         schema = batch.withColumns({"bucket": sample_bucket(), "batch_id": F.lit(0).cast("bigint")}).schema
         logged = spark.read.schema(schema).parquet(log)
-        touched = (logged.filter(F.col("batch_id") == batch_id)
-                   .select(F.col("bucket").alias("_bucket"), F.col("sample_id").alias("_sample")).distinct())
-        same = F.col("bucket").eqNullSafe(F.col("_bucket")) & F.col("sample_id").eqNullSafe(F.col("_sample"))
-        own = logged.filter(F.col("batch_id") <= batch_id).join(touched, same, "left_semi")
-        write_batch(describe_samples(sample_state(own, width), width), changelog, batch_id, by_bucket=True)
+        state = sample_state(cells_of_touched_samples(logged, batch_id), width)
+        write_batch(describe_samples(state, width), changelog, batch_id, by_bucket=True)
         if on_batch is not None:
             on_batch(spark.read.parquet(os.path.join(changelog, f"batch_id={batch_id}")), batch_id)
 

@@ -97,3 +97,13 @@ def test_observation_scores_restart_gives_the_same_table(spark, scratch):
     restarted = scoring.observation_stream_assign(spark, stream_dir, run_dir=run)
     once = scoring.observation_stream_assign(spark, data_dir("sf0.001"), run_dir=os.path.join(scratch, "once"))
     assert _rows(restarted) == _rows(once)
+
+
+def test_a_batch_reads_only_the_id_ranges_that_it_touches(spark, scratch):
+    log = os.path.join(scratch, "cells")
+    ids = lambda *found: spark.createDataFrame([(i,) for i in found], "sample_id bigint")
+    cells.write_batch(ids(*(k * cells.SAMPLE_BUCKET_WIDTH for k in range(20)), 3, None), log, 0, by_bucket=True)
+    cells.write_batch(ids(3, None), log, 1, by_bucket=True)
+    found = cells.cells_of_touched_samples(spark.read.parquet(log), 1)
+    assert sorted(r.sample_id or 0 for r in found.collect()) == [0, 0, 3, 3]
+    assert "dynamicpruning" in found._jdf.queryExecution().executedPlan().toString()
