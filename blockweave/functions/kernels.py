@@ -48,6 +48,14 @@ def grid_distance(k: int, width: int) -> np.ndarray:
             + np.abs(cols[:, None] - cols[None, :])).astype(float)
 
 
+# Log-weights by map distance and temperature, to pass as a kernel of one's own.
+NEIGHBOURHOODS = {
+    "exponential": lambda d, t: -d / t,
+    "gaussian": lambda d, t: -(d**2) / (2 * t**2),
+    "bubble": lambda d, t: np.where(d <= t, 0.0, -np.inf),
+}
+
+
 def _sign(kernel: str) -> float:
     if kernel == "decay":
         return -1.0

@@ -15,14 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blockweave.functions.kernels import NEIGHBOURHOODS, documented_temperature
+from blockweave.operators.assign import squared_error
 from blockweave.operators.init import init_column_clusters as draw_columns
 from blockweave.operators.init import init_prototypes as draw_prototypes
 from blockweave.operators.init import seeded_start, seeded_starts
 from blockweave.operators.model import CoclusterModel, model_from_frames, read_coclust_model
+from blockweave.operators.update import topological_update
 from blockweave.plans.growing_kernel import fit_growing_kernel
 from blockweave.plans.training import (
     FitResult,
     UPDATES,
+    assignment_pass,
     fit,
     fit_many,
     final_blocks_frame,
@@ -30,6 +34,7 @@ from blockweave.plans.training import (
 )
 from blockweave.sources.observations import WIDTH, read_matrix
 from blockweave.sources.tables import new_run_dir, path_exists, read_table
+from blockweave.sources.wave_csv import wave_csv_parse
 
 DEFAULT_SEED = 42
 
@@ -302,3 +307,30 @@ def events_double_kmeans(spark: SparkSession, data_dir: str, n_row_clusters: int
     start = seeded_start(rows, n_row_clusters, n_col_clusters, seed, len(EVENT_TYPES))
     result = fit(rows.select("features"), start, rounds, "hard")
     return write_fit(spark, result, new_run_dir(spark, "events_double_kmeans"))
+
+
+# ------------------------------------------------------------ neighbourhoods
+
+
+def compare_neighbourhoods(spark: SparkSession, data: DataFrame, start: CoclusterModel, neighbourhoods: dict,
+                           rounds: int = 10, decimals: int = 6) -> DataFrame:
+    """Fit ``data`` from ``start`` under each neighbourhood: mean squared error, and clusters in use.
+
+    ``neighbourhoods`` maps names to functions of (block distance, temperature) that give
+    log-weights, minus infinity for none.  Prototypes are rounded to ``decimals`` after
+    every update, so that equal ones tie exactly.
+    """
+    def update(kernel):
+        return lambda counts, totals, t: np.round(topological_update(counts, totals, documented_temperature(t, rounds), kernel), decimals) + 0.0
+
+    models = [fit_many(data, [start], rounds, update(kernel))[0].model for kernel in neighbourhoods.values()]
+    rows = []
+    for name, model, (moments, _) in zip(neighbourhoods, models, assignment_pass(data, models), strict=True):
+        rows.append((name, squared_error(moments, model) / moments.n_cells, int((moments.n > 0).sum()), len(np.unique(model.col_clusters))))
+    return spark.createDataFrame(rows, "neighbourhood string, mean_error double, row_clusters int, col_clusters int")
+
+
+def neighbourhood_comparison(spark: SparkSession, data_dir: str, model_id: str = "cc_mid") -> DataFrame:
+    """How well the wave files are fitted under an exponential, a gaussian and a bubble neighbourhood."""
+    rows = wave_csv_parse(spark, data_dir).select("features")
+    return compare_neighbourhoods(spark, rows, read_coclust_model(spark, data_dir, model_id), NEIGHBOURHOODS)

@@ -185,6 +185,24 @@ def test_map_training_on_wave_files(spark, folder):
     assert [r.n for r in got] == np.bincount(nearest(C), minlength=36).tolist()
 
 
+def test_neighbourhoods_on_wave_files(spark):
+    X = np.array([list(v) for v in duckdb_frame(data_dir(FOLDER), WAVE_GOOD_LINES_SQL)["features"]], dtype=float)
+    weights = {"exponential": lambda D, T: np.exp(-D / T), "gaussian": lambda D, T: np.exp(-(D**2) / (2 * T**2)), "bubble": lambda D, T: (D <= T) * 1.0}
+    got = {r.neighbourhood: r[1:] for r in fq.neighbourhood_comparison(spark, data_dir(FOLDER)).collect()}
+    assert set(got) == set(weights)
+    for name, weight in weights.items():
+        def update(X, z, W, kr, kc, t):
+            n, total = blocks(X, z, W, kr, kc)
+            G, r, l = np.zeros((kr, kc)), *np.indices((kr, kc))
+            for a, b in np.ndindex(kr, kc):
+                h = weight(abs(r - a) + abs(l - b), 8 * (0.9 / 8) ** (t / 10))
+                G[a, b] = round((h * total).sum() / (h * n).sum(), 6) if (h * n).sum() > 0 else 0.0
+            return G, n
+        G, W, _, _ = four_step(X, *stored_model("cc_mid"), 10, update)
+        z = assign_rows(X, G, W)
+        assert got[name] == pytest.approx((((G[z][:, W] - X) ** 2).mean(), len(set(z)), len(set(W))), rel=1e-6), name
+
+
 @pytest.mark.parametrize("folder", [FOLDER, "odd"])
 def test_weekly_retraining_uses_only_what_was_known(spark, folder):
     versions = duckdb_frame(data_dir(folder), "SELECT obs_id, recorded_at::TIMESTAMP AS recorded_at, ingested_at::TIMESTAMP AS ingested_at, features FROM observations")
