@@ -32,7 +32,7 @@ _SPACE = re.compile(r"\s+")
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW = set("script style textarea noscript template title iframe svg math object".split())
-LEFT_OUT = set("nav header footer aside form menu dialog button select option fieldset head".split())
+LEFT_OUT = set("nav header footer aside menu dialog button select option fieldset head".split())
 #: Start tags that end an open element of their own kind.
 CLOSES_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Start tags before which an open paragraph ends.
@@ -46,12 +46,14 @@ _LEFT_OUT_ROLE = re.compile(
 
 @dataclass
 class _Named:
-    """A container whose class, id or role has a word of those left out."""
+    """A form, or a container whose class, id or role has a word of those left out."""
 
     depth: int
     parent: int
     only_name: bool = False  # whether it has no other names
     has_article: bool = False
+    form: bool = False
+    has_paragraph: bool = False  # of a form: whether there are paragraphs right in it
     length: int = 0  # of the text in it
     out: bool = False
 
@@ -113,6 +115,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 hidden = len(stack)
             elif name in ("article", "main"):
                 named[inner].has_article = True
+            elif name == "form":
+                named.append(_Named(len(stack), inner, form=True))
+                inner = len(named) - 1
+            elif name == "p":
+                named[inner].has_paragraph = True
             elif name not in ("html", "body") and _LEFT_OUT_ROLE.search(roles):
                 named.append(_Named(len(stack), inner, all(map(_LEFT_OUT_ROLE.fullmatch, roles.split()))))
                 inner = len(named) - 1
@@ -127,7 +134,8 @@ def _without_named(found: list[tuple[tuple[str, ...], str]], within: list[int],
     for c in reversed(named[1:]):  # a container comes after the one around it
         named[c.parent].has_article |= c.has_article
         # reader comments may be longer than the article: what has no other name and no article is no main part
-        c.out = c.only_name and not c.has_article
+        # some sites put the whole page into one form, which then has paragraphs or an article
+        c.out = (c.only_name or c.form and not c.has_paragraph) and not c.has_article
         if not c.out:
             named[c.parent].length += c.length
     for c in named[1:]:

@@ -201,6 +201,14 @@ def test_an_article_stays_whatever_else_its_container_names(wrapper):
     assert html_text.main_text(page) == "Title First, long paragraph of the text. Second one, also long."
 
 
+def test_a_form_around_the_whole_page_keeps_its_article():
+    article = "<div><h1>Title</h1><p>First, long paragraph of the text.</p><p>Second one, also long.</p></div>"
+    text = "Title First, long paragraph of the text. Second one, also long."
+    assert html_text.main_text(f"<body><form id='aspnetForm'><nav>Menu</nav>{article}<button>Send</button></form></body>") == text
+    assert html_text.main_text(f"<body>{article}<form><p>Your name, please.</p></form></body>") == text
+    assert html_text.main_text("<body><form>Name <input> Password <input></form></body>") == ""
+
+
 def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
