@@ -30,7 +30,7 @@ END_ID = 1
 #: So many pieces are packed together; a window leaves about one sequence half full.
 WINDOW = 50_000
 #: A window ends earlier at so many bytes, which counts where pieces carry their ids.
-WINDOW_BYTES = 64 << 20
+WINDOW_BYTES = 16 << 20
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
 _LETTER_OR_DIGIT = np.zeros(256, bool)
