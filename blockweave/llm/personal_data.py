@@ -12,6 +12,8 @@ Everything runs as DataFrame operations. Positions are code points, ends exclusi
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,18 +40,48 @@ MIN_SHARE = 0.8
 START, VALUE = "<start>", "<value>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(values: Column) -> Column:
+    """An array cut into about as many arrays as each of them has elements."""
+    def cut(every: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(every))).cast("int")
+        return F.when(F.size(every) > 0, F.transform(F.sequence(F.lit(1), F.size(every), width), lambda at: F.slice(every, at, width))).otherwise(F.array(every))
+
+    return _with(values, cut)
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each place of an array of longs, ``add`` over the numbers up to it (none below 0).
+
+    Spark copies an array that grows, so only short ones do: those of a block, and the blocks' totals.
+    """
+    none = F.array().cast("array<bigint>")
+    last = lambda numbers: F.coalesce(F.get(numbers, F.size(numbers) - 1), F.lit(0).cast("bigint"))
+    grown = lambda numbers, number: F.concat(numbers, F.array(add(last(numbers), number)))
+
+    def joined(blocks: Column) -> Column:
+        totals = F.aggregate(blocks, none, lambda numbers, block: grown(numbers, last(block)))
+        of_block = lambda totals: F.transform(blocks, lambda block, i: F.when(i == 0, block).otherwise(F.transform(block, lambda n: add(F.get(totals, i - 1), n))))
+        return F.flatten(_with(totals, of_block))
+
+    return _with(F.transform(_blocks(values), lambda block: F.aggregate(block, none, grown)), joined)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """start, end, value and the text before (since the last match), for every match from left to right."""
     values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    kind = "array<struct<start:int,end:int,value:string,before:string>>"
+    pairs = F.filter(F.zip_with(values, between, lambda v, b: F.struct(v.alias("value"), b.alias("before"))), lambda p: p["value"].isNotNull())
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before")))).alias("found"))
+    def placed(pair: Column, end: Column) -> Column:
+        end = end.cast("int")
+        return F.struct((end - F.length(pair["value"])).alias("start"), end.alias("end"), pair["value"].alias("value"), pair["before"].alias("before"))
 
-    pairs = F.filter(F.zip_with(values, between, lambda v, b: F.struct(v.alias("value"), b.alias("before"))), lambda p: p["value"].isNotNull())
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), add, lambda done: done["found"])
+    lengths = lambda every: F.transform(every, lambda p: (F.length(p["before"]) + F.length(p["value"])).cast("bigint"))
+    return _with(pairs, lambda every: F.zip_with(every, running(lengths(every), lambda a, b: a + b), placed))
 
 
 def _digits(value: Column) -> Column:
@@ -105,14 +137,33 @@ def _context(found: Column, i: Column) -> Column:
     return F.lower(_last_words(F.concat(lead, F.lit(" "), _last_words(F.get(found, i)["before"], 2)), 2))
 
 
+def overlapped(found: Column, spans: Column) -> Column:
+    """For each of ``found``, which are in order and apart, whether one of ``spans`` overlaps it.
+
+    All starts and ends are put in one order. A span overlaps a value if it starts before
+    the value ends, unless it has ended by the value's start.
+    """
+    ends, opens, closes, starts = range(4)  # what comes first where several meet
+    edge = lambda at, kind: at.cast("bigint") * 4 + kind
+    edges = F.concat(F.transform(spans, lambda s: edge(s["end"], ends)), F.transform(found, lambda m: edge(m["start"], opens)),
+                     F.transform(found, lambda m: edge(m["end"], closes)), F.transform(spans, lambda s: edge(s["start"], starts)))
+
+    def seen(every: Column, counted: int, wanted: int) -> Column:
+        """How many edges of one kind come before each edge of another."""
+        n = running(F.transform(every, lambda e: (e % 4 == counted).cast("bigint")), lambda a, b: a + b)
+        pairs = F.zip_with(every, n, lambda e, n: F.struct((e % 4).alias("kind"), n.alias("n")))
+        return F.transform(F.filter(pairs, lambda p: p["kind"] == wanted), lambda p: p["n"])
+
+    return _with(F.sort_array(edges), lambda every: F.zip_with(seen(every, starts, closes), seen(every, ends, opens), lambda a, b: a > b))
+
+
 def candidates(text: Column, base: Column) -> Column:
     """Possible values with the lexical pattern before them, and whether a proven span overlaps."""
-    def row(every: Column, m: Column, i: Column) -> Column:
-        known = F.exists(base, lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
-        return F.struct(_context(every, i).alias("context"), m["value"].alias("value"), _shape(m["value"]).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), known.alias("known"))
+    def row(every: Column, known: Column, m: Column, i: Column) -> Column:
+        return F.struct(_context(every, i).alias("context"), m["value"].alias("value"), _shape(m["value"]).alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.get(known, i).alias("known"))
 
-    found = F.transform(F.array(matches(text, CANDIDATE)), lambda every: F.transform(every, lambda m, i: row(every, m, i)))[0]
-    return F.when(text.rlike("[0-9@]"), F.filter(found, lambda c: c["kind"].isNotNull()))
+    rows = lambda every: _with(overlapped(every, base), lambda known: F.transform(every, lambda m, i: row(every, known, m, i)))
+    return F.when(text.rlike("[0-9@]"), F.filter(_with(matches(text, CANDIDATE), rows), lambda c: c["kind"].isNotNull()))
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
@@ -151,14 +202,22 @@ def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; where spans overlap, the first one names them all."""
     names = F.array(*(F.lit(f"[{k.upper()}]") for k in KINDS))
     by_place = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def add(done: Column, s: Column) -> Column:
-        piece = F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(names, s["kind"]))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["out"], F.array(piece)).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    end = lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, add, end)).otherwise(text)
+    # where the spans so far end, and from there the text up to the next one
+    reach = lambda every: running(F.transform(every, lambda s: s["end"].cast("bigint")), F.greatest)
+    cuts = lambda every: _with(reach(every), lambda ends: F.transform(every, lambda s, i: F.struct(
+        F.when(i == 0, 0).otherwise(F.get(ends, i - 1)).cast("int").alias("from"), s["start"].alias("to"), F.get(ends, i).cast("int").alias("end"), s["kind"].alias("kind"))))
+
+    def block(cuts: Column) -> Column:
+        """The masked text of one block of spans; finding a place takes time in proportion to the text before it, so the block's part is cut out first."""
+        first, last = cuts[0]["from"], F.get(cuts, F.size(cuts) - 1)["end"]
+        piece = lambda part: lambda c: F.when(c["to"] >= c["from"], F.concat(F.substring(part, c["from"] - first + 1, c["to"] - c["from"]), F.get(names, c["kind"]))).otherwise("")
+        return _with(F.substring(text, first + 1, last - first), lambda part: F.array_join(F.transform(cuts, piece(part)), ""))
+
+    def whole(cuts: Column) -> Column:
+        rest = F.substring(text, F.get(cuts, F.size(cuts) - 1)["end"] + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(_blocks(cuts), block), ""), rest)
+
+    return F.when(F.size(spans) > 0, _with(_with(by_place, cuts), whole)).otherwise(text)
 
 
 def _count(spans: str, place: int) -> Column:
