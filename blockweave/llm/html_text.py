@@ -58,10 +58,29 @@ class _Named:
     out: bool = False
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
-    """(path, text) of every block outside the containers that are left out, in page order."""
-    found: list[tuple[tuple[str, ...], str]] = []
-    stack: list[str] = []
+class Paths:
+    """The page's tag paths as a tree, so that a block needs only a number. ``html`` and ``body`` are no steps; path 0 is the root."""
+
+    def __init__(self) -> None:
+        self.parent, self.depth = [0], [0]
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def below(self, path: int, tag: str) -> int:
+        if tag in ("html", "body"):
+            return path
+        number = self._numbers.setdefault((path, tag), len(self.parent))
+        if number == len(self.parent):
+            self.parent.append(path)
+            self.depth.append(self.depth[path] + 1)
+        return number
+
+
+def blocks(page: str) -> tuple[list[tuple[int, str]], Paths]:
+    """(path, text) of every block outside the containers that are left out, in page order, and the paths."""
+    found: list[tuple[int, str]] = []
+    paths = Paths()
+    stack: list[tuple[str, int]] = []  # the open elements and their paths
+    places: dict[str, list[int]] = {}  # where in the stack each tag is open
     hidden = 0  # depth from which the stack is left out; 0: nowhere
     named = [_Named(0, 0)]  # the page itself, then the containers whose names tell against them
     within: list[int] = []  # of each block, the innermost of these
@@ -72,14 +91,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     def end_block() -> None:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
-            found.append((tuple(stack), text))
+            found.append((stack[-1][1] if stack else 0, text))
             within.append(inner)
         parts.clear()
 
     def close(to: int) -> None:
         nonlocal hidden, inner
         end_block()
-        del stack[to:]
+        while len(stack) > to:
+            places[stack.pop()[0]].pop()
         while named[inner].depth > to:
             inner = named[inner].parent
         if hidden > to:
@@ -94,9 +114,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                     parts.append(m[0])
             continue
         if m[1] or m[4]:
-            if name == "p" and "p" not in stack or name in INLINE or name not in stack:
-                continue
-            close(len(stack) - 1 - stack[::-1].index(name))
+            if name not in INLINE and places.get(name):
+                close(places[name][-1])
             continue
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
@@ -105,10 +124,11 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             parts.append(" ")
         elif name not in INLINE:
             own = CLOSES_ITSELF.get(name, set()) | ({"p"} if name in ENDS_PARAGRAPH else set())
-            if stack and stack[-1] in own:
+            if stack and stack[-1][0] in own:
                 close(len(stack) - 1)
             end_block()
-            stack.append(name)
+            places.setdefault(name, []).append(len(stack))
+            stack.append((name, paths.below(stack[-1][1] if stack else 0, name)))
         if name not in RAW | EMPTY | INLINE and not hidden:
             roles = " ".join(r.strip("\"'") for r in _ROLE.findall(m[3] or m[6] or ""))
             if name in LEFT_OUT:
@@ -124,10 +144,10 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 named.append(_Named(len(stack), inner, all(map(_LEFT_OUT_ROLE.fullmatch, roles.split()))))
                 inner = len(named) - 1
     end_block()
-    return _without_named(found, within, named)
+    return _without_named(found, within, named), paths
 
 
-def _without_named(found: list[tuple[tuple[str, ...], str]], within: list[int], named: list[_Named]) -> list[tuple[tuple[str, ...], str]]:
+def _without_named(found: list[tuple[int, str]], within: list[int], named: list[_Named]) -> list[tuple[int, str]]:
     """The blocks outside the named containers that are not the page's main part."""
     for (_, text), i in zip(found, within, strict=True):
         named[i].length += len(text)
@@ -143,9 +163,14 @@ def _without_named(found: list[tuple[tuple[str, ...], str]], within: list[int],
     return [block for block, i in zip(found, within, strict=True) if not named[i].out]
 
 
-def content_paths(found: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ...]]:
-    """The paths whose smoothed ratio of text and punctuation reaches the threshold."""
-    sums: dict[tuple[str, ...], list[int]] = {}
+def content_paths(found: list[tuple[int, str]], paths: Paths) -> set[int]:
+    """The paths whose smoothed ratio of text and punctuation reaches the threshold.
+
+    Every path lends its ratio to all others, times the square of the share of its
+    container in which they lie too. What lies outside any container lends a quarter
+    to the paths inside one.
+    """
+    sums: dict[int, list[int]] = {}
     for path, text in found:
         s = sums.setdefault(path, [0, 0, 0])
         s[0] += 1
@@ -153,30 +178,34 @@ def content_paths(found: list[tuple[tuple[str, ...], str]]) -> set[tuple[str, ..
         s[2] += len(_PUNCTUATION.findall(text))
     ratio = {path: length / n * (1 + marks / n) ** 0.5 for path, (n, length, marks) in sums.items()}
 
-    def near(path: tuple[str, ...], other: tuple[str, ...]) -> float:
-        """The share of the container of ``other`` in which ``path`` lies too."""
-        container = [x for x in other[:-1] if x not in ("html", "body")]
-        own = [x for x in path[:-1] if x not in ("html", "body")]
-        if not container:
-            return 1.0 if not own else 0.5
-        common = next((i for i, (a, b) in enumerate(zip(container, own, strict=False)) if a != b), min(len(container), len(own)))
-        return common / len(container)
-
-    # only the few strongest paths lend to others, so a page of many paths stays linear
-    strongest = sorted(ratio, key=ratio.get, reverse=True)[:8]
+    # the most that a path in or below each container lends for every step shared with it
+    lent = [0.0] * len(paths.parent)
+    outside = 0.0
+    for path, own in ratio.items():
+        container = paths.parent[path]
+        if container:
+            lent[container] = max(lent[container], own / paths.depth[container] ** 2)
+        else:
+            outside = max(outside, own)
+    for c in range(len(lent) - 1, 0, -1):  # a container comes after the one around it
+        lent[paths.parent[c]] = max(lent[paths.parent[c]], lent[c])
+    gained = [outside / 4] * len(lent)
+    for c in range(1, len(lent)):
+        gained[c] = max(gained[paths.parent[c]], lent[c] * paths.depth[c] ** 2)
+    gained[0] = outside
     most = max(ratio.values(), default=0)
-    return {path for path, own in ratio.items() if max(own, *(ratio[s] * near(path, s) ** 2 for s in strongest)) >= THRESHOLD * most}
+    return {path for path, own in ratio.items() if max(own, gained[paths.parent[path]]) >= THRESHOLD * most}
 
 
 def main_text(page: str | None) -> str:
     """The article of a page as one line, its blocks joined by spaces; empty for none."""
-    found = blocks(page or "")
-    kept = content_paths(found)
+    found, paths = blocks(page or "")
+    kept = content_paths(found, paths)
     return " ".join(text for path, text in found if path in kept)
 
 
 def extracted(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the main text of column ``html``, in place of a column of that name."""
+    """``pages`` with ``text``, the main text of column ``html``, in place of a column of that name. A null page has an empty text."""
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
