@@ -2,9 +2,9 @@
 
 A stretch of K bytes is an anchor if the smallest of its inner stretches of S bytes
 (by hash) lies at its start or end. That depends on nothing outside the stretch, so
-an edit moves only the anchors that it touches. A fingerprint keeps the anchors with
-the smallest hashes, in text order. Two fingerprints are compared by the anchors that
-they share in the same order.
+an edit moves only the anchors that it touches. A fingerprint is all anchors of a text,
+each once, in text order. Two fingerprints are compared by the anchors that they share
+in the same order.
 """
 
 from __future__ import annotations
@@ -24,8 +24,6 @@ from blockweave.sources.tables import read_table
 
 K = 24
 S = 8
-#: Anchors in a fingerprint; a text with fewer keeps all.
-N_ANCHORS = 128
 
 
 def anchors(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -47,8 +45,8 @@ def anchors(texts: pa.Array) -> Iterator[np.ndarray]:
             if b <= a:
                 yield (hashes(data, np.array([start]), np.array([end])) >> np.uint64(32)).astype(np.uint32) if end > start else np.zeros(0, np.uint32)
                 continue
-            kept, place = np.unique(found[a:b], return_index=True)
-            yield found[a:b][np.sort(place[:N_ANCHORS])]
+            _, place = np.unique(found[a:b], return_index=True)
+            yield found[a:b][np.sort(place)]
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -58,9 +56,6 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """
     if len(a) == len(b) and (a == b).all():
         return 1.0
-    # only below this hash do both fingerprints know all their text's anchors
-    known = min((x.max() for x in (a, b) if len(x) >= N_ANCHORS), default=np.uint32(0xFFFFFFFF))
-    a, b = a[a <= known], b[b <= known]
     _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     tails: list[int] = []  # longest rising sequence of places in b, going through a in order
     for place in in_b[np.argsort(in_a)].tolist():
