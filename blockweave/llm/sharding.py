@@ -4,7 +4,9 @@ Pass one scatters the rows uniformly into buckets that fit in memory, by a
 seeded hash. Pass two shuffles each bucket (Fisher-Yates, Spark's ``shuffle``)
 and deals its rows to the shards in turn, carrying on where the bucket before
 it stopped. The shards so hold a random order of the whole corpus and their row
-counts differ by one at most. Everything runs as DataFrame operations.
+counts differ by one at most. Only places are shuffled, never the texts, and each
+bucket's shuffled places are written before any row takes one, so a task that runs
+again deals the same places. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockweave.llm.graph import saved
 from blockweave.sources.tables import read_table
 
 BUCKET_BYTES = 8 << 20
@@ -37,13 +40,16 @@ def shuffled_shards(docs: DataFrame, n_shards: int = 8, seed: int = 20, bucket_b
     counts = docs.groupBy(bucket.alias("bucket")).count()
     # one row per bucket, so this window stays small: a row for every BUCKET_BYTES of text
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    record = F.struct(F.xxhash64("doc_id", "text").alias("by"), F.struct(*kept).alias("row"))
-    buckets = (docs.select(bucket.alias("bucket"), record.alias("record")).groupBy("bucket")
-               .agg(F.shuffle(F.array_sort(F.collect_list("record"), lambda a, b: F.when(a["by"] < b["by"], -1).when(a["by"] > b["by"], 1).otherwise(0)), F.lit(seed)).alias("records")))
-    dealt = buckets.join(starts, "bucket").select("start", F.posexplode("records").alias("place", "record"))
-    place = F.col("start") + F.col("place")
-    return dealt.select("record.row.*", (place % n_shards).cast("int").alias("shard"), F.floor(place / n_shards).alias("slot"))
+    starts = counts.select("bucket", "count", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start")).repartition("bucket")
+    places = F.shuffle(F.sequence(F.lit(0), F.col("count").cast("int") - 1), F.lit(seed))
+    buckets = saved(starts.select("bucket", "start", places.alias("places")), "places")
+
+    # rows that agree in all columns may swap places; no others do when a task runs again
+    order = Window.partitionBy("bucket").orderBy(F.xxhash64("row.doc_id", "row.text"), F.xxhash64("row"))
+    rows = docs.select(bucket.alias("bucket"), F.struct(*kept).alias("row")).withColumn("nth", F.row_number().over(order) - 1)
+    place = F.col("start") + F.get("places", F.col("nth"))
+    dealt = rows.join(buckets, "bucket").select("row", place.alias("place"))
+    return dealt.select("row.*", (F.col("place") % n_shards).cast("int").alias("shard"), F.floor(F.col("place") / n_shards).alias("slot"))
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int = 8, seed: int = 20) -> None:
