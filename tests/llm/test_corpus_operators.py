@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import os
 import random
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blockweave.llm import fingerprints, html_text, jaccard, language_model, personal_data, pieces, quality, sharding, toxicity
+from blockweave.llm.words import hashes
 from conftest import data_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, slot string, kept string"
@@ -141,6 +143,43 @@ def test_personal_data_matches_the_plain_patterns(spark):
     assert {r.doc_id: r.masked for r in rows}[1] == "[PHONE] +1 2"
 
 
+def test_card_numbers_are_counted_and_listed_like_the_plain_pattern(spark, scratch):
+    # made-up numbers, of which about one in ten passes the checksum
+    rng = random.Random(8)
+    number = lambda: "".join(rng.choice("0123456789") + rng.choice(["", "", " ", "-", "  "]) for _ in range(rng.randint(11, 21)))
+    texts = {i: " and ".join([number() for _ in range(40)] + [f"x{i}@y.co"]) for i in range(10)} | {10: None, 11: ""}
+    spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    for r in personal_data.document_personal_data(spark, scratch).collect():
+        text, cards = texts[r.doc_id] or "", []
+        for m in re.finditer(r"[0-9]([ -]?[0-9])+", text):
+            digits = [int(d) for d in re.sub(r"\D", "", m[0])][::-1]
+            if 13 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + i % 2), 10)) for i, d in enumerate(digits)) % 10 == 0:
+                cards.append(f"card:{m.start()}:{m.end()}")
+        emails = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"x\d+@y\.co", text)]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == (len(emails), 0, len(cards), 0)
+        assert r.base_sha256 == hashlib.sha256(",".join(emails + cards).encode()).hexdigest()
+
+
+def test_many_spans_are_masked_and_compared_like_brute_force(spark):
+    rng = random.Random(9)
+    rows = []
+    for i, n in enumerate([0, 1, 2, 3, 40, 700]):
+        text = "".join(rng.choice("abé😀 ") for _ in range(4 * n + 5))
+        spans = [(rng.randrange(4), a, min(len(text), a + rng.randint(1, 9))) for a in (rng.randrange(len(text)) for _ in range(n))]
+        cuts = sorted(rng.sample(range(len(text)), 2 * (n // 2)))
+        rows.append((i, text, spans, list(zip(cuts[::2], cuts[1::2], strict=True))))
+    docs = spark.createDataFrame(rows, "i int, text string, spans array<struct<kind:int,start:int,end:int>>, found array<struct<start:int,end:int>>")
+    results = docs.select("i", personal_data.masked(F.col("text"), F.col("spans")), personal_data.overlapped(F.col("found"), F.col("spans"))).collect()
+    for i, masked, overlapped in results:
+        _, text, spans, found = rows[i]
+        out, at = "", 0
+        for start, end, kind in sorted((a, b, k) for k, a, b in spans):
+            if start >= at:
+                out += text[at:start] + f"[{personal_data.KINDS[kind].upper()}]"
+            at = max(at, end)
+        assert masked == out + text[at:] and overlapped == [any(a < end and start < b for _, a, b in spans) for start, end in found]
+
+
 def test_contexts_discover_values_that_no_format_proves(spark):
     # made-up phone numbers; the last lacks its country code
     texts = [f"reach me: call phone +1 555 010 {i:04}" for i in range(1000, 1030)] + ["reach me: call phone 555 010 9999"]
@@ -169,7 +208,6 @@ def test_edits_follow_the_next_document(odd):
     docs = odd.where("doc_id >= 10")
     rows = {r.doc_id: r for r in fingerprints.with_edits(docs).collect()}
     texts = {r.doc_id: r.text for r in docs.collect()}
-    import hashlib
     for i, text in texts.items():
         following = texts[i - 1 if i - 1 in texts else max(texts)]
         edited = text[: len(text) - len(text) // 2] + following[: len(text) // 2]
@@ -185,6 +223,44 @@ def test_fingerprints_tell_how_much_two_texts_share():
     assert fingerprints.likeness(one, same) == 1 and 0.35 < fingerprints.likeness(one, half) < 0.65 and fingerprints.likeness(one, other) < 0.05
 
 
+def test_anchors_are_all_closed_syncmers_of_a_text():
+    rng, k, s = random.Random(4), fingerprints.K, fingerprints.S
+    texts = ["".join(rng.choice("abcdefghé ") for _ in range(n)) for n in (0, 5, 22, 24, 300, 9000)]
+    value = lambda part: int(hashes(np.frombuffer(part, np.uint8), np.array([0]), np.array([len(part)]))[0])
+    for text, found in zip(texts, fingerprints.anchors(pa.array(texts)), strict=True):
+        data, expected = text.encode(), {}
+        for i in range(len(data) - k + 1):
+            inner = [value(data[j : j + s]) for j in range(i, i + k - s + 1)]
+            if min(inner) in (inner[0], inner[-1]):
+                expected.setdefault(value(data[i : i + k]) >> 32)
+        assert found.tolist() == (list(expected) or ([value(data) >> 32] if data else []))
+
+
+def test_paths_gain_from_all_others_like_brute_force():
+    rng = random.Random(6)
+    for _ in range(200):
+        paths, steps = html_text.Paths(), {0: ()}
+        for _ in range(rng.randint(1, 30)):
+            above, tag = rng.choice(list(steps)), rng.choice("abc")
+            steps[paths.below(above, tag)] = (*steps[above], tag)
+        found = [(rng.choice(list(steps)), rng.choice("a,") * int(10 ** rng.uniform(0, 3))) for _ in range(20)]
+        ratio = {}
+        for path in {path for path, _ in found}:
+            texts = [text for p, text in found if p == path]
+            ratio[path] = len("".join(texts)) / len(texts) * (1 + "".join(texts).count(",") / len(texts)) ** 0.5
+
+        def near(path, other):
+            own, container = steps[path][:-1], steps[other][:-1]
+            return len(os.path.commonprefix([own, container])) / len(container) if container else 1 if not own else 0.5
+
+        expected = {p for p in ratio if max(r * near(p, o) ** 2 for o, r in [*ratio.items()] + [(p, ratio[p])]) >= html_text.THRESHOLD * max(ratio.values())}
+        assert html_text.content_paths(found, paths) == expected | {p for p, r in ratio.items() if r >= html_text.THRESHOLD * max(ratio.values())}
+
+
+def test_deep_pages_keep_their_text():
+    assert html_text.main_text("<div>one, two. " * 20_000) == " ".join(["one, two."] * 20_000)
+
+
 def test_page_text_is_the_article():
     page = ("<html><head><title>T</title><style>p{}</style></head><body><header>Site</header><nav><ul><li>Menu</li></ul></nav>"
             "<article><h1>Title &amp; more</h1><p>First, long paragraph.<p>Second <b>bold</b>  one.</article>"
