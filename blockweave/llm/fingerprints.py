@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from blockweave.llm.words import hashes, runs
 from blockweave.sources.tables import read_table
 
+#: So many documents are held with their edits and fingerprints at a time.
+ROWS_AT_ONCE = 500
+
 K = 24
 S = 8
 
@@ -101,7 +104,7 @@ def with_edits(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []  # the last row so far, which waits for its next one
-        for batch in batches:
+        for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
             texts = batch["text"].fill_null("")
             rows = [*held, *zip(batch["doc_id"].to_pylist(), texts.to_pylist(), batch["guest"].to_pylist(), batch["bucket"].to_pylist(), anchors(texts), strict=True)]
             held = rows[-1:]
