@@ -28,15 +28,15 @@ from blockweave.llm.graph import saved
 from blockweave.llm.words import hashes, lowered, mix, runs, spans
 from blockweave.sources.tables import read_table
 
-#: So many words, the commonest, have short ids and counts that every task holds.
-COMMON = 1 << 18
+#: A word is common if it is at least one in so many words of the corpus. So there are never more common words than this.
+COMMON = 1 << 22
 #: Bigrams of two of these words, the most frequent, are counted in one table of FREQUENT squared numbers.
 FREQUENT = 1000
 BACKOFF = 0.4
 #: The id of a text's start; the commonest word has the next one.
 START, FIRST = 0, 1
 #: Ids of common words take so many bits at most.
-ID_BITS = 20
+ID_BITS = 23
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -146,22 +146,22 @@ def other_bigrams(docs: DataFrame, words: Broadcast, n: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id bigint, bigram bigint, first bigint, second bigint, n int")
 
 
-def scored(docs: DataFrame, n_common: int = COMMON, n_frequent: int = FREQUENT) -> DataFrame:
+def scored(docs: DataFrame, one_in: int = COMMON, n_frequent: int = FREQUENT) -> DataFrame:
     """``doc_id``, ``n_words`` and ``score`` for every row of ``docs``.
 
     The score is the mean natural logarithm of the words' backoff scores: nearer to 0
     is likelier. Texts without words, null ones too, have 0 words and a null score.
-    Rows that share a doc_id are scored as one document. ``n_common`` (1,000,000 at
-    most) and ``n_frequent`` move work between tasks and joins; the scores do not
-    depend on them.
+    Rows that share a doc_id are scored as one document. ``one_in`` (``COMMON`` at
+    most) says which words are common. It and ``n_frequent`` move work between tasks
+    and joins; the scores do not depend on them.
     """
     send = docs.sparkSession.sparkContext.broadcast
     counts = word_counts(docs)
-    top = counts.orderBy(F.desc("n"), "word").limit(n_common).toPandas()
     n_total = float(counts.agg(F.sum("n")).first()[0] or 1)
+    top = counts.where(F.col("n") * one_in >= n_total).toPandas().sort_values(["n", "word"], ascending=False)
     of_id = np.append(docs.count(), top["n"].to_numpy(np.int64))  # a text's start counts once for every text
     common, order = top["word"].to_numpy(np.int64), np.argsort(top["word"].to_numpy(np.int64))
-    words = send((common[order], order + FIRST))  # n_common numbers each
+    words = send((common[order], order + FIRST))  # a number each for every common word
     n_frequent = min(n_frequent, len(of_id))
     model = send((frequent_bigrams(docs, words, n_frequent), np.log(np.maximum(of_id[:n_frequent], 1)), n_total))
     of_common = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"id": np.arange(len(of_id)), "count": of_id})))
@@ -177,7 +177,7 @@ def scored(docs: DataFrame, n_common: int = COMMON, n_frequent: int = FREQUENT)
         F.when(elsewhere > 0, F.log(elsewhere)).otherwise(float(np.log(BACKOFF / n_total))).alias("log"))
     rare = F.col("count").isNull()
     # the sums over common words need no further count; their key only spreads them over the tasks
-    parts = needed.join(of_common, "id", "left").groupBy("doc_id", F.when(rare, F.col("id")).otherwise(F.xxhash64("doc_id")).alias("word")).agg(
+    parts = needed.join(of_common, "id", "left").groupBy("doc_id", F.when(rare, F.col("id")).otherwise(F.col("doc_id")).alias("word")).agg(
         F.sum("n").alias("n"), F.sum(F.when(rare, F.col("n") * F.col("sign")).otherwise(0)).alias("times"),
         F.sum(F.col("n") * (F.col("log") + F.when(rare, 0.0).otherwise(F.col("sign") * F.log("count")))).alias("logs"))
     of_word = counts.withColumnRenamed("n", "count")

@@ -295,15 +295,15 @@ def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     assert scores[100] >= toxicity.THRESHOLD and scores[101] == scores[102] < 1e-9
 
 
-@pytest.mark.parametrize(("n_common", "n_frequent"), [(0, 1000), (1, 0), (60_000, 0), (60_000, 3), (60_000, 1000)])
-def test_backoff_scores_match_brute_force(spark, n_common, n_frequent):
+@pytest.mark.parametrize(("one_in", "n_frequent"), [(0, 1000), (5, 0), (1 << 22, 0), (1 << 22, 3), (1 << 22, 1000)])
+def test_backoff_scores_match_brute_force(spark, one_in, n_frequent):
     rng = random.Random(2)
     texts = {1: "a b a b", 2: "a b c", 3: "c c", 4: "", 5: None} | {i: " ".join(rng.choices("abcdefgh", range(1, 9), k=i % 5)) for i in range(6, 150)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     pairs = {i: list(zip(["<s>", *(t or "").split()], (t or "").split(), strict=False)) for i, t in texts.items()}
     single = {w: sum((t or "").split().count(w) for t in texts.values()) for w in "abcdefgh"}
     n_total, single["<s>"] = sum(single.values()), len(texts)
-    for r in language_model.scored(docs, n_common, n_frequent).collect():
+    for r in language_model.scored(docs, one_in, n_frequent).collect():
         logs = []
         for v, w in pairs[r.doc_id]:
             elsewhere = sum(p.count((v, w)) for i, p in pairs.items() if i != r.doc_id)
