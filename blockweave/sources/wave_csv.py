@@ -29,6 +29,8 @@ NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 # The header every wave file starts with, written out in full.
 HEADER = ",".join([f"x{i}" for i in range(1, WIDTH + 1)] + ["class"])
 INT_LIMIT = 2147483648.0
+#: Up to this many splits, their line offsets go to every task and the lines stay where they are.
+BROADCAST_SPLITS = 10_000
 
 
 def strip_line(line: Column) -> Column:
@@ -48,37 +50,43 @@ def classify_delimited(lines: DataFrame, sep: str, n_values: int, skip,
     sep_re = r"\s*(?:" + sep + r")\s*"
     wanted = n_values + has_label
     good_re = "^" + NUMBER + "(?:" + sep_re + NUMBER + "){" + str(wanted - 1) + "}$"
-    df = lines.withColumn("_text", strip_line(F.col(line_col)))
-    skip = skip(F.col("_text"))
-    fields = F.split(F.col("_text"), sep_re, -1)
-    df = df.withColumn("_fields", fields)
-    shaped = F.col("_text").rlike(good_re)
-    values = F.slice(F.col("_fields"), 1, n_values).try_cast("array<double>")
-    last = F.element_at(F.col("_fields"), -1).try_cast("double") if has_label else F.lit(0.0)
-    whole = (last == F.floor(last)) & (F.abs(last) < F.lit(INT_LIMIT))
-    df = (df.withColumn("_skip", skip)
-          .withColumn("_values", F.when(~F.col("_skip") & shaped, values))
-          .withColumn("_last", F.when(~F.col("_skip") & shaped, last)))
-    finite = all_finite("_values", n_values) & (F.abs(F.col("_last")) < F.lit(float("inf")))
-    n_fields = F.size(F.col("_fields"))
-    any_empty = F.exists(F.col("_fields"), lambda f: f == F.lit(""))
-    any_quoted = F.col("_text").contains('"') | F.col("_text").contains("'")
-    reason = (F.when(F.col("_skip"), F.lit(None))
-              .when(~F.col("_text").rlike("[0-9]"), F.lit("junk"))
-              .when(n_fields != wanted, F.lit("wrong field count"))
-              .when(any_empty, F.lit("empty field"))
-              .when(any_quoted, F.lit("quoted number"))
-              .when(~shaped, F.lit("non-numeric field"))
-              .when(~finite, F.lit("non-finite value"))
-              .when(~whole, F.lit("class not whole-valued")))
-    df = df.withColumn("reason", reason)
+
+    def fields_of(text):
+        return F.struct(text.alias("text"), skip(text).alias("skip"), text.rlike(good_re).alias("shaped"), F.split(text, sep_re, -1).alias("fields"))
+
+    def values_of(line):
+        read = ~line["skip"] & line["shaped"]
+        last = F.element_at(line["fields"], -1).try_cast("double") if has_label else F.lit(0.0)
+        return F.struct(line.alias("line"), F.when(read, F.slice(line["fields"], 1, n_values).try_cast("array<double>")).alias("values"), F.when(read, last).alias("last"))
+
+    def outcome(parsed):
+        line, last = parsed["line"], parsed["last"]
+        text, fields = line["text"], line["fields"]
+        whole = (last == F.floor(last)) & (F.abs(last) < F.lit(INT_LIMIT))
+        finite = all_finite(parsed["values"], n_values) & (F.abs(last) < F.lit(float("inf")))
+        reason = (F.when(line["skip"], F.lit(None))
+                  .when(~text.rlike("[0-9]"), F.lit("junk"))
+                  .when(F.size(fields) != wanted, F.lit("wrong field count"))
+                  .when(F.exists(fields, lambda f: f == F.lit("")), F.lit("empty field"))
+                  .when(text.contains('"') | text.contains("'"), F.lit("quoted number"))
+                  .when(~line["shaped"], F.lit("non-numeric field"))
+                  .when(~finite, F.lit("non-finite value"))
+                  .when(~whole, F.lit("class not whole-valued")))
+        return F.struct(text.alias("_text"), line["skip"].alias("_skip"), reason.alias("reason"), parsed["values"].alias("_values"), last.alias("_last"))
+
+    # Each step reads the one before it as a lambda's argument, and the result is a generated
+    # row: a line is parsed once, however many columns and filters use what was found.
+    steps = F.array(strip_line(F.col(line_col)))
+    for step in (fields_of, values_of, outcome):
+        steps = F.transform(steps, step)
+    df = lines.select("*", F.inline(steps))
     status = (F.when(F.col("_skip"), F.lit("skipped"))
               .when(F.col("reason").isNull(), F.lit("good"))
               .otherwise(F.lit("bad")))
     return (df.withColumn("status", status)
             .withColumn("features", F.when(F.col("status") == "good", F.col("_values")))
             .withColumn("label", F.when(F.col("status") == "good", F.col("_last").cast("int")))
-            .drop("_fields", "_values", "_last", "_skip"))
+            .drop("_values", "_last", "_skip"))
 
 
 def classify_wave_lines(lines: DataFrame, width: int = WIDTH) -> DataFrame:
@@ -119,8 +127,9 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
               .agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")))
     before = F.sum("_lines").over(Window.partitionBy("file_name").orderBy("_block")
                                   .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = splits.withColumn("_offset", F.coalesce(before, F.lit(0)))
-    return (fixed.join(offsets, ["file_name", "_block"])
+    offsets = splits.withColumn("_offset", F.coalesce(before, F.lit(0))).checkpoint(eager=True)
+    few = offsets.count() <= BROADCAST_SPLITS
+    return (fixed.join(F.broadcast(offsets) if few else offsets, ["file_name", "_block"])
             .select("file_name",
                     (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"),
                     "line"))

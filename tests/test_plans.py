@@ -43,3 +43,12 @@ def test_exemplars_limit_rows_before_the_shuffle(spark):
     from blockweave.plans.model_queries import cluster_exemplars
     plan = _plan(cluster_exemplars(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_a_text_line_is_parsed_once(spark, scratch):
+    from blockweave.sources.files import read_keyed_text
+    spark.createDataFrame([("k;a;b;c;label",), ("1;0.5;1;2;3",)], "value string").coalesce(1).write.mode("overwrite").text(scratch)
+    rows = read_keyed_text(spark, scratch, 3)
+    # the pattern of a whole line of three values and a label
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("{3}$") == 1
+    assert [(r.key, r.features, r.label) for r in rows.collect()] == [(1, [0.5, 1.0, 2.0], 3)]
