@@ -3,23 +3,26 @@
 The target table has two parts: ``current``, every column of the latest
 version of each obs_id (greatest ``ingested_at``), and ``versions``, the
 distinct (obs_id, ingested_at) pairs seen so far.  A merge takes the union of
-the target with one delivery; one aggregate picks the latest version per obs_id
-(partial in every task, so even a key with very many rows is combined there)
+stored rows with one delivery; one aggregate picks the latest version per obs_id
 and de-duplicates the pairs.  It is commutative and idempotent, so applying a delivery twice, or deliveries in another order,
 gives the same table.  Nothing is collected per key.
 
-The target keeps its rows by obs_id range (``bucket``).  A merge reads the buckets
-its delivery touches, writes them to a folder of its own, and records them in
-``commits`` last.  Readers take every bucket from the newest merge that recorded
-it.  A merge that stops half-way so leaves the table as it was, and running it
-again completes it.
+The target keeps its rows by obs_id range (``bucket``) in runs.  Most merges write
+only their delivery, as a new run.  Every eighth merge takes in the runs of the seven
+before it, every 64th those of the 63 before it, and so on, so a row is written again
+only a few times however many deliveries follow and wherever their ids lie.  Readers
+merge the few runs that are left.
+
+A merge writes to a folder of its own, and records its buckets in ``commits`` last,
+with the first merge whose rows it holds.  A merge that stops half-way so leaves the
+table as it was, and running it again completes it.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockweave.functions.time import utc_date
@@ -27,10 +30,11 @@ from blockweave.sources.tables import new_run_dir, path_exists, read_table
 
 COLUMNS = ("obs_id", "instrument_id", "recorded_at", "ingested_at", "features", "label", "note")
 BUCKET_WIDTH = 1 << 20  # obs_ids per bucket of a new target; a target keeps the width it began with
+RUNS_MERGED = 8  # so many runs of about one size become one
 
 
-def merged_rows(stored: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Both parts of the target after a delivery, from one aggregate.
+def merged_rows(stored: DataFrame | None, delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """Both parts of the stored rows after a delivery, by bucket, from one aggregate.
 
     Part ``current`` has the latest version of each obs_id, part ``versions`` a row
     per distinct (obs_id, ingested_at) with no other column filled.
@@ -40,8 +44,10 @@ def merged_rows(stored: DataFrame | None, delivery: DataFrame) -> DataFrame:
     incoming = incoming.select("obs_id", "ingested_at", "part", *[F.when(current, F.col(c)).alias(c) for c in rest if c != "ingested_at"])
     rows = incoming if stored is None else stored.select(*COLUMNS, "part").unionByName(incoming)
     latest = F.max_by(F.struct(*rest), "ingested_at")
-    return (rows.groupBy("obs_id", "part", F.when(~current, F.col("ingested_at")).alias("_version")).agg(latest.alias("v"))
-            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in rest], "part"))
+    # dealt as they are written, so the aggregate needs no shuffle of its own
+    dealt = rows.withColumn("bucket", bucket_of("obs_id", bucket_width)).repartition("bucket", "part")
+    return (dealt.groupBy("bucket", "part", "obs_id", F.when(~current, F.col("ingested_at")).alias("_version")).agg(latest.alias("v"))
+            .select("obs_id", *[F.col(f"v.{c}").alias(c) for c in rest], "bucket", "part"))
 
 
 def bucket_of(obs_id: str, width: int = BUCKET_WIDTH) -> F.Column:
@@ -49,49 +55,63 @@ def bucket_of(obs_id: str, width: int = BUCKET_WIDTH) -> F.Column:
 
 
 def _commits(spark: SparkSession, target_dir: str) -> DataFrame | None:
-    """bucket, merge and width of every bucket that a merge recorded."""
+    """bucket, merge, width and since (the first merge whose rows it holds) of every bucket that a merge recorded."""
     path = os.path.join(target_dir, "commits")
-    return spark.read.schema("bucket bigint, merge bigint, width bigint").option("recursiveFileLookup", True).parquet(path) if path_exists(spark, path) else None
+    if not path_exists(spark, path):
+        return None
+    found = spark.read.schema("bucket bigint, merge bigint, width bigint, since bigint").option("recursiveFileLookup", True).parquet(path)
+    return found.withColumn("since", F.coalesce("since", F.lit(0)))  # without it, a merge holds its whole bucket
+
 
+def _runs(commits: DataFrame) -> DataFrame:
+    """bucket and merge of the runs that no later merge took in."""
+    later = Window.partitionBy("bucket").orderBy(F.desc("merge")).rowsBetween(Window.unboundedPreceding, -1)
+    return commits.withColumn("_taken", F.min("since").over(later)).where("_taken IS NULL OR merge < _taken").select("bucket", "merge")
 
-def _stored(spark: SparkSession, target_dir: str, commits: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The target's rows: every bucket from the newest merge that recorded it.
+
+def _stored(spark: SparkSession, target_dir: str, runs: DataFrame, since: int = 0, like: DataFrame | None = None) -> DataFrame:
+    """The rows of ``runs``, none of which is older than merge ``since``.
 
     ``like`` has the table's columns; with it no file is opened to find their types.
     """
-    newest = commits.groupBy("bucket").agg(F.max("merge").alias("merge"))
     read = spark.read
     if like is not None:
         no_rows = like.select(*COLUMNS, F.lit(0).cast("bigint").alias("merge"), F.lit(0).cast("bigint").alias("bucket"), F.lit("").alias("part"))
         read = read.schema(no_rows.schema)
-    rows = read.parquet(os.path.join(target_dir, "rows"))
+    rows = read.parquet(os.path.join(target_dir, "rows")).where(F.col("merge") >= since)
     rows = rows.withColumns({"bucket": F.col("bucket").cast("bigint"), "merge": F.col("merge").cast("bigint")})
-    return rows.join(newest, ["bucket", "merge"], "left_semi")
+    return rows.join(runs, ["bucket", "merge"], "left_semi")
 
 
 def apply_delivery(spark: SparkSession, target_dir: str, delivery: DataFrame, bucket_width: int = BUCKET_WIDTH) -> None:
-    """Merge one delivery into the target table, rewriting only the buckets it touches."""
+    """Merge one delivery into the target table, together with the runs that are due."""
     commits, merge, stored = _commits(spark, target_dir), 0, None
     last = commits.agg(F.max("merge"), F.max("width")).first() if commits is not None else (None, None)
     if last[0] is not None:
         merge, bucket_width = last[0] + 1, last[1]
-    touched = delivery.select(bucket_of("obs_id", bucket_width).alias("bucket")).distinct()
-    if last[0] is not None:
-        stored = _stored(spark, target_dir, commits.join(touched, "bucket", "left_semi"), delivery)
-    merged = merged_rows(stored, delivery).withColumn("bucket", bucket_of("obs_id", bucket_width))
-    (merged.repartition("bucket", "part").write.mode("overwrite").partitionBy("bucket", "part")
+    touched, span = delivery.select(bucket_of("obs_id", bucket_width).alias("bucket")).distinct(), 1
+    while (merge + 1) % (span * RUNS_MERGED) == 0:
+        span *= RUNS_MERGED
+    since = merge + 1 - span
+    if since < merge:
+        due = _runs(commits).where(F.col("merge") >= since)
+        stored = _stored(spark, target_dir, due, since, delivery)
+        touched = touched.union(due.select("bucket")).distinct()
+    (merged_rows(stored, delivery, bucket_width).write.mode("overwrite").partitionBy("bucket", "part")
      .parquet(os.path.join(target_dir, "rows", f"merge={merge}")))
-    (touched.select("bucket", F.lit(merge).cast("bigint").alias("merge"), F.lit(bucket_width).cast("bigint").alias("width")).coalesce(1)
+    recorded = {"merge": merge, "width": bucket_width, "since": since}
+    (touched.select("bucket", *[F.lit(v).cast("bigint").alias(k) for k, v in recorded.items()]).coalesce(1)
      .write.mode("overwrite").parquet(os.path.join(target_dir, "commits", f"of={merge}")))
 
 
 def current_table(spark: SparkSession, target_dir: str) -> DataFrame:
     """The current rows with ``versions``, the number of distinct ingest times of the obs_id."""
-    table = _stored(spark, target_dir, _commits(spark, target_dir))
-    current = table.filter(F.col("part") == "current").select(*COLUMNS)
-    counts = (table.filter(F.col("part") == "versions")
+    table, rest = _stored(spark, target_dir, _runs(_commits(spark, target_dir))), [c for c in COLUMNS if c != "obs_id"]
+    current = (table.filter(F.col("part") == "current")
+               .groupBy("obs_id").agg(F.max_by(F.struct(*rest), "ingested_at").alias("v")))
+    counts = (table.filter(F.col("part") == "versions").select("obs_id", "ingested_at").distinct()
               .groupBy("obs_id").agg(F.count(F.lit(1)).cast("int").alias("versions")))
-    return current.join(counts, "obs_id").select(*COLUMNS, "versions")
+    return current.join(counts, "obs_id").select("obs_id", *[F.col(f"v.{c}").alias(c) for c in rest], "versions")
 
 
 def stage_deliveries(spark: SparkSession, observations: DataFrame, staging_dir: str) -> DataFrame:

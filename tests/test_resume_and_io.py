@@ -160,6 +160,20 @@ def test_deliveries_merge_idempotently_in_any_order(spark, scratch):
     assert by_id[1][4] == [2.0] and by_id[1][7] == 2 and by_id[2][7] == 1 and by_id[3 << 21][7] == 1
 
 
+def test_rows_are_written_again_only_a_few_times(spark, scratch, monkeypatch):
+    from blockweave.sources import upsert
+    monkeypatch.setattr(upsert, "RUNS_MERGED", 2)
+    schema = ("obs_id bigint, instrument_id bigint, recorded_at timestamp, ingested_at timestamp, "
+              "features array<double>, label int, note string")
+    for day in range(1, 10):  # each brings an id of its own and corrects that of the day before
+        ids = spark.createDataFrame([(i, 5, None, None, [float(day)], 0, None) for i in (day, day - 1)], schema)
+        upsert.apply_delivery(spark, scratch, ids.withColumn("ingested_at", F.lit(f"2026-03-0{day} 01:00:00").cast("timestamp")))
+    got = {r.obs_id: (r.features, r.versions) for r in upsert.current_table(spark, scratch).collect()}
+    assert got == {i: ([min(i + 1.0, 9.0)], 1 if i in (0, 9) else 2) for i in range(10)}
+    # writing the whole table at each merge takes 2 + 3 + ... + 10 = 54 rows
+    assert spark.read.parquet(os.path.join(scratch, "rows")).where("part = 'current'").count() == 30
+
+
 def test_command_line_runner_writes_a_table(spark, scratch):
     from blockweave.cli import main
     from conftest import data_dir
