@@ -16,6 +16,25 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+#: Bits of the table by which ``marked`` tells rows apart (8 MB, whatever the input's size).
+FILTER_BITS = 1 << 26
+
+
+def marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` with ``_possible``: true wherever their keys are in ``wanted``, and for few others.
+
+    A join behind it then shuffles only these rows. Each wanted key sets a bit of a table
+    that every task gets.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS)) + 1
+    bits = (wanted.select(place.alias("_place")).groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("_place")).alias("_bits")))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("_bucket"), "left").select(*rows.columns, found.alias("_possible"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """node, component (its smallest reachable label) for every node of ``edges``, which has long columns a and b.
 

@@ -26,12 +26,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockweave.llm.graph import components, saved
+from blockweave.llm.graph import components, marked, saved
 from blockweave.llm.words import hashes, lowered, mix, runs, spans
 from blockweave.sources.tables import read_table
 
 #: n-grams (entries of the matrix) that one task compares, about.
 TASK_ENTRIES = 1_000_000
+#: Signatures are compared in 2 to the power of so many ranges.
+RANGE_BITS = 12
+_SHORT = np.uint64((1 << 40) - 1)
 
 _PLACE = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 
@@ -141,24 +144,59 @@ def forest(grams: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple
                 yield y, root
 
 
-def _groups(sets: DataFrame) -> DataFrame:
-    """node, component: sets that agree in a block of columns, directly or through others."""
-    def chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sign, first = None, None  # the signature read last, and its first node
-        for batch in batches:
-            s, node = batch["signature"].to_numpy(), batch["node"].to_numpy()
-            if not len(s):
-                continue
-            new = np.append(s[0] != sign, s[1:] != s[:-1])
-            group = np.cumsum(new) - 1
-            firsts = node[new]
-            of = np.where(group < 0, first if first is not None else node[0], firsts[np.maximum(group, 0)] if len(firsts) else node[0])
-            pairs = np.unique(np.stack([node, of], 1)[node != of], axis=0)
-            sign, first = s[-1], of[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _packed_signatures(nodes: np.ndarray, signatures: np.ndarray) -> pa.RecordBatch:
+    """The signatures by range, each with its node: five bytes of either per signature.
 
-    rows = sets.select(F.explode("signatures").alias("signature"), "node")
-    return components(rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(chains, "a bigint, b bigint"))
+    Shortened values that agree by chance join two groups, which costs comparisons and changes no link.
+    """
+    order = np.argsort(signatures)
+    signatures, nodes = signatures[order], nodes[order]
+    part = (signatures >> np.uint64(64 - RANGE_BITS)).astype(np.int32)
+    first = np.flatnonzero(np.append(len(part) > 0, part[1:] != part[:-1]))
+    both = np.stack([signatures >> np.uint64(24 - RANGE_BITS) & _SHORT, nodes & _SHORT], 1)
+    packed = np.ascontiguousarray(both.astype("<u8").view(np.uint8).reshape(-1, 2, 8)[:, :, :5])
+    ends = np.append(first, len(part)).astype(np.int32) * 10
+    return pa.RecordBatch.from_arrays([pa.array(part[first]), pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(packed)])], ["part", "packed"])
+
+
+def _groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """short_node, component: sets that agree in a block of columns, directly or through others."""
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, signatures = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+            for grams, sizes in ngram_sets(batch["text"], n):
+                node = set_hashes(grams, sizes)
+                # of equal sets in a run, the first speaks for all
+                speaks = np.zeros(len(sizes), bool)
+                speaks[np.unique(node, return_index=True)[1]] = True
+                found, owner = block_signatures(grams[np.repeat(speaks, sizes)], np.where(speaks, sizes, 0), percent)
+                nodes.append(node[owner])
+                signatures.append(found)
+            yield _packed_signatures(np.concatenate(nodes), np.concatenate(signatures))
+
+    def chains(table: pa.Table) -> pa.Table:
+        values = np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint8).reshape(-1, 2, 5)
+        wide = np.zeros((len(values), 2, 8), np.uint8)
+        wide[:, :, :5] = values
+        signature, node = wide.view("<i8")[:, :, 0].T
+        order = np.lexsort((node, signature))
+        signature, node = signature[order], node[order]
+        new = np.append(True, signature[1:] != signature[:-1])
+        of = node[new][np.cumsum(new) - 1]
+        pairs = np.unique(np.stack([node, of], 1)[node != of], axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    rows = texts.select("text").mapInArrow(signed, "part int, packed binary")
+    return components(rows.groupBy("part").applyInArrow(chains, "a bigint, b bigint")).withColumnRenamed("node", "short_node")
+
+
+def set_hashes(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each n-gram set; 0 for empty ones."""
+    sums = np.zeros(len(sizes), np.uint64)
+    some = np.flatnonzero(sizes)
+    if len(some):
+        sums[some] = mix(np.add.reduceat(mix(grams ^ _PLACE[2]), (np.cumsum(sizes) - sizes)[some]) + sizes[some].astype(np.uint64))
+    return sums
 
 
 def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFrame:
@@ -174,28 +212,16 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
             for grams, sizes in ngram_sets(batch["text"], n):
                 part = batch.slice(at, len(sizes))
                 at += len(sizes)
-                sums = np.zeros(len(sizes), np.uint64)
-                some = np.flatnonzero(sizes)
-                if len(some):
-                    sums[some] = mix(np.add.reduceat(mix(grams ^ _PLACE[2]), (np.cumsum(sizes) - sizes)[some]) + sizes[some].astype(np.uint64))
-                node = sums.view(np.int64)
-                # of equal sets in a run, the first speaks for all
-                speaks = np.zeros(len(sizes), bool)
-                speaks[np.unique(node, return_index=True)[1]] = True
-                signatures, owner = block_signatures(grams[np.repeat(speaks, sizes)], np.where(speaks, sizes, 0), percent)
-                order = np.argsort(owner, kind="stable")
-                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(sizes)))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["text_hash"], pa.array(sizes), pa.array(node, mask=sizes == 0),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(signatures[order].view(np.int64)))],
-                    ["doc_id", "text_hash", "n_shingles", "node", "signatures"])
+                node = set_hashes(grams, sizes).view(np.int64)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_hash"], pa.array(sizes), pa.array(node, mask=sizes == 0)], ["doc_id", "text_hash", "n_shingles", "node"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    sets = saved(texts.select("doc_id", "text_hash", "text").mapInArrow(read, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, signatures array<bigint>"), "ngram-sets")
-    groups = _groups(sets)
+    sets = saved(texts.select("doc_id", "text_hash", "text").mapInArrow(read, "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint"), "ngram-sets")
+    groups = _groups(texts, n, percent)
 
     # one document speaks for each set; its text is read again to compare it
-    speakers = sets.join(groups, "node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_hash")).alias("by"), F.max("n_shingles").alias("n"))
+    short = F.col("node").bitwiseAND(int(_SHORT)).alias("short_node")
+    speakers = sets.select("*", short).join(groups, "short_node").groupBy("node", "component").agg(F.min(F.struct("doc_id", "text_hash")).alias("by"), F.max("n_shingles").alias("n"))
     speakers = saved(speakers.select("node", "component", "n", "by.*"), "speakers")
     totals = speakers.groupBy("component").agg(F.sum("n").alias("total"))
     n_tasks = -(-(speakers.agg(F.sum("n")).first()[0] or 0) // TASK_ENTRIES) or 1
@@ -204,9 +230,10 @@ def linked_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFram
     pairs = F.transform(F.sequence(F.lit(0).cast("long"), n_blocks - 1), lambda j: F.xxhash64("component", F.least(block, j), F.greatest(block, j)))
     task = F.when(n_blocks == 1, F.array(F.pmod(F.xxhash64("component"), F.lit(n_tasks)))).otherwise(pairs)
     dealt = speakers.join(totals, "component").select("doc_id", "text_hash", "node", task.alias("tasks"))
-    same = texts["doc_id"].eqNullSafe(dealt["doc_id"]) & (texts["text_hash"] == dealt["text_hash"])
+    some = marked(texts, speakers, "doc_id", "text_hash").where("_possible")
+    same = some["doc_id"].eqNullSafe(dealt["doc_id"]) & (some["text_hash"] == dealt["text_hash"])
     # the same plan at every size: neither side is small where it matters
-    compared = texts.join(dealt.hint("merge"), same).select("node", "text", F.explode("tasks").alias("task"))
+    compared = some.join(dealt.hint("merge"), same).select("node", "text", F.explode("tasks").alias("task"))
 
     def compare(table: pa.Table) -> pa.Table:
         node, first = np.unique(table["node"].to_numpy(), return_index=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from blockweave.llm import fingerprints, html_text, jaccard, language_model, personal_data, pieces, quality, sharding, toxicity
+from blockweave.llm.graph import marked
 from blockweave.llm.words import hashes
 from conftest import data_dir
 
@@ -343,6 +344,15 @@ def test_copies_with_a_few_changed_words_are_left_out(spark):
     assert [r.doc_id for r in corpus_pipeline.without_copies(spark, docs, "").collect()] == [1]
 
 
+def test_only_texts_that_may_be_copies_are_moved(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(100)) for i in range(400)]
+    docs = spark.createDataFrame([*enumerate(texts), (400, texts[7]), (7, texts[7]), (7, "other")], "doc_id bigint, text string")
+    rows = marked(docs, spark.createDataFrame([(7,), (None,)], "doc_id bigint"), "doc_id")
+    assert [r.doc_id for r in rows.where("_possible").collect()] == [7, 7, 7]
+    kept = corpus_pipeline.without_copies(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([*enumerate(texts), (7, "other")])
+
+
 def test_every_stage_takes_odd_and_empty_tables(spark, odd):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     for docs in (odd, _empty(odd)):
