@@ -163,16 +163,13 @@ def _groups(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """short_node, component: sets that agree in a block of columns, directly or through others."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, signatures = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
             for grams, sizes in ngram_sets(batch["text"], n):
                 node = set_hashes(grams, sizes)
                 # of equal sets in a run, the first speaks for all
                 speaks = np.zeros(len(sizes), bool)
                 speaks[np.unique(node, return_index=True)[1]] = True
                 found, owner = block_signatures(grams[np.repeat(speaks, sizes)], np.where(speaks, sizes, 0), percent)
-                nodes.append(node[owner])
-                signatures.append(found)
-            yield _packed_signatures(np.concatenate(nodes), np.concatenate(signatures))
+                yield _packed_signatures(node[owner], found)
 
     def chains(table: pa.Table) -> pa.Table:
         values = np.frombuffer(b"".join(table["packed"].to_pylist()), np.uint8).reshape(-1, 2, 5)
