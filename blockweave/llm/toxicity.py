@@ -36,6 +36,8 @@ FIRST_SQUARE = 1e-5
 #: A model learns from so many labelled texts at most.
 MAX_TRAINING_TEXTS = 3000
 THRESHOLD = 0.3
+#: Texts are read in runs of about so many bytes: a word's n-grams take many times its own memory.
+RUN_BYTES = 1 << 19
 
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -120,7 +122,7 @@ class Model:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         scores = [np.zeros(0)]
-        for _, data, offsets in runs(texts):
+        for _, data, offsets in runs(texts, RUN_BYTES):
             words, most = _Words.read(data, offsets), np.full(len(offsets) - 1, -30.0)
             found, begin = np.unique(words.row, return_index=True)
             if len(found):
@@ -137,7 +139,7 @@ def train(texts: list[str], labels: np.ndarray, dims: int = 8, epochs: int = 40,
     """
     rng = np.random.default_rng(seed)
     parts, texts_with = [], np.zeros(N_BUCKETS, np.int64)
-    for _, data, offsets in runs(pa.array(texts, pa.string()), 1 << 19):  # short runs keep the memory small
+    for _, data, offsets in runs(pa.array(texts, pa.string()), RUN_BYTES):
         parts.append((_Words.read(data, offsets), len(offsets) - 1))
         texts_with += parts[-1][0].texts_with()
     words = _Words.joined(parts)
@@ -205,9 +207,9 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # N_BUCKETS numbers
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(pa.array(texts, pa.string(), from_pandas=True)))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(shared.value.score(texts))
 
     return docs.withColumn("score", score("text"))
 

@@ -71,18 +71,25 @@ def spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD,
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(offsets, starts, "right") - 1
 
 
-@lru_cache(maxsize=4)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of an odd number modulo 2**64, and of its inverse."""
-    return tuple(np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (_STEP, np.uint64(pow(int(_STEP), -1, 1 << 64))))
+#: Powers of an odd number modulo 2**64 and of its inverse: the first ``POWERS`` ones, and every ``POWERS``-th.
+POWERS = 1 << 16
+
+
+@lru_cache(maxsize=2)
+def _powers(base: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(POWERS - 1, x, np.uint64))) for x in (base, pow(base, POWERS, 1 << 64)))
 
 
 def hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, wherever in ``data`` it lies."""
-    up, down = _powers(1 << max(16, len(data).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    near, far = _powers(int(_STEP))
+    for i in range(0, len(data), POWERS):
+        part = data[i : i + POWERS]
+        np.multiply(_BYTE_VALUE[part], near[: len(part)] * far[i // POWERS], out=sums[i + 1 : i + 1 + len(part)])
+    np.cumsum(sums, out=sums)
+    near, far = _powers(pow(int(_STEP), -1, 1 << 64))
+    return mix((sums[ends] - sums[starts]) * near[starts % POWERS] * far[starts // POWERS] + (ends - starts).astype(np.uint64))
 
 
 def lowered(data: np.ndarray) -> np.ndarray:

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -296,6 +297,23 @@ def test_toxicity_is_learnt_for_unseen_texts_and_misspellings(spark):
     assert scores[100] >= toxicity.THRESHOLD and scores[101] == scores[102] < 1e-9
 
 
+def test_toxicity_scores_take_little_memory_for_many_words():
+    rng = np.random.default_rng(4)
+    words = rng.integers(97, 123, (500_000, 8), np.uint8)
+    words[:, 7] = 32
+    texts = pa.array([part.tobytes().decode() for part in np.array_split(words, 400)])
+    model = toxicity.Model(rng.normal(size=toxicity.N_BUCKETS).astype(np.float32), -1.0)
+    one_by_one = np.concatenate([model.score(texts[i : i + 1]) for i in range(20)])
+    tracemalloc.start()
+    try:
+        scores = model.score(texts)
+        kept, most = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(scores) == 400 and np.allclose(scores[:20], one_by_one)
+    assert most < 150e6 and kept < 5e6
+
+
 @pytest.mark.parametrize(("one_in", "n_frequent"), [(0, 1000), (5, 0), (1 << 22, 0), (1 << 22, 3), (1 << 22, 1000)])
 def test_backoff_scores_match_brute_force(spark, one_in, n_frequent):
     rng = random.Random(2)
